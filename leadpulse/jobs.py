@@ -25,8 +25,10 @@ from leadpulse.functions.time import (
 )
 from leadpulse.operators import campaigns as camp
 from leadpulse.operators import filters as flt
+from leadpulse.operators import quality as qual
 from leadpulse.operators import sequences as seq
 from leadpulse.plans import reports as rep
+from leadpulse.plans import series as ser
 from leadpulse.session import job_dir
 from leadpulse.sources.tables import Tables
 
@@ -277,3 +279,80 @@ def weekly_unique_x_dms(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 
 def weekly_x_responses(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     return _x_metric(spark, tables_dir, as_of, "x_responses", "weekly_x_responses")
+
+
+# Data quality and audits.
+
+
+
+def activities_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.activities_quarantine(Tables(spark, tables_dir).raw_activities())
+
+
+def activity_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.activity_quality_report(Tables(spark, tables_dir).raw_activities())
+
+
+def activities_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.activities_dedup(Tables(spark, tables_dir).raw_activities())
+
+
+def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.duplicate_deliveries(Tables(spark, tables_dir).raw_activities())
+
+
+def email_identity_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.email_identity_variants(Tables(spark, tables_dir).raw_activities())
+
+
+def campaign_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qual.campaign_name_audit(Tables(spark, tables_dir).raw_activities())
+
+
+def stale_sequence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return qual.stale_sequence_report(t.actions(), t.sequences())
+
+
+def unknown_sequence_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return qual.unknown_sequence_actions(t.actions(), t.sequences())
+
+
+# Series and analyses.
+
+def daily_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.daily_activity_counts(Tables(spark, tables_dir).activities())
+
+
+def campaign_weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.campaign_weekly_series(Tables(spark, tables_dir).activities())
+
+
+def metrics_by_campaign_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ser.metrics_by_campaign_week(t.activities(), t.campaigns())
+
+
+def week_mode_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.week_mode_gap(Tables(spark, tables_dir).activities())
+
+
+def new_lead_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.new_lead_attribution(Tables(spark, tables_dir).activities())
+
+
+def late_arrivals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.late_arrivals_by_week(Tables(spark, tables_dir).activities())
+
+
+def metric_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.metric_restatement(Tables(spark, tables_dir).activities())
+
+
+def approx_weekly_unique_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.approx_weekly_unique_leads(Tables(spark, tables_dir).activities())
+
+
+def approx_x_reach_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ser.approx_x_reach_by_week(Tables(spark, tables_dir).actions())

@@ -213,6 +213,122 @@ DM_FAILURE_REASONS = (
     "COUNT(DISTINCT lead_id) AS failed_leads FROM sequence_actions "
     "WHERE action_type = 'SEND_TWITTER_DM' AND status = 'FAILED' GROUP BY 1, 2")
 
+_KNOWN_TYPES = ("'emailsSent', 'emailsOpened', 'emailsClicked', 'emailsReplied', 'emailsBounced', "
+                "'emailsUnsubscribed', 'linkedinSent', 'linkedinInviteDone', 'linkedinVisitDone', "
+                "'linkedinReplied', 'linkedinInviteAccepted'")
+_CHECKS = [
+    ("created_at_null", "created_at IS NULL"),
+    ("created_at_invalid", "created_at IS NOT NULL AND ts IS NULL"),
+    ("activity_type_null", "activity_type IS NULL"),
+    ("activity_type_unknown", f"activity_type IS NOT NULL AND activity_type NOT IN ({_KNOWN_TYPES})"),
+    ("email_null", "email IS NULL"),
+    ("email_untrimmed", r"regexp_matches(email, '^\s|\s$')"),
+    ("campaign_name_null", "campaign_name IS NULL"),
+]
+
+ACTIVITIES_QUARANTINE = (
+    f"WITH {ACTS}, tagged AS (SELECT activity_id, created_at, list_filter(["
+    + ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in _CHECKS)
+    + "], lambda x: x IS NOT NULL) AS reasons FROM acts) "
+    "SELECT activity_id, created_at, reasons FROM tagged WHERE len(reasons) > 0")
+
+ACTIVITY_QUALITY_REPORT = (
+    f"WITH {ACTS}, total AS (SELECT count(*) AS n FROM acts) "
+    + " UNION ALL ".join(
+        f"SELECT '{name}' AS check_name, (SELECT count(*) FROM acts WHERE {cond}) AS failing_rows, "
+        "(SELECT n FROM total) AS total_rows"
+        for name, cond in _CHECKS if name != "campaign_name_null")
+    + " UNION ALL SELECT 'repeated_row', (SELECT count(*) - count(DISTINCT activity_id) FROM acts), "
+    "(SELECT n FROM total)")
+
+ACTIVITIES_DEDUP = (f"SELECT DISTINCT {_RAW_COLS} FROM campaign_activities")
+DUPLICATE_DELIVERIES = ("SELECT activity_id, count(*) AS copies FROM campaign_activities "
+                        "GROUP BY activity_id HAVING count(*) > 1")
+EMAIL_IDENTITY_VARIANTS = (
+    r"SELECT lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS normalized_email, "
+    "count(DISTINCT email) AS spellings, count(*) AS rows FROM campaign_activities "
+    "WHERE email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) >= 2")
+CAMPAIGN_NAME_AUDIT = (
+    "SELECT campaign_name, count(*) AS rows, "
+    f"coalesce({_MATCH}, false) AS matches, "
+    f"NOT coalesce({_MATCH}, false) AND coalesce(lower(campaign_name) LIKE '%web3%' "
+    "OR lower(campaign_name) LIKE '%web2%' OR lower(campaign_name) LIKE '%web 3%' "
+    "OR lower(campaign_name) LIKE '%web 2%', false) AS near_miss "
+    "FROM campaign_activities GROUP BY campaign_name")
+STALE_SEQUENCE_REPORT = (
+    "SELECT 'outreach_sequences' AS table_name, updated_date, count(*) AS rows, "
+    "count(DISTINCT uuid) AS keys FROM outreach_sequences GROUP BY updated_date "
+    "UNION ALL SELECT 'sequence_actions', updated_date, count(*), count(DISTINCT action_id) "
+    "FROM sequence_actions GROUP BY updated_date")
+UNKNOWN_SEQUENCE_ACTIONS = (
+    "SELECT action_id, sequence_id, CASE WHEN sequence_id IS NULL THEN 'null' ELSE 'unknown' END AS reason "
+    "FROM sequence_actions a WHERE sequence_id IS NULL OR NOT EXISTS "
+    "(SELECT 1 FROM outreach_sequences s WHERE s.uuid = a.sequence_id)")
+
+DAILY_ACTIVITY_COUNTS = (
+    f"WITH {ACTS} SELECT CAST(ts AS DATE) AS activity_date, activity_type, count(*) AS rows, "
+    "count(DISTINCT email) AS leads FROM acts WHERE ts IS NOT NULL GROUP BY 1, 2")
+
+
+def _weekly_with_leads(where: str, keys: str, n_keys: int) -> str:
+    """Counts and new leads per key over rows passing ``where``, through a left self-join."""
+    return (
+        f"SELECT {keys}, "
+        "count(*) FILTER (WHERE a.activity_type = 'emailsSent') AS emails_sent, "
+        "count(*) FILTER (WHERE a.activity_type = 'emailsReplied') AS replies, "
+        "count(*) FILTER (WHERE a.activity_type = 'linkedinSent') AS li_requests_sent, "
+        "count(*) FILTER (WHERE a.activity_type = 'linkedinInviteDone') AS li_messages_sent, "
+        "COUNT(DISTINCT CASE WHEN a.activity_type = 'emailsSent' AND a.ts = fe.first_sent "
+        "THEN a.email END) AS new_leads "
+        f"FROM acts a LEFT JOIN fe ON a.email = fe.email WHERE a.ts IS NOT NULL AND {where} "
+        f"GROUP BY {', '.join(str(i + 1) for i in range(n_keys))}")
+
+
+CAMPAIGN_WEEKLY_SERIES = (
+    f"WITH {ACTS}, {_FIRST}, w AS ("
+    + _weekly_with_leads(_match("a.campaign_name"), f"{_week_end('a.ts')} AS week_ending", 1)
+    + ") SELECT week_ending, emails_sent, replies, new_leads, li_requests_sent, li_messages_sent FROM w")
+
+METRICS_BY_CAMPAIGN_WEEK = (
+    f"WITH {ACTS}, {_FIRST}, w AS ("
+    + _weekly_with_leads("true", f"a.campaign_id, {_week_end('a.ts')} AS week_ending", 2)
+    + ") SELECT w.campaign_id, w.week_ending, c.campaign_name, c.status, w.emails_sent, w.replies, "
+    "w.li_requests_sent, w.li_messages_sent, w.new_leads FROM w LEFT JOIN campaigns c "
+    "ON w.campaign_id = c.campaign_id")
+
+WEEK_MODE_GAP = (
+    f"WITH {ACTS} SELECT {_week_end('ts')} AS week_ending, count(*) AS calendar_emails_sent, "
+    "count(*) FILTER (WHERE ts = CAST(CAST(ts AS DATE) AS TIMESTAMP)) AS literal_emails_sent "
+    f"FROM acts WHERE ts IS NOT NULL AND activity_type = 'emailsSent' AND {_MATCH} GROUP BY 1")
+
+NEW_LEAD_ATTRIBUTION = (
+    f"WITH {ACTS}, {_FIRST}, firsts AS (SELECT a.email, a.campaign_id, a.campaign_name FROM acts a "
+    "JOIN fe ON a.email = fe.email AND a.ts = fe.first_sent WHERE a.activity_type = 'emailsSent') "
+    "SELECT fe.email, fe.first_sent AS first_sent_at, count(DISTINCT f.campaign_id) AS first_campaigns, "
+    "min(f.campaign_id) AS first_campaign_id, "
+    f"bool_or(coalesce({_match('f.campaign_name')}, false)) AS matched "
+    "FROM fe JOIN firsts f ON f.email = fe.email GROUP BY fe.email, fe.first_sent")
+
+
+def _close(week: str) -> str:
+    """The instant of the Sunday 00:00 after ``week``, Los Angeles time."""
+    return f"timezone('America/Los_Angeles', CAST({week} + 1 AS TIMESTAMP))"
+
+
+LATE_ARRIVALS_BY_WEEK = (
+    f"WITH {ACTS}, w AS (SELECT {_week_end('ts')} AS week_ending, ingested_at FROM acts "
+    "WHERE ts IS NOT NULL) SELECT week_ending, count(*) AS total_rows, "
+    f"count(*) FILTER (WHERE ingested_at > {_close('week_ending')}) AS late_rows "
+    "FROM w GROUP BY week_ending")
+
+METRIC_RESTATEMENT = (
+    f"WITH {ACTS}, w AS (SELECT {_week_end('ts')} AS week_ending, ingested_at FROM acts "
+    f"WHERE ts IS NOT NULL AND activity_type = 'emailsSent' AND {_MATCH}) "
+    f"SELECT week_ending, count(*) FILTER (WHERE ingested_at <= {_close('week_ending')}) AS emails_sent_at_close, "
+    "count(*) AS emails_sent_now, "
+    f"count(*) FILTER (WHERE ingested_at > {_close('week_ending')}) AS restated "
+    "FROM w GROUP BY week_ending")
+
 # Reference SQL by job name.
 BY_JOB: dict[str, str] = {
     "parse_timestamp": PARSE_TIMESTAMP,
@@ -257,4 +373,19 @@ BY_JOB: dict[str, str] = {
     "x_reach_by_sequence": X_REACH_BY_SEQUENCE,
     "sequence_reply_funnel": SEQUENCE_REPLY_FUNNEL,
     "dm_failure_reasons": DM_FAILURE_REASONS,
+    "activities_quarantine": ACTIVITIES_QUARANTINE,
+    "activity_quality_report": ACTIVITY_QUALITY_REPORT,
+    "activities_dedup": ACTIVITIES_DEDUP,
+    "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "email_identity_variants": EMAIL_IDENTITY_VARIANTS,
+    "campaign_name_audit": CAMPAIGN_NAME_AUDIT,
+    "stale_sequence_report": STALE_SEQUENCE_REPORT,
+    "unknown_sequence_actions": UNKNOWN_SEQUENCE_ACTIONS,
+    "daily_activity_counts": DAILY_ACTIVITY_COUNTS,
+    "campaign_weekly_series": CAMPAIGN_WEEKLY_SERIES,
+    "metrics_by_campaign_week": METRICS_BY_CAMPAIGN_WEEK,
+    "week_mode_gap": WEEK_MODE_GAP,
+    "new_lead_attribution": NEW_LEAD_ATTRIBUTION,
+    "late_arrivals_by_week": LATE_ARRIVALS_BY_WEEK,
+    "metric_restatement": METRIC_RESTATEMENT,
 }
