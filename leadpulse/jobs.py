@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadpulse.functions.time import (
     add_days as add_days_expr,
@@ -27,10 +28,15 @@ from leadpulse.operators import campaigns as camp
 from leadpulse.operators import filters as flt
 from leadpulse.operators import quality as qual
 from leadpulse.operators import sequences as seq
+from leadpulse.plans import anomalies
+from leadpulse.plans import history as hist
 from leadpulse.plans import reports as rep
 from leadpulse.plans import series as ser
+from leadpulse.plans import state
 from leadpulse.session import job_dir
-from leadpulse.sources.tables import Tables
+from leadpulse.sources import schemas
+from leadpulse.sources.ingest import write_typed_activities
+from leadpulse.sources.tables import Tables, type_activities
 
 
 def latest_sync_date(spark: SparkSession, tables_dir: str) -> dt.date:
@@ -356,3 +362,227 @@ def approx_weekly_unique_leads(spark: SparkSession, tables_dir: str) -> DataFram
 
 def approx_x_reach_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.approx_x_reach_by_week(Tables(spark, tables_dir).actions())
+
+
+# Reports and their histories.
+
+def _report_inputs(spark: SparkSession, tables_dir: str):
+    t = Tables(spark, tables_dir)
+    return t.activities(), t.actions(), t.sequences()
+
+
+def _write_and_read(spark: SparkSession, frame: DataFrame, path: str, schema,
+                    dates: list[dt.date]) -> DataFrame:
+    hist.write_partitions(frame, path)
+    return hist.read_history(spark, path, schema).filter(F.col("as_of").isin(dates))
+
+
+def daily_report(spark: SparkSession, tables_dir: str, as_of=None,
+                 history_dir: str | None = None) -> DataFrame:
+    """Compute the daily report for as_of, store it and its alert text, return the stored row."""
+    as_of = _as_of(spark, tables_dir, as_of)
+    path = history_dir or store_path(spark, tables_dir, "daily_report")
+    report = rep.as_daily(rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of]))
+    stored = _write_and_read(spark, report, path, hist.DAILY_SCHEMA, [as_of])
+    neutral = stored.select("as_of", *[F.col(d).alias(n) for d, n in
+                                       zip(rep.DAILY_COLUMNS, rep.NEUTRAL_COLUMNS)])
+    messages = rep.report_messages(neutral).filter(F.col("report_kind") == "daily")
+    hist.write_partitions(messages, f"{path}_messages")
+    return stored
+
+
+def daily_report_literal(spark: SparkSession, tables_dir: str, as_of=None,
+                         history_dir: str | None = None) -> DataFrame:
+    """The daily report with only midnight-stamped activities matching a week, in its own history."""
+    as_of = _as_of(spark, tables_dir, as_of)
+    path = history_dir or store_path(spark, tables_dir, "daily_report_literal")
+    report = rep.as_daily(rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of],
+                                                midnight_only=True))
+    return _write_and_read(spark, report, path, hist.DAILY_SCHEMA, [as_of])
+
+
+def weekly_report(spark: SparkSession, tables_dir: str, as_of=None,
+                  history_dir: str | None = None) -> DataFrame:
+    """The weekly report for as_of, stored with its alert text; returns the stored row."""
+    as_of = _as_of(spark, tables_dir, as_of)
+    path = history_dir or store_path(spark, tables_dir, "weekly_report")
+    report = rep.as_weekly(rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of]))
+    stored = _write_and_read(spark, report, path, hist.WEEKLY_SCHEMA, [as_of])
+    weekly_to_neutral = dict(zip(
+        ["weekly_emails_sent", "weekly_new_leads", "weekly_replies", "weekly_li_requests_sent",
+         "weekly_li_messages_sent", "weekly_unique_x_dms", "weekly_x_responses"],
+        ["emails_sent", "new_leads", "replies", "li_requests_sent", "li_messages_sent",
+         "unique_x_dms", "x_responses"]))
+    neutral = stored.select("as_of", *[F.col(w).alias(n) for w, n in weekly_to_neutral.items()])
+    messages = rep.report_messages(neutral).filter(F.col("report_kind") == "weekly")
+    hist.write_partitions(messages, f"{path}_messages")
+    return stored
+
+
+def report_message(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """(as_of, report_kind, message): the daily and weekly alert text for as_of."""
+    as_of = _as_of(spark, tables_dir, as_of)
+    report = rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of])
+    return rep.report_messages(report)
+
+
+def scheduled_reports(spark: SparkSession, tables_dir: str, as_of=None,
+                      store_dir: str | None = None) -> DataFrame:
+    """The scheduled run for as_of: the daily report always, the weekly one on Mondays.
+
+    Each report goes to its own history with its message beside it. Reruns and
+    restarts for one date replace that date's partitions, so every history
+    holds exactly one row per date.
+    """
+    as_of = _as_of(spark, tables_dir, as_of)
+    root = store_dir or store_path(spark, tables_dir, "scheduled")
+    report = rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of])
+    daily_path = f"{root}/daily_report"
+    stored = _write_and_read(spark, rep.as_daily(report), daily_path, hist.DAILY_SCHEMA, [as_of])
+    neutral = stored.select("as_of", *[F.col(d).alias(n) for d, n in
+                                       zip(rep.DAILY_COLUMNS, rep.NEUTRAL_COLUMNS)])
+    messages = rep.report_messages(neutral)
+    kinds = ["daily"]
+    if as_of.isoweekday() == 1:
+        kinds.append("weekly")
+        hist.write_partitions(rep.as_weekly(neutral), f"{root}/weekly_report")
+        hist.write_partitions(messages.filter(F.col("report_kind") == "weekly"),
+                              f"{root}/weekly_report_messages")
+    hist.write_partitions(messages.filter(F.col("report_kind") == "daily"),
+                          f"{root}/daily_report_messages")
+    out = [neutral.select("as_of", F.lit(k).alias("report_kind"), *rep.NEUTRAL_COLUMNS) for k in kinds]
+    result = out[0]
+    for extra in out[1:]:
+        result = result.unionByName(extra)
+    return result
+
+
+def report_history_upsert(spark: SparkSession, tables_dir: str, dates=None,
+                          history_dir: str | None = None) -> DataFrame:
+    """Write the daily report of each date, in order, into the history; read it back.
+
+    A date written again replaces its partition. Without dates, the latest
+    sync date is written.
+    """
+    days = [as_date(d) for d in dates] if dates else [latest_sync_date(spark, tables_dir)]
+    path = history_dir or store_path(spark, tables_dir, "daily_report")
+    inputs = _report_inputs(spark, tables_dir)
+    for day in days:
+        hist.write_partitions(rep.as_daily(rep.reports_for_dates(*inputs, [day])), path)
+    return hist.read_history(spark, path, hist.DAILY_SCHEMA).filter(F.col("as_of").isin(sorted(set(days))))
+
+
+def default_backfill_start(end: dt.date) -> dt.date:
+    """First day of the month three months before ``end``: a quarter and the month to date."""
+    month = end.month - 3
+    year = end.year + (month - 1) // 12
+    month = (month - 1) % 12 + 1
+    return dt.date(year, month, 1)
+
+
+def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
+                    history_dir: str | None = None, chunk_days: int = 31) -> DataFrame:
+    """Fill the daily report history for every date in [start, end]; resumes after a stop.
+
+    All dates of a chunk come from one plan, so the cost is close to that of
+    one report per chunk. Returns the history rows of the range.
+    """
+    end = as_date(end) if end is not None else latest_sync_date(spark, tables_dir)
+    start = as_date(start) if start is not None else default_backfill_start(end)
+    path = history_dir or store_path(spark, tables_dir, "daily_report")
+    inputs = _report_inputs(spark, tables_dir)
+    days = rep.date_range(start, end)
+    hist.backfill(spark, lambda part: rep.as_daily(rep.reports_for_dates(*inputs, part)),
+                  days, path, hist.DAILY_SCHEMA, chunk_days)
+    return (hist.read_history(spark, path, hist.DAILY_SCHEMA)
+            .filter(F.col("as_of").between(F.lit(start), F.lit(end))))
+
+
+# Scans.
+
+def scan_campaign_activities(spark: SparkSession, tables_dir: str,
+                             table_path: str | None = None,
+                             quarantine_path: str | None = None) -> DataFrame:
+    """Read the export with its declared schema, write the typed table and the quarantine.
+
+    Returns every input row with created_at parsed (null when invalid).
+    """
+    raw = Tables(spark, tables_dir).raw_activities()
+    write_typed_activities(
+        raw,
+        table_path or store_path(spark, tables_dir, "campaign_activities_typed"),
+        quarantine_path or store_path(spark, tables_dir, "campaign_activities_quarantine"))
+    return type_activities(raw)
+
+
+def scan_sequence_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The action history with its declared schema; fails on missing or retyped columns."""
+    return Tables(spark, tables_dir).actions()
+
+
+def scan_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sequence definitions with their declared schema."""
+    return Tables(spark, tables_dir).sequences()
+
+
+# Replica merges and incremental first sends.
+
+def actions_replica_merge(spark: SparkSession, tables_dir: str,
+                          state_dir: str | None = None) -> DataFrame:
+    """Merge every sync of the action replica into a current-state table keyed by action_id."""
+    table = state.VersionedTable(spark, state_dir or store_path(spark, tables_dir, "actions_current"),
+                                 schemas.SEQUENCE_ACTIONS)
+    state.merge_syncs(table, Tables(spark, tables_dir).actions(), "action_id")
+    return table.read()
+
+
+def sequences_replica_merge(spark: SparkSession, tables_dir: str,
+                            state_dir: str | None = None) -> DataFrame:
+    """One current row per sequence uuid; is_current marks uuids seen by the latest sync."""
+    table = state.VersionedTable(spark, state_dir or store_path(spark, tables_dir, "sequences_current"),
+                                 schemas.SEQUENCES)
+    state.merge_syncs(table, Tables(spark, tables_dir).sequences(), "uuid")
+    current = table.read()
+    latest = current.agg(F.max("updated_date")).first()[0]
+    is_current = F.coalesce(F.col("updated_date") == F.lit(latest), F.lit(False))
+    return current.withColumn("is_current", is_current)
+
+
+FIRST_SENDS_SCHEMA = T.StructType([
+    T.StructField("email", T.StringType()),
+    T.StructField("first_sent_at", T.TimestampNTZType()),
+])
+
+
+def ingest_day(column: str = "ingested_at"):
+    """UTC calendar date of an ingestion instant, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int"))
+
+
+def first_send_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                      through=None) -> DataFrame:
+    """Fold activity batches (by UTC ingestion date) into the first-send table.
+
+    Each pending day contributes the earliest send per address; merging keeps
+    the earlier time, so late rows can move a first send earlier and a day
+    applied twice changes nothing. ``through`` limits the run to days up to a date.
+    """
+    table = state.VersionedTable(spark, state_dir or store_path(spark, tables_dir, "first_sends"),
+                                 FIRST_SENDS_SCHEMA)
+    acts = Tables(spark, tables_dir).activities().withColumn("_day", ingest_day())
+    if through is not None:
+        acts = acts.filter(F.col("_day") <= F.lit(as_date(through)))
+    days = [r[0] for r in acts.select("_day").distinct().collect()]
+    todo = state.pending_batches(days, table.applied_batches())
+    if todo:
+        batch = camp.first_send_by_lead(acts.filter(F.col("_day").isin(todo)))
+        table.apply([state.batch_id(d) for d in todo],
+                    batch,
+                    lambda union: state.earliest_by_key(union, "email", "first_sent_at"))
+    return table.read()
+
+
+def daily_metric_anomalies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Days whose metrics depart sharply from their weekday baseline, up to as_of."""
+    as_of = _as_of(spark, tables_dir, as_of)
+    return anomalies.daily_metric_anomalies(*_report_inputs(spark, tables_dir), as_of)

@@ -36,9 +36,9 @@ def _utc(x: str) -> str:
             f"timezone('UTC', timezone('America/Los_Angeles', {x} - INTERVAL 1 HOUR)) + INTERVAL 1 HOUR)")
 
 
-def _lookback(x: str) -> str:
+def _lookback(x: str, as_of: str = AS_OF) -> str:
     """At or after 00:00 UTC seven days before the report date, read in UTC."""
-    return f"{_utc(x)} >= CAST({AS_OF} - INTERVAL 7 DAY AS TIMESTAMP)"
+    return f"{_utc(x)} >= CAST({as_of} - INTERVAL 7 DAY AS TIMESTAMP)"
 
 
 def _match(x: str) -> str:
@@ -114,34 +114,48 @@ CURRENT_WEEK_TOTAL = (
     f"SELECT CAST(SUM(n) AS BIGINT) AS current_week_total FROM weekly WHERE week_ending = {_THIS_WEEK}")
 
 
-def _campaign_count(activity_type: str, name: str) -> str:
+def _week_key(x: str, literal: bool) -> str:
+    """The week key of a row. Literal: the time moved to its Saturday, time of day kept,
+    which equals the week's Saturday only at midnight."""
+    if literal:
+        return f"({x} + to_days(CAST(6 - dayofweek({x}) AS INTEGER)))"
+    return _week_end(x)
+
+
+def _campaign_count(activity_type: str, name: str, as_of: str = AS_OF, literal: bool = False) -> str:
+    target = f"CAST({_week_end(as_of)} AS TIMESTAMP)" if literal else _week_end(as_of)
     return (
-        f"WITH {ACTS}, weekly_data AS (SELECT {_week_end('ts')} AS week_ending, "
+        f"WITH {ACTS}, weekly_data AS (SELECT {_week_key('ts', literal)} AS week_ending, "
         f"SUM(CASE WHEN activity_type = '{activity_type}' THEN 1 ELSE 0 END) AS n "
-        f"FROM acts WHERE ts IS NOT NULL AND {_LOOKBACK} AND {_MATCH} GROUP BY 1) "
-        f"SELECT CAST(SUM(n) AS BIGINT) AS {name} FROM weekly_data WHERE week_ending = {_THIS_WEEK}")
+        f"FROM acts WHERE ts IS NOT NULL AND {_lookback('ts', as_of)} AND {_MATCH} GROUP BY 1) "
+        f"SELECT CAST(SUM(n) AS BIGINT) AS {name} FROM weekly_data WHERE week_ending = {target}")
 
 
-def _new_leads(name: str) -> str:
+def _new_leads(name: str, as_of: str = AS_OF, literal: bool = False) -> str:
+    target = f"CAST({_week_end(as_of)} AS TIMESTAMP)" if literal else _week_end(as_of)
     return (
-        f"WITH {ACTS}, {_FIRST}, weekly_data AS (SELECT {_week_end('a.ts')} AS week_ending, "
+        f"WITH {ACTS}, {_FIRST}, weekly_data AS (SELECT {_week_key('a.ts', literal)} AS week_ending, "
         "COUNT(DISTINCT CASE WHEN a.activity_type = 'emailsSent' AND a.ts = fe.first_sent "
         "THEN a.email END) AS n "
         "FROM acts a LEFT JOIN fe ON a.email = fe.email "
-        f"WHERE a.ts IS NOT NULL AND {_lookback('a.ts')} "
+        f"WHERE a.ts IS NOT NULL AND {_lookback('a.ts', as_of)} "
         f"AND {_match('a.campaign_name')} GROUP BY 1) "
-        f"SELECT CAST(SUM(n) AS BIGINT) AS {name} FROM weekly_data WHERE week_ending = {_THIS_WEEK}")
+        f"SELECT CAST(SUM(n) AS BIGINT) AS {name} FROM weekly_data WHERE week_ending = {target}")
+
 
+def _tracked(as_of: str = AS_OF) -> str:
+    return (f"sequence_id IN (SELECT uuid FROM outreach_sequences "
+            f"WHERE account_id IN (411, 522) AND updated_date = {as_of})")
 
-_TRACKED = (f"sequence_id IN (SELECT uuid FROM outreach_sequences "
-            f"WHERE account_id IN (411, 522) AND updated_date = {AS_OF})")
 
+_TRACKED = _tracked()
 
-def _x_reach(condition: str, name: str) -> str:
+
+def _x_reach(condition: str, name: str, as_of: str = AS_OF) -> str:
     return (
         f"WITH picked AS (SELECT lead_id, {_week_end('created_at')} AS week_ending "
-        f"FROM sequence_actions WHERE {_TRACKED} AND updated_date = {AS_OF} AND {condition}) "
-        f"SELECT COUNT(DISTINCT lead_id) AS {name} FROM picked WHERE week_ending = {_THIS_WEEK}")
+        f"FROM sequence_actions WHERE {_tracked(as_of)} AND updated_date = {as_of} AND {condition}) "
+        f"SELECT COUNT(DISTINCT lead_id) AS {name} FROM picked WHERE week_ending = {_week_end(as_of)}")
 
 
 _DM = "action_type = 'SEND_TWITTER_DM' AND status = 'SUCCESS'"
@@ -329,6 +343,125 @@ METRIC_RESTATEMENT = (
     f"count(*) FILTER (WHERE ingested_at > {_close('week_ending')}) AS restated "
     "FROM w GROUP BY week_ending")
 
+def daily_report_sql(as_of: str = AS_OF, literal: bool = False) -> str:
+    """One row: the report date and its seven metrics, each from its own statement."""
+    return (
+        f"SELECT CAST({as_of} AS DATE) AS as_of, "
+        f"({_campaign_count('emailsSent', 'n', as_of, literal)}) AS total_emails_sent, "
+        f"({_campaign_count('emailsReplied', 'n', as_of, literal)}) AS total_replies, "
+        f"({_new_leads('n', as_of, literal)}) AS total_unique_leads, "
+        f"({_campaign_count('linkedinSent', 'n', as_of, literal)}) AS total_li_requests_sent, "
+        f"({_campaign_count('linkedinInviteDone', 'n', as_of, literal)}) AS total_li_messages_sent, "
+        f"({_x_reach(_DM, 'n', as_of)}) AS total_unique_x_dms, "
+        f"({_x_reach(_REPLY, 'n', as_of)}) AS total_x_responses")
+
+
+DAILY_REPORT = daily_report_sql()
+DAILY_REPORT_LITERAL = daily_report_sql(literal=True)
+WEEKLY_REPORT = (
+    f"SELECT as_of, total_emails_sent AS weekly_emails_sent, total_unique_leads AS weekly_new_leads, "
+    "total_replies AS weekly_replies, total_li_requests_sent AS weekly_li_requests_sent, "
+    "total_li_messages_sent AS weekly_li_messages_sent, total_unique_x_dms AS weekly_unique_x_dms, "
+    f"total_x_responses AS weekly_x_responses FROM ({DAILY_REPORT})")
+
+
+def _v(col: str) -> str:
+    return f"coalesce(CAST({col} AS VARCHAR), 'None')"
+
+
+REPORT_MESSAGE = (
+    f"WITH r AS ({DAILY_REPORT}) "
+    "SELECT as_of, 'daily' AS report_kind, 'Daily Data Usage Monitoring Alert' || chr(10) || chr(10) || "
+    "'Metrics:' || chr(10) || chr(10) || 'Email campaigns:' || chr(10) || "
+    f"'- Total Emails Sent: ' || {_v('total_emails_sent')} || chr(10) || "
+    f"'- Total Replies: ' || {_v('total_replies')} || chr(10) || "
+    f"'- Total Unique Leads: ' || {_v('total_unique_leads')} || chr(10) || "
+    f"'- Total LI Requests Sent: ' || {_v('total_li_requests_sent')} || chr(10) || "
+    f"'- Total LI Messages Sent: ' || {_v('total_li_messages_sent')} || chr(10) || chr(10) || "
+    f"'X:' || chr(10) || '- Total Unique X DMs: ' || {_v('total_unique_x_dms')} || chr(10) || "
+    f"'- Total X Responses: ' || {_v('total_x_responses')} AS message FROM r "
+    "UNION ALL "
+    "SELECT as_of, 'weekly', 'Weekly Data Usage Monitoring Alert' || chr(10) || chr(10) || "
+    "'Metrics:' || chr(10) || chr(10) || 'Email campaigns:' || chr(10) || "
+    f"'- Weekly Emails Sent: ' || {_v('total_emails_sent')} || chr(10) || "
+    f"'- Weekly New Leads: ' || {_v('total_unique_leads')} || chr(10) || "
+    f"'- Weekly Replies: ' || {_v('total_replies')} || chr(10) || "
+    f"'- Weekly LI Requests Sent: ' || {_v('total_li_requests_sent')} || chr(10) || "
+    f"'- Weekly LI Messages Sent: ' || {_v('total_li_messages_sent')} || chr(10) || chr(10) || "
+    f"'X:' || chr(10) || '- Weekly Unique X DMs: ' || {_v('total_unique_x_dms')} || chr(10) || "
+    f"'- Weekly X Responses: ' || {_v('total_x_responses')} FROM r")
+
+SCHEDULED_REPORTS = (
+    f"WITH r AS ({DAILY_REPORT}), kinds AS (SELECT 'daily' AS report_kind "
+    f"UNION ALL SELECT 'weekly' WHERE dayofweek({AS_OF}) = 1) "
+    "SELECT r.as_of, k.report_kind, r.total_emails_sent AS emails_sent, r.total_replies AS replies, "
+    "r.total_unique_leads AS new_leads, r.total_li_requests_sent AS li_requests_sent, "
+    "r.total_li_messages_sent AS li_messages_sent, r.total_unique_x_dms AS unique_x_dms, "
+    "r.total_x_responses AS x_responses FROM r, kinds k")
+
+
+def reports_for_dates_sql(dates: str) -> str:
+    """Daily reports for every date of ``dates`` (a query with one DATE column ``d``).
+
+    Stated set-wise: campaign metrics per week over matching rows, joined to
+    each date's week; X metrics per sync date through an EXISTS test against
+    sequences of the same sync.
+    """
+    return (
+        f"WITH {ACTS}, {_FIRST}, dates AS ({dates}), w AS ("
+        + _weekly_with_leads(_match("a.campaign_name"), f"{_week_end('a.ts')} AS week_ending", 1)
+        + "), xr AS (SELECT updated_date AS d, "
+        f"COUNT(DISTINCT CASE WHEN {_DM} THEN lead_id END) AS dms, "
+        f"COUNT(DISTINCT CASE WHEN {_REPLY} THEN lead_id END) AS reps "
+        "FROM sequence_actions a WHERE EXISTS (SELECT 1 FROM outreach_sequences s "
+        "WHERE s.uuid = a.sequence_id AND s.account_id IN (411, 522) AND s.updated_date = a.updated_date) "
+        f"AND {_week_end('created_at')} = {_week_end('updated_date')} GROUP BY 1) "
+        "SELECT dates.d AS as_of, w.emails_sent AS total_emails_sent, w.replies AS total_replies, "
+        "w.new_leads AS total_unique_leads, w.li_requests_sent AS total_li_requests_sent, "
+        "w.li_messages_sent AS total_li_messages_sent, "
+        "coalesce(xr.dms, 0) AS total_unique_x_dms, coalesce(xr.reps, 0) AS total_x_responses "
+        f"FROM dates LEFT JOIN w ON w.week_ending = {_week_end('dates.d')} "
+        "LEFT JOIN xr ON xr.d = dates.d")
+
+
+REPORT_BACKFILL = reports_for_dates_sql(
+    f"SELECT CAST(unnest(generate_series(CAST(date_trunc('month', {AS_OF} - INTERVAL 3 MONTH) AS DATE), "
+    f"{AS_OF}, INTERVAL 1 DAY)) AS DATE) AS d")
+
+SCAN_CAMPAIGN_ACTIVITIES = (
+    f"WITH {ACTS} SELECT activity_id, ts AS created_at, activity_type, email, campaign_id, "
+    "campaign_name, sequence_step, email_subject, reply_text, ingested_at FROM acts")
+SCAN_SEQUENCE_ACTIONS = ("SELECT action_id, lead_id, sequence_id, created_at, action_type, status, "
+                         "trigger_type, updated_date, message_text, error_message FROM sequence_actions")
+SCAN_SEQUENCES = ("SELECT uuid, account_id, sequence_name, status, created_at, updated_date "
+                  "FROM outreach_sequences")
+ACTIONS_REPLICA_MERGE = (
+    f"SELECT * EXCLUDE (rn) FROM ({SCAN_SEQUENCE_ACTIONS.replace('FROM sequence_actions', '')}, "
+    "row_number() OVER (PARTITION BY action_id ORDER BY updated_date DESC NULLS LAST) AS rn "
+    "FROM sequence_actions) WHERE rn = 1")
+SEQUENCES_REPLICA_MERGE = (
+    "SELECT * EXCLUDE (rn), coalesce(updated_date = (SELECT max(updated_date) FROM outreach_sequences), "
+    "false) AS is_current FROM (SELECT uuid, account_id, sequence_name, status, created_at, updated_date, "
+    "row_number() OVER (PARTITION BY uuid ORDER BY updated_date DESC NULLS LAST) AS rn "
+    "FROM outreach_sequences) WHERE rn = 1")
+ACTIVITIES_STREAM_INGEST = (
+    f"WITH {ACTS} SELECT activity_id, ts AS created_at, activity_type, email, campaign_id, "
+    "campaign_name, sequence_step, email_subject, reply_text, ingested_at, CAST(ts AS DATE) AS event_date "
+    "FROM acts WHERE ts IS NOT NULL")
+STREAM_ACTIVITY_WEEK_COUNTS = (
+    f"SELECT week_ending, emails_sent, replies, li_requests_sent, li_messages_sent "
+    f"FROM ({CAMPAIGN_WEEKLY_SERIES})")
+STREAM_WEEKLY_COUNTS_WITH_CUTOFF = (
+    f"WITH {ACTS}, r AS (SELECT {_week_end('ts')} AS week_ending, activity_type, "
+    f"ingested_at <= {_close(_week_end('ts'))} + INTERVAL 48 HOUR AS kept FROM acts "
+    f"WHERE ts IS NOT NULL AND {_MATCH}) "
+    "SELECT week_ending, "
+    "count(*) FILTER (WHERE kept AND activity_type = 'emailsSent') AS emails_sent, "
+    "count(*) FILTER (WHERE kept AND activity_type = 'emailsReplied') AS replies, "
+    "count(*) FILTER (WHERE kept AND activity_type = 'linkedinSent') AS li_requests_sent, "
+    "count(*) FILTER (WHERE kept AND activity_type = 'linkedinInviteDone') AS li_messages_sent, "
+    "count(*) FILTER (WHERE NOT kept) AS dropped_rows FROM r GROUP BY week_ending")
+
 # Reference SQL by job name.
 BY_JOB: dict[str, str] = {
     "parse_timestamp": PARSE_TIMESTAMP,
@@ -388,4 +521,26 @@ BY_JOB: dict[str, str] = {
     "new_lead_attribution": NEW_LEAD_ATTRIBUTION,
     "late_arrivals_by_week": LATE_ARRIVALS_BY_WEEK,
     "metric_restatement": METRIC_RESTATEMENT,
+    "daily_report": DAILY_REPORT,
+    "daily_report_literal": DAILY_REPORT_LITERAL,
+    "weekly_report": WEEKLY_REPORT,
+    "report_message": REPORT_MESSAGE,
+    "scheduled_reports": SCHEDULED_REPORTS,
+    "report_backfill": REPORT_BACKFILL,
+    "scan_campaign_activities": SCAN_CAMPAIGN_ACTIVITIES,
+    "scan_sequence_actions": SCAN_SEQUENCE_ACTIONS,
+    "scan_sequences": SCAN_SEQUENCES,
+    "actions_replica_merge": ACTIONS_REPLICA_MERGE,
+    "sequences_replica_merge": SEQUENCES_REPLICA_MERGE,
+    "first_send_upsert": FIRST_SEND_BY_LEAD,
+}
+
+# Results of the stream jobs once all rows have been read, which equal batch results.
+STREAM_RESULTS: dict[str, str] = {
+    "activities_stream_ingest": ACTIVITIES_STREAM_INGEST,
+    "stream_activity_week_counts": STREAM_ACTIVITY_WEEK_COUNTS,
+    "stream_weekly_counts_with_cutoff": STREAM_WEEKLY_COUNTS_WITH_CUTOFF,
+    "stream_first_sends": FIRST_SEND_BY_LEAD,
+    "stream_x_reach": X_WEEKLY_SERIES,
+    "stream_daily_report": DAILY_REPORT,
 }
