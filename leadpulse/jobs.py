@@ -371,6 +371,17 @@ def _report_inputs(spark: SparkSession, tables_dir: str):
     return t.activities(), t.actions(), t.sequences()
 
 
+def _first_sends(spark: SparkSession, tables_dir: str, first_sends_dir: str | None):
+    """The maintained first-send table when a folder is given, brought up to date first.
+
+    Without it the report derives first sends from all activity history, which
+    is exact but scans every email send; with it only new days are folded in.
+    """
+    if first_sends_dir is None:
+        return None
+    return first_send_upsert(spark, tables_dir, first_sends_dir)
+
+
 def _write_and_read(spark: SparkSession, frame: DataFrame, path: str, schema,
                     dates: list[dt.date]) -> DataFrame:
     hist.write_partitions(frame, path)
@@ -378,11 +389,12 @@ def _write_and_read(spark: SparkSession, frame: DataFrame, path: str, schema,
 
 
 def daily_report(spark: SparkSession, tables_dir: str, as_of=None,
-                 history_dir: str | None = None) -> DataFrame:
+                 history_dir: str | None = None, first_sends_dir: str | None = None) -> DataFrame:
     """Compute the daily report for as_of, store it and its alert text, return the stored row."""
     as_of = _as_of(spark, tables_dir, as_of)
     path = history_dir or store_path(spark, tables_dir, "daily_report")
-    report = rep.as_daily(rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of]))
+    report = rep.as_daily(rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of],
+                                                _first_sends(spark, tables_dir, first_sends_dir)))
     stored = _write_and_read(spark, report, path, hist.DAILY_SCHEMA, [as_of])
     neutral = stored.select("as_of", *[F.col(d).alias(n) for d, n in
                                        zip(rep.DAILY_COLUMNS, rep.NEUTRAL_COLUMNS)])
@@ -481,7 +493,8 @@ def default_backfill_start(end: dt.date) -> dt.date:
 
 
 def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
-                    history_dir: str | None = None, chunk_days: int = 31) -> DataFrame:
+                    history_dir: str | None = None, chunk_days: int = 31,
+                    first_sends_dir: str | None = None) -> DataFrame:
     """Fill the daily report history for every date in [start, end]; resumes after a stop.
 
     All dates of a chunk come from one plan, so the cost is close to that of
@@ -491,8 +504,9 @@ def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
     start = as_date(start) if start is not None else default_backfill_start(end)
     path = history_dir or store_path(spark, tables_dir, "daily_report")
     inputs = _report_inputs(spark, tables_dir)
+    firsts = _first_sends(spark, tables_dir, first_sends_dir)
     days = rep.date_range(start, end)
-    hist.backfill(spark, lambda part: rep.as_daily(rep.reports_for_dates(*inputs, part)),
+    hist.backfill(spark, lambda part: rep.as_daily(rep.reports_for_dates(*inputs, part, firsts)),
                   days, path, hist.DAILY_SCHEMA, chunk_days)
     return (hist.read_history(spark, path, hist.DAILY_SCHEMA)
             .filter(F.col("as_of").between(F.lit(start), F.lit(end))))
