@@ -382,10 +382,17 @@ def _first_sends(spark: SparkSession, tables_dir: str, first_sends_dir: str | No
     return first_send_upsert(spark, tables_dir, first_sends_dir)
 
 
+def _stored(spark: SparkSession, path: str, schema, dates: list[dt.date]) -> DataFrame:
+    """The stored rows of ``dates``, checkpointed so that later rewrites of the
+    history cannot pull files from under the returned frame."""
+    rows = hist.read_history(spark, path, schema).filter(F.col("as_of").isin(sorted(set(dates))))
+    return rows.checkpoint(eager=True)
+
+
 def _write_and_read(spark: SparkSession, frame: DataFrame, path: str, schema,
                     dates: list[dt.date]) -> DataFrame:
     hist.write_partitions(frame, path)
-    return hist.read_history(spark, path, schema).filter(F.col("as_of").isin(dates))
+    return _stored(spark, path, schema, dates)
 
 
 def daily_report(spark: SparkSession, tables_dir: str, as_of=None,
@@ -481,7 +488,7 @@ def report_history_upsert(spark: SparkSession, tables_dir: str, dates=None,
     inputs = _report_inputs(spark, tables_dir)
     for day in days:
         hist.write_partitions(rep.as_daily(rep.reports_for_dates(*inputs, [day])), path)
-    return hist.read_history(spark, path, hist.DAILY_SCHEMA).filter(F.col("as_of").isin(sorted(set(days))))
+    return _stored(spark, path, hist.DAILY_SCHEMA, days)
 
 
 def default_backfill_start(end: dt.date) -> dt.date:
@@ -508,8 +515,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
     days = rep.date_range(start, end)
     hist.backfill(spark, lambda part: rep.as_daily(rep.reports_for_dates(*inputs, part, firsts)),
                   days, path, hist.DAILY_SCHEMA, chunk_days)
-    return (hist.read_history(spark, path, hist.DAILY_SCHEMA)
-            .filter(F.col("as_of").between(F.lit(start), F.lit(end))))
+    return _stored(spark, path, hist.DAILY_SCHEMA, days)
 
 
 # Scans.
