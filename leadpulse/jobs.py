@@ -20,9 +20,13 @@ from leadpulse.functions.time import (
     add_days as add_days_expr,
     as_date,
     day_of_week as day_of_week_expr,
+    lookback_start,
+    ntz_literal,
     parse_wall_time,
     to_utc,
     week_ending as week_ending_expr,
+    week_ending_of,
+    week_start_of,
 )
 from leadpulse.operators import campaigns as camp
 from leadpulse.operators import filters as flt
@@ -33,7 +37,7 @@ from leadpulse.plans import history as hist
 from leadpulse.plans import reports as rep
 from leadpulse.plans import series as ser
 from leadpulse.plans import state
-from leadpulse.session import job_dir
+from leadpulse.session import ensure_context_checkpoint, job_dir
 from leadpulse.sources import schemas
 from leadpulse.sources.ingest import write_typed_activities
 from leadpulse.sources.tables import Tables, type_activities
@@ -91,6 +95,23 @@ def convert_timezone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _raw_times(spark, tables_dir).select("activity_id", to_utc("_ts").alias("created_utc"))
 
 
+def add_weeks(spark: SparkSession, tables_dir: str, weeks: int = -1) -> DataFrame:
+    """Each activity's wall-clock date moved by whole weeks (one week back by default),
+    the date arithmetic of the lookback bound."""
+    return _raw_times(spark, tables_dir).select(
+        "activity_id", F.date_add(F.to_date("_ts"), 7 * weeks).alias("shifted_date"))
+
+
+def report_anchor(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """(as_of, week_start, week_ending, lookback_start): the bounds every metric uses."""
+    as_of = _as_of(spark, tables_dir, as_of)
+    return spark.range(1).select(
+        F.lit(as_of).alias("as_of"),
+        F.lit(week_start_of(as_of)).alias("week_start"),
+        F.lit(week_ending_of(as_of)).alias("week_ending"),
+        ntz_literal(lookback_start(as_of)).alias("lookback_start"))
+
+
 def week_ending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each activity's week, named by its Saturday."""
     return _raw_times(spark, tables_dir).select("activity_id", week_ending_expr("_ts").alias("week_ending"))
@@ -386,6 +407,7 @@ def _stored(spark: SparkSession, path: str, schema, dates: list[dt.date]) -> Dat
     """The stored rows of ``dates``, checkpointed so that later rewrites of the
     history cannot pull files from under the returned frame."""
     rows = hist.read_history(spark, path, schema).filter(F.col("as_of").isin(sorted(set(dates))))
+    ensure_context_checkpoint(spark)
     return rows.checkpoint(eager=True)
 
 
@@ -438,6 +460,21 @@ def weekly_report(spark: SparkSession, tables_dir: str, as_of=None,
     return stored
 
 
+def report_sink(spark: SparkSession, tables_dir: str, as_of=None,
+                history_dir: str | None = None) -> DataFrame:
+    """Store the daily report of as_of in its history, as a rerun would, and read it back.
+
+    The row is written twice; the history still holds one row for the date.
+    """
+    as_of = _as_of(spark, tables_dir, as_of)
+    path = history_dir or store_path(spark, tables_dir, "daily_report")
+    report = rep.as_daily(rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of]))
+    ensure_context_checkpoint(spark)
+    report = report.checkpoint(eager=True)
+    hist.write_partitions(report, path)
+    return _write_and_read(spark, report, path, hist.DAILY_SCHEMA, [as_of])
+
+
 def report_message(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """(as_of, report_kind, message): the daily and weekly alert text for as_of."""
     as_of = _as_of(spark, tables_dir, as_of)

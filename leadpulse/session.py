@@ -61,3 +61,9 @@ def job_dir(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     if unique:
         path = f"{path}/run-{uuid.uuid4().hex[:12]}"
     return path
+
+
+def ensure_context_checkpoint(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when only the conf names it."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/leadpulse/lineage")
