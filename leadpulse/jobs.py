@@ -39,7 +39,7 @@ from leadpulse.plans import series as ser
 from leadpulse.plans import state
 from leadpulse.session import ensure_context_checkpoint, job_dir
 from leadpulse.sources import schemas
-from leadpulse.sources.ingest import write_typed_activities
+from leadpulse.sources.ingest import ingest_day, write_typed_activities
 from leadpulse.sources.tables import Tables, type_activities
 
 
@@ -611,11 +611,6 @@ FIRST_SENDS_SCHEMA = T.StructType([
 ])
 
 
-def ingest_day(column: str = "ingested_at"):
-    """UTC calendar date of an ingestion instant, whatever the session zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(column)) / 86400).cast("int"))
-
-
 def first_send_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                       through=None) -> DataFrame:
     """Fold activity batches (by UTC ingestion date) into the first-send table.

@@ -53,14 +53,19 @@ def run_available(query: StreamingQuery) -> None:
 
 def batch_sink(table: VersionedTable,
                merge: Callable[[DataFrame, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` handler folding each micro-batch into ``table`` exactly once."""
+    """A ``foreachBatch`` handler folding each micro-batch into ``table`` exactly once.
+
+    Micro-batch ids only grow, so a batch replayed after a restart is one whose
+    id is not above the last committed one; it is skipped. Only the newest
+    commit record is read per batch.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if tag in table.applied_batches():
+        latest = table.latest()
+        if latest is not None and latest.stream_batch is not None and batch_id <= latest.stream_batch:
             return
         batch.persist()
         try:
-            table.commit(merge(table.read(), batch), [tag])
+            table.commit(merge(table.read(), batch), [f"batch-{batch_id}"], stream_batch=batch_id)
         finally:
             batch.unpersist()
     return handle
