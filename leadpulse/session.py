@@ -17,6 +17,14 @@ SCALE_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     # Overwrite only the partitions a report run writes.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Target about 128 MB per shuffle partition after coalescing, and split
+    # any partition five times the median and above 256 MB (a hot lead,
+    # campaign or sequence) across several tasks in joins.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    # Scans read only a few narrow columns of wide export rows.
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 

@@ -71,6 +71,34 @@ def batch_sink(table: VersionedTable,
     return handle
 
 
+def multi_sink(targets: list[tuple[VersionedTable, Callable[[DataFrame], DataFrame],
+                                    Callable[[DataFrame, DataFrame], DataFrame]]]
+               ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler that folds one micro-batch into several tables.
+
+    Each target is (table, prepare, merge): ``prepare`` turns the batch into
+    the table's new rows, ``merge`` folds them in. Every table records the last
+    batch it committed, so after a stop between two commits the replayed batch
+    only reaches the tables that have not seen it. The data is read once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pending = []
+        for table, prepare, merge in targets:
+            latest = table.latest()
+            if latest is None or latest.stream_batch is None or batch_id > latest.stream_batch:
+                pending.append((table, prepare, merge))
+        if not pending:
+            return
+        batch.persist()
+        try:
+            for table, prepare, merge in pending:
+                table.commit(merge(table.read(), prepare(batch)), [f"batch-{batch_id}"],
+                             stream_batch=batch_id)
+        finally:
+            batch.unpersist()
+    return handle
+
+
 def replace_keys(keys: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Merge that replaces the rows of keys present in the batch."""
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:

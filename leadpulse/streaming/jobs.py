@@ -28,6 +28,7 @@ from leadpulse.streaming.core import (
     add_counts,
     batch_sink,
     earliest,
+    multi_sink,
     replace_keys,
     run_available,
     use_rocksdb_state,
@@ -242,34 +243,63 @@ def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
 
 def daily_report_stream(spark: SparkSession, activity_landing: str, action_landing: str,
                         sequences: DataFrame, as_of: dt.date | str, work_dir: str,
+                        patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
                         files_per_trigger: int | None = None) -> DataFrame:
     """The daily report for ``as_of`` kept current while activities and actions land.
 
-    Four streams maintain weekly counts, first sends, the week's earliest
-    sends per address and the X reach; the report row is assembled from their
-    tables, with the batch report's NULL and zero rules.
+    One activity stream maintains three tables per micro-batch (counts of the
+    report week, the week's earliest send per address, and first sends over all
+    history) and one action stream maintains the X reach. The report row is
+    assembled from those tables with the batch report's NULL and zero rules.
+    Counts are additive because each landed row reaches exactly one batch.
     """
     as_of = as_date(as_of)
     week = week_ending_of(as_of)
-    counts = weekly_counts_stream(spark, activity_landing, f"{work_dir}/week_counts",
-                                  f"{work_dir}/_checkpoints/week_counts",
-                                  files_per_trigger=files_per_trigger)
-    firsts = first_sends_stream(spark, activity_landing, f"{work_dir}/first_sends",
-                                f"{work_dir}/_checkpoints/first_sends", files_per_trigger)
-    week_sends = week_sends_stream(spark, activity_landing, f"{work_dir}/week_sends",
-                                   f"{work_dir}/_checkpoints/week_sends", [week],
-                                   files_per_trigger=files_per_trigger)
+    raw = activity_stream(spark, activity_landing, files_per_trigger)
+    typed = typed_with_event_date(raw).filter(F.col("created_at").isNotNull())
+    rows = typed.select(
+        "email", "created_at", "activity_type",
+        (campaign_matches("campaign_name", patterns)
+         & (week_ending("created_at") == F.lit(week))).alias("_in_week"))
+    sends = F.col("activity_type") == settings.EMAIL_SENT
+    week_sends_schema = T.StructType([T.StructField("week_ending", T.DateType())] + FIRST_SENDS.fields)
+    counts_table = VersionedTable(spark, f"{work_dir}/week_counts", WEEK_COUNTS)
+    sends_table = VersionedTable(spark, f"{work_dir}/week_sends", week_sends_schema)
+    firsts_table = VersionedTable(spark, f"{work_dir}/first_sends", FIRST_SENDS)
+
+    def week_counts(batch: DataFrame) -> DataFrame:
+        return (batch.filter("_in_week").groupBy(F.lit(week).alias("week_ending"))
+                .agg(*_type_counts()))
+
+    def week_sends(batch: DataFrame) -> DataFrame:
+        return (batch.filter(F.col("_in_week") & sends & F.col("email").isNotNull())
+                .groupBy(F.lit(week).alias("week_ending"), "email")
+                .agg(F.min("created_at").alias("first_sent_at")))
+
+    def first_sends(batch: DataFrame) -> DataFrame:
+        return (batch.filter(sends & F.col("email").isNotNull())
+                .groupBy("email").agg(F.min("created_at").alias("first_sent_at")))
+
+    counted = list(settings.COUNTED_TYPES)
+    query = (rows.writeStream.option("checkpointLocation", f"{work_dir}/_checkpoints/activities")
+             .foreachBatch(multi_sink([
+                 (counts_table, week_counts, add_counts(["week_ending"], counted)),
+                 (sends_table, week_sends, earliest(["week_ending", "email"], "first_sent_at")),
+                 (firsts_table, first_sends, earliest(["email"], "first_sent_at")),
+             ]))
+             .trigger(availableNow=True).start())
+    run_available(query)
     reach = x_reach_stream(spark, action_landing, sequences, as_of, f"{work_dir}/x_reach",
                            f"{work_dir}/_checkpoints/x_reach", files_per_trigger=files_per_trigger)
-    leads = (week_sends.filter(F.col("week_ending") == F.lit(week)).alias("w")
+    firsts = firsts_table.read()
+    leads = (sends_table.read().alias("w")
              .join(firsts.alias("f"), "email")
              .filter(F.col("w.first_sent_at") == F.col("f.first_sent_at"))
              .groupBy("week_ending").agg(F.count(F.lit(1)).alias("new_leads")))
     one = spark.range(1).select(F.lit(as_of).alias("as_of"), F.lit(week).alias("week_ending"))
     zero = F.lit(0).cast("bigint")
-    week_counts = counts.filter(F.col("week_ending") == F.lit(week))
     week_reach = reach.filter(F.col("week_ending") == F.lit(week))
-    row = (one.join(week_counts, "week_ending", "left")
+    row = (one.join(counts_table.read(), "week_ending", "left")
            .join(leads, "week_ending", "left")
            .join(week_reach, "week_ending", "left"))
     present = F.col("emails_sent").isNotNull()
