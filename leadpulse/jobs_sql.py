@@ -3,10 +3,9 @@
 Each constant is an independent statement of what the job of the same name
 returns, written over the tables as plain views (``campaign_activities``,
 ``sequence_actions``, ``outreach_sequences``, ``campaigns``). The statements
-follow the report's original SQL shapes (weekly CTE then outer sum, a left
-self-join for first sends, ``IN`` subqueries) rather than the Spark plans, so
-a mistake in one is unlikely to repeat in the other. Tests run both and
-compare the rows.
+are phrased unlike the Spark plans (per-row week keys, window first sends,
+``EXISTS`` tests against sequences) so a mistake in one is unlikely to repeat
+in the other. Tests run both and compare the rows.
 
 The report date is the latest sequence sync, as in the jobs' default.
 """
@@ -77,92 +76,90 @@ FILTER_SUCCESSFUL_DMS = ("SELECT * FROM sequence_actions "
                          "WHERE action_type = 'SEND_TWITTER_DM' AND status = 'SUCCESS'")
 FILTER_REPLIES = "SELECT * FROM sequence_actions WHERE trigger_type = 'REPLIED'"
 
-_FIRST = ("fe AS (SELECT email, min(ts) AS first_sent FROM acts "
-          "WHERE activity_type = 'emailsSent' AND ts IS NOT NULL AND email IS NOT NULL "
-          "GROUP BY email)")
+# Every activity with its address's first send over all history (a window per
+# address; null for null addresses or addresses never sent to).
+FLAGGED = ("flagged AS (SELECT *, CASE WHEN email IS NOT NULL THEN "
+           "min(CASE WHEN activity_type = 'emailsSent' THEN ts END) OVER (PARTITION BY email) "
+           "END AS first_sent_at FROM acts)")
+_IS_FIRST = "(activity_type = 'emailsSent' AND ts = first_sent_at)"
 
-FIRST_SEND_BY_LEAD = f"WITH {ACTS}, {_FIRST} SELECT email, first_sent AS first_sent_at FROM fe"
-JOIN_FIRST_SEND = (f"WITH {ACTS}, {_FIRST} SELECT a.activity_id, a.email, fe.first_sent AS first_sent_at "
-                   f"FROM acts a LEFT JOIN fe ON a.email = fe.email")
+FIRST_SEND_BY_LEAD = (f"WITH {ACTS}, {FLAGGED} SELECT DISTINCT email, first_sent_at FROM flagged "
+                      "WHERE first_sent_at IS NOT NULL")
+JOIN_FIRST_SEND = f"WITH {ACTS}, {FLAGGED} SELECT activity_id, email, first_sent_at FROM flagged"
 CASE_FLAGS = (
-    f"WITH {ACTS}, {_FIRST} SELECT a.activity_id, "
-    "CASE WHEN a.activity_type = 'emailsSent' THEN 1 ELSE 0 END AS is_email_sent, "
-    "CASE WHEN a.activity_type = 'emailsReplied' THEN 1 ELSE 0 END AS is_reply, "
-    "CASE WHEN a.activity_type = 'linkedinSent' THEN 1 ELSE 0 END AS is_li_request, "
-    "CASE WHEN a.activity_type = 'linkedinInviteDone' THEN 1 ELSE 0 END AS is_li_message, "
-    "CASE WHEN a.activity_type = 'emailsSent' AND a.ts = fe.first_sent THEN a.email END AS new_lead_email "
-    "FROM acts a LEFT JOIN fe ON a.email = fe.email")
+    f"WITH {ACTS}, {FLAGGED} SELECT activity_id, "
+    "CAST(coalesce(activity_type = 'emailsSent', false) AS INTEGER) AS is_email_sent, "
+    "CAST(coalesce(activity_type = 'emailsReplied', false) AS INTEGER) AS is_reply, "
+    "CAST(coalesce(activity_type = 'linkedinSent', false) AS INTEGER) AS is_li_request, "
+    "CAST(coalesce(activity_type = 'linkedinInviteDone', false) AS INTEGER) AS is_li_message, "
+    f"CASE WHEN {_IS_FIRST} THEN email END AS new_lead_email FROM flagged")
+
+def _counts(prefix: str = "") -> str:
+    return (
+        f"count(*) FILTER (WHERE {prefix}activity_type = 'emailsSent') AS emails_sent, "
+        f"count(*) FILTER (WHERE {prefix}activity_type = 'emailsReplied') AS replies, "
+        f"count(*) FILTER (WHERE {prefix}activity_type = 'linkedinSent') AS li_requests_sent, "
+        f"count(*) FILTER (WHERE {prefix}activity_type = 'linkedinInviteDone') AS li_messages_sent")
+
 
 ACTIVITY_BY_WEEK = (
-    f"WITH {ACTS} SELECT {_week_end('ts')} AS week_ending, "
-    "CAST(SUM(CASE WHEN activity_type = 'emailsSent' THEN 1 ELSE 0 END) AS BIGINT) AS emails_sent, "
-    "CAST(SUM(CASE WHEN activity_type = 'emailsReplied' THEN 1 ELSE 0 END) AS BIGINT) AS replies, "
-    "CAST(SUM(CASE WHEN activity_type = 'linkedinSent' THEN 1 ELSE 0 END) AS BIGINT) AS li_requests_sent, "
-    "CAST(SUM(CASE WHEN activity_type = 'linkedinInviteDone' THEN 1 ELSE 0 END) AS BIGINT) AS li_messages_sent "
+    f"WITH {ACTS} SELECT {_week_end('ts')} AS week_ending, {_counts()} "
     f"FROM acts WHERE ts IS NOT NULL AND {_LOOKBACK} AND {_MATCH} GROUP BY 1")
 
 NEW_LEADS_BY_WEEK = (
-    f"WITH {ACTS}, {_FIRST} SELECT {_week_end('a.ts')} AS week_ending, "
-    "COUNT(DISTINCT CASE WHEN a.activity_type = 'emailsSent' AND a.ts = fe.first_sent "
-    "THEN a.email END) AS new_leads "
-    f"FROM acts a LEFT JOIN fe ON a.email = fe.email "
-    f"WHERE a.ts IS NOT NULL AND {_lookback('a.ts')} AND {_match('a.campaign_name')} "
-    "GROUP BY 1")
-
-CURRENT_WEEK_TOTAL = (
-    f"WITH {ACTS}, weekly AS (SELECT {_week_end('ts')} AS week_ending, "
-    "SUM(CASE WHEN activity_type IN ('emailsSent', 'emailsReplied', 'linkedinSent', "
-    "'linkedinInviteDone') THEN 1 ELSE 0 END) AS n "
-    f"FROM acts WHERE ts IS NOT NULL AND {_LOOKBACK} AND {_MATCH} GROUP BY 1) "
-    f"SELECT CAST(SUM(n) AS BIGINT) AS current_week_total FROM weekly WHERE week_ending = {_THIS_WEEK}")
+    f"WITH {ACTS}, {FLAGGED} SELECT {_week_end('ts')} AS week_ending, "
+    f"count(DISTINCT email) FILTER (WHERE {_IS_FIRST}) AS new_leads FROM flagged "
+    f"WHERE ts IS NOT NULL AND {_LOOKBACK} AND {_MATCH} GROUP BY 1")
 
 
-def _week_key(x: str, literal: bool) -> str:
-    """The week key of a row. Literal: the time moved to its Saturday, time of day kept,
-    which equals the week's Saturday only at midnight."""
+def _in_week(as_of: str, literal: bool) -> str:
+    """The row's date is in the week of ``as_of``; literal: and it is stamped at midnight."""
+    cond = f"{_week_end('ts')} = {_week_end(as_of)}"
     if literal:
-        return f"({x} + to_days(CAST(6 - dayofweek({x}) AS INTEGER)))"
-    return _week_end(x)
+        cond += " AND ts = CAST(CAST(ts AS DATE) AS TIMESTAMP)"
+    return cond
+
+
+CURRENT_WEEK_TOTAL = (
+    f"WITH {ACTS} SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE activity_type IN "
+    "('emailsSent', 'emailsReplied', 'linkedinSent', 'linkedinInviteDone')) END AS current_week_total "
+    f"FROM acts WHERE ts IS NOT NULL AND {_LOOKBACK} AND {_MATCH} AND {_in_week(AS_OF, False)}")
 
 
 def _campaign_count(activity_type: str, name: str, as_of: str = AS_OF, literal: bool = False) -> str:
-    target = f"CAST({_week_end(as_of)} AS TIMESTAMP)" if literal else _week_end(as_of)
+    """Rows of one type in the week of ``as_of``; NULL when the week holds no in-scope row."""
     return (
-        f"WITH {ACTS}, weekly_data AS (SELECT {_week_key('ts', literal)} AS week_ending, "
-        f"SUM(CASE WHEN activity_type = '{activity_type}' THEN 1 ELSE 0 END) AS n "
-        f"FROM acts WHERE ts IS NOT NULL AND {_lookback('ts', as_of)} AND {_MATCH} GROUP BY 1) "
-        f"SELECT CAST(SUM(n) AS BIGINT) AS {name} FROM weekly_data WHERE week_ending = {target}")
+        f"WITH {ACTS} SELECT CASE WHEN count(*) > 0 THEN "
+        f"count(*) FILTER (WHERE activity_type = '{activity_type}') END AS {name} FROM acts "
+        f"WHERE ts IS NOT NULL AND {_lookback('ts', as_of)} AND {_MATCH} AND {_in_week(as_of, literal)}")
 
 
 def _new_leads(name: str, as_of: str = AS_OF, literal: bool = False) -> str:
-    target = f"CAST({_week_end(as_of)} AS TIMESTAMP)" if literal else _week_end(as_of)
+    """Addresses whose first send is an in-scope send of the week of ``as_of``."""
     return (
-        f"WITH {ACTS}, {_FIRST}, weekly_data AS (SELECT {_week_key('a.ts', literal)} AS week_ending, "
-        "COUNT(DISTINCT CASE WHEN a.activity_type = 'emailsSent' AND a.ts = fe.first_sent "
-        "THEN a.email END) AS n "
-        "FROM acts a LEFT JOIN fe ON a.email = fe.email "
-        f"WHERE a.ts IS NOT NULL AND {_lookback('a.ts', as_of)} "
-        f"AND {_match('a.campaign_name')} GROUP BY 1) "
-        f"SELECT CAST(SUM(n) AS BIGINT) AS {name} FROM weekly_data WHERE week_ending = {target}")
+        f"WITH {ACTS}, {FLAGGED} SELECT CASE WHEN count(*) > 0 THEN "
+        f"count(DISTINCT email) FILTER (WHERE {_IS_FIRST}) END AS {name} FROM flagged "
+        f"WHERE ts IS NOT NULL AND {_lookback('ts', as_of)} AND {_MATCH} AND {_in_week(as_of, literal)}")
 
 
-def _tracked(as_of: str = AS_OF) -> str:
-    return (f"sequence_id IN (SELECT uuid FROM outreach_sequences "
-            f"WHERE account_id IN (411, 522) AND updated_date = {as_of})")
+def _tracked_exists(as_of: str = AS_OF, alias: str = "a") -> str:
+    """The action's sequence is one of the tracked accounts' sequences seen by sync ``as_of``."""
+    return (f"EXISTS (SELECT 1 FROM outreach_sequences s WHERE s.uuid = {alias}.sequence_id "
+            f"AND s.account_id IN (411, 522) AND s.updated_date = {as_of})")
 
 
-_TRACKED = _tracked()
+_TRACKED = _tracked_exists()
 
 
 def _x_reach(condition: str, name: str, as_of: str = AS_OF) -> str:
     return (
-        f"WITH picked AS (SELECT lead_id, {_week_end('created_at')} AS week_ending "
-        f"FROM sequence_actions WHERE {_tracked(as_of)} AND updated_date = {as_of} AND {condition}) "
-        f"SELECT COUNT(DISTINCT lead_id) AS {name} FROM picked WHERE week_ending = {_week_end(as_of)}")
+        f"SELECT count(DISTINCT a.lead_id) AS {name} FROM sequence_actions a "
+        f"WHERE a.updated_date = {as_of} AND {condition} AND {_tracked_exists(as_of)} "
+        f"AND {_week_end('a.created_at')} = {_week_end(as_of)}")
 
 
-_DM = "action_type = 'SEND_TWITTER_DM' AND status = 'SUCCESS'"
-_REPLY = "trigger_type = 'REPLIED'"
+_DM = "(action_type = 'SEND_TWITTER_DM' AND status = 'SUCCESS')"
+_REPLY = "(trigger_type = 'REPLIED')"
 
 TOTAL_EMAILS_SENT = _campaign_count("emailsSent", "total_emails_sent")
 TOTAL_REPLIES = _campaign_count("emailsReplied", "total_replies")
@@ -180,13 +177,13 @@ WEEKLY_UNIQUE_X_DMS = _x_reach(_DM, "weekly_unique_x_dms")
 WEEKLY_X_RESPONSES = _x_reach(_REPLY, "weekly_x_responses")
 
 PROJECT_LEAD_WEEKS = f"SELECT lead_id, {_week_end('created_at')} AS week_ending FROM sequence_actions"
-SEMI_JOIN_SEQUENCES = f"SELECT * FROM sequence_actions WHERE {_TRACKED}"
+SEMI_JOIN_SEQUENCES = f"SELECT * FROM sequence_actions a WHERE {_TRACKED}"
 DISTINCT_LEADS = "SELECT COUNT(DISTINCT lead_id) AS distinct_leads FROM sequence_actions"
 
 X_WEEKLY_SERIES = (
     f"WITH picked AS (SELECT lead_id, {_week_end('created_at')} AS week_ending, "
-    f"({_DM}) AS is_dm, ({_REPLY}) AS is_reply FROM sequence_actions "
-    f"WHERE {_TRACKED} AND updated_date = {AS_OF} AND (({_DM}) OR ({_REPLY}))) "
+    f"{_DM} AS is_dm, {_REPLY} AS is_reply FROM sequence_actions a "
+    f"WHERE {_TRACKED} AND updated_date = {AS_OF} AND ({_DM} OR {_REPLY})) "
     "SELECT week_ending, COUNT(DISTINCT CASE WHEN is_dm THEN lead_id END) AS unique_x_dms, "
     "COUNT(DISTINCT CASE WHEN is_reply THEN lead_id END) AS x_responses "
     "FROM picked GROUP BY week_ending")
@@ -288,27 +285,22 @@ DAILY_ACTIVITY_COUNTS = (
 
 
 def _weekly_with_leads(where: str, keys: str, n_keys: int) -> str:
-    """Counts and new leads per key over rows passing ``where``, through a left self-join."""
+    """Counts and new leads per key over flagged rows passing ``where``."""
     return (
-        f"SELECT {keys}, "
-        "count(*) FILTER (WHERE a.activity_type = 'emailsSent') AS emails_sent, "
-        "count(*) FILTER (WHERE a.activity_type = 'emailsReplied') AS replies, "
-        "count(*) FILTER (WHERE a.activity_type = 'linkedinSent') AS li_requests_sent, "
-        "count(*) FILTER (WHERE a.activity_type = 'linkedinInviteDone') AS li_messages_sent, "
-        "COUNT(DISTINCT CASE WHEN a.activity_type = 'emailsSent' AND a.ts = fe.first_sent "
-        "THEN a.email END) AS new_leads "
-        f"FROM acts a LEFT JOIN fe ON a.email = fe.email WHERE a.ts IS NOT NULL AND {where} "
+        f"SELECT {keys}, {_counts()}, "
+        f"count(DISTINCT email) FILTER (WHERE {_IS_FIRST}) AS new_leads "
+        f"FROM flagged WHERE ts IS NOT NULL AND {where} "
         f"GROUP BY {', '.join(str(i + 1) for i in range(n_keys))}")
 
 
 CAMPAIGN_WEEKLY_SERIES = (
-    f"WITH {ACTS}, {_FIRST}, w AS ("
-    + _weekly_with_leads(_match("a.campaign_name"), f"{_week_end('a.ts')} AS week_ending", 1)
+    f"WITH {ACTS}, {FLAGGED}, w AS ("
+    + _weekly_with_leads(_MATCH, f"{_week_end('ts')} AS week_ending", 1)
     + ") SELECT week_ending, emails_sent, replies, new_leads, li_requests_sent, li_messages_sent FROM w")
 
 METRICS_BY_CAMPAIGN_WEEK = (
-    f"WITH {ACTS}, {_FIRST}, w AS ("
-    + _weekly_with_leads("true", f"a.campaign_id, {_week_end('a.ts')} AS week_ending", 2)
+    f"WITH {ACTS}, {FLAGGED}, w AS ("
+    + _weekly_with_leads("true", f"campaign_id, {_week_end('ts')} AS week_ending", 2)
     + ") SELECT w.campaign_id, w.week_ending, c.campaign_name, c.status, w.emails_sent, w.replies, "
     "w.li_requests_sent, w.li_messages_sent, w.new_leads FROM w LEFT JOIN campaigns c "
     "ON w.campaign_id = c.campaign_id")
@@ -319,12 +311,9 @@ WEEK_MODE_GAP = (
     f"FROM acts WHERE ts IS NOT NULL AND activity_type = 'emailsSent' AND {_MATCH} GROUP BY 1")
 
 NEW_LEAD_ATTRIBUTION = (
-    f"WITH {ACTS}, {_FIRST}, firsts AS (SELECT a.email, a.campaign_id, a.campaign_name FROM acts a "
-    "JOIN fe ON a.email = fe.email AND a.ts = fe.first_sent WHERE a.activity_type = 'emailsSent') "
-    "SELECT fe.email, fe.first_sent AS first_sent_at, count(DISTINCT f.campaign_id) AS first_campaigns, "
-    "min(f.campaign_id) AS first_campaign_id, "
-    f"bool_or(coalesce({_match('f.campaign_name')}, false)) AS matched "
-    "FROM fe JOIN firsts f ON f.email = fe.email GROUP BY fe.email, fe.first_sent")
+    f"WITH {ACTS}, {FLAGGED} SELECT email, first_sent_at, count(DISTINCT campaign_id) AS first_campaigns, "
+    f"min(campaign_id) AS first_campaign_id, bool_or(coalesce({_MATCH}, false)) AS matched "
+    f"FROM flagged WHERE {_IS_FIRST} GROUP BY email, first_sent_at")
 
 
 def _close(week: str) -> str:
@@ -411,11 +400,11 @@ def reports_for_dates_sql(dates: str) -> str:
     sequences of the same sync.
     """
     return (
-        f"WITH {ACTS}, {_FIRST}, dates AS ({dates}), w AS ("
-        + _weekly_with_leads(_match("a.campaign_name"), f"{_week_end('a.ts')} AS week_ending", 1)
+        f"WITH {ACTS}, {FLAGGED}, dates AS ({dates}), w AS ("
+        + _weekly_with_leads(_MATCH, f"{_week_end('ts')} AS week_ending", 1)
         + "), xr AS (SELECT updated_date AS d, "
-        f"COUNT(DISTINCT CASE WHEN {_DM} THEN lead_id END) AS dms, "
-        f"COUNT(DISTINCT CASE WHEN {_REPLY} THEN lead_id END) AS reps "
+        f"count(DISTINCT lead_id) FILTER (WHERE {_DM}) AS dms, "
+        f"count(DISTINCT lead_id) FILTER (WHERE {_REPLY}) AS reps "
         "FROM sequence_actions a WHERE EXISTS (SELECT 1 FROM outreach_sequences s "
         "WHERE s.uuid = a.sequence_id AND s.account_id IN (411, 522) AND s.updated_date = a.updated_date) "
         f"AND {_week_end('created_at')} = {_week_end('updated_date')} GROUP BY 1) "
