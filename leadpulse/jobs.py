@@ -392,15 +392,21 @@ def _report_inputs(spark: SparkSession, tables_dir: str):
     return t.activities(), t.actions(), t.sequences()
 
 
-def _first_sends(spark: SparkSession, tables_dir: str, first_sends_dir: str | None):
+def _first_sends(spark: SparkSession, tables_dir: str, first_sends_dir: str | None,
+                 reused: bool = False):
     """The maintained first-send table when a folder is given, brought up to date first.
 
     Without it the report derives first sends from all activity history, which
     is exact but scans every email send; with it only new days are folded in.
+    When several reports of one run need them (``reused``), first sends from
+    history are computed once and checkpointed to the shared folder.
     """
-    if first_sends_dir is None:
+    if first_sends_dir is not None:
+        return first_send_upsert(spark, tables_dir, first_sends_dir)
+    if not reused:
         return None
-    return first_send_upsert(spark, tables_dir, first_sends_dir)
+    ensure_context_checkpoint(spark)
+    return camp.first_send_by_lead(Tables(spark, tables_dir).activities()).checkpoint(eager=True)
 
 
 def _stored(spark: SparkSession, path: str, schema, dates: list[dt.date]) -> DataFrame:
@@ -523,8 +529,9 @@ def report_history_upsert(spark: SparkSession, tables_dir: str, dates=None,
     days = [as_date(d) for d in dates] if dates else [latest_sync_date(spark, tables_dir)]
     path = history_dir or store_path(spark, tables_dir, "daily_report")
     inputs = _report_inputs(spark, tables_dir)
+    firsts = _first_sends(spark, tables_dir, None, reused=len(days) > 1)
     for day in days:
-        hist.write_partitions(rep.as_daily(rep.reports_for_dates(*inputs, [day])), path)
+        hist.write_partitions(rep.as_daily(rep.reports_for_dates(*inputs, [day], firsts)), path)
     return _stored(spark, path, hist.DAILY_SCHEMA, days)
 
 
@@ -548,8 +555,8 @@ def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
     start = as_date(start) if start is not None else default_backfill_start(end)
     path = history_dir or store_path(spark, tables_dir, "daily_report")
     inputs = _report_inputs(spark, tables_dir)
-    firsts = _first_sends(spark, tables_dir, first_sends_dir)
     days = rep.date_range(start, end)
+    firsts = _first_sends(spark, tables_dir, first_sends_dir, reused=len(days) > chunk_days)
     hist.backfill(spark, lambda part: rep.as_daily(rep.reports_for_dates(*inputs, part, firsts)),
                   days, path, hist.DAILY_SCHEMA, chunk_days)
     return _stored(spark, path, hist.DAILY_SCHEMA, days)

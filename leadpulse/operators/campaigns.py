@@ -58,7 +58,10 @@ def join_first_send(activities: DataFrame, first_sends: DataFrame | None = None)
 
     ``first_sends`` has one row per email, so the left join never multiplies rows.
     Spark chooses the join strategy from its size; the first-send table grows
-    with the lead count, so it is never forced into a broadcast.
+    with the lead count, so it is never forced into a broadcast. In a shuffle
+    join an address holding a large share of all rows lands in one partition;
+    adaptive execution's skew handling splits that partition across tasks and
+    repeats the address's single first-send row for each piece.
     """
     if first_sends is None:
         first_sends = first_send_by_lead(activities)
