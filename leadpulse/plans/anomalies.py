@@ -3,10 +3,13 @@
 The outreach volume has a strong weekly rhythm (weekends are quiet), so each
 day is compared with the same weekday of the previous weeks, not with the day
 before. For every metric and day: the value, the mean and standard deviation
-of that weekday over the ``history_weeks`` before it, a z-score, and a flag.
-A day is flagged when enough history exists and the value departs by at least
-``z_threshold`` deviations, or drops to zero where the baseline is clearly
-active. A zero usually means a broken send or sync, not a quiet day.
+of that weekday over the ``history_weeks`` before it, a z-score, a flag and
+its direction. Drops are what broken sends or syncs look like: a day is
+flagged as a drop when enough history exists, the baseline is active, and the
+value is ``z_threshold`` deviations below it or under ``drop_ratio`` of it
+(a zero always is). Volume grows over time, so a spike needs both
+``spike_z`` deviations and more than ``spike_ratio`` times the baseline,
+which is what a doubled load or a runaway sequence looks like.
 
 Days without any row appear with value 0 (from a calendar spine between the
 first and last day of the data), because a missing day is the strongest
@@ -65,8 +68,9 @@ def daily_x_metrics(actions: DataFrame, sequences: DataFrame, as_of: dt.date | s
 def daily_metric_anomalies(activities: DataFrame, actions: DataFrame, sequences: DataFrame,
                            as_of: dt.date | str, history_weeks: int = 8,
                            min_history: int = 4, z_threshold: float = 3.0,
-                           active_mean: float = 5.0) -> DataFrame:
-    """(day, metric, value, baseline_mean, baseline_std, z_score, is_anomaly) up to ``as_of``."""
+                           drop_ratio: float = 0.5, spike_z: float = 4.0,
+                           spike_ratio: float = 2.0, active_mean: float = 5.0) -> DataFrame:
+    """(day, metric, value, baseline_mean, baseline_std, z_score, is_anomaly, direction) up to ``as_of``."""
     spark: SparkSession = activities.sparkSession
     as_of = as_date(as_of)
     campaign = daily_campaign_metrics(activities)
@@ -75,7 +79,7 @@ def daily_metric_anomalies(activities: DataFrame, actions: DataFrame, sequences:
     first_day = bounds.agg(F.min("day")).first()[0]
     if first_day is None:
         schema = ("day date, metric string, value bigint, baseline_mean double, "
-                  "baseline_std double, z_score double, is_anomaly boolean")
+                  "baseline_std double, z_score double, is_anomaly boolean, direction string")
         return spark.createDataFrame([], schema)
     spine = spark.range(1).select(
         F.explode(F.sequence(F.lit(first_day), F.lit(as_of))).alias("day"))
@@ -90,8 +94,11 @@ def daily_metric_anomalies(activities: DataFrame, actions: DataFrame, sequences:
               .withColumn("_n", F.count("value").over(past)))
     z = F.when(F.col("baseline_std") > 0,
                (F.col("value") - F.col("baseline_mean")) / F.col("baseline_std"))
-    enough = F.col("_n") >= min_history
-    flag = enough & (F.coalesce(F.abs(z) >= z_threshold, F.lit(False))
-                     | ((F.col("value") == 0) & (F.col("baseline_mean") >= active_mean)))
+    value, mean = F.col("value"), F.col("baseline_mean")
+    enough = (F.col("_n") >= min_history) & (mean >= active_mean)
+    drop = enough & (F.coalesce(z <= -z_threshold, F.lit(False)) | (value < mean * drop_ratio))
+    spike = enough & F.coalesce(z >= spike_z, F.lit(False)) & (value > mean * spike_ratio)
+    direction = F.when(drop, F.lit("drop")).when(spike, F.lit("spike"))
     return scored.select("day", "metric", "value", "baseline_mean", "baseline_std",
-                         z.alias("z_score"), flag.alias("is_anomaly"))
+                         z.alias("z_score"), (drop | spike).alias("is_anomaly"),
+                         direction.alias("direction"))

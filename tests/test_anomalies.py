@@ -29,5 +29,25 @@ def test_zero_day_on_an_active_weekday_is_flagged(spark):
     out = daily_metric_anomalies(type_activities(acts), builders.actions(spark, []),
                                  builders.sequences(spark, []), start + dt.timedelta(days=69))
     flagged = out.filter(F.col("is_anomaly") & (F.col("metric") == "emails_sent")).collect()
-    assert [r.day for r in flagged] == [silent]
+    assert [(r.day, r.direction) for r in flagged] == [(silent, "drop")]
     assert out.filter((F.col("day") == F.lit(silent)) & (F.col("metric") == "emails_sent")).first().value == 0
+
+
+def test_doubled_day_is_a_spike_and_growth_is_not(spark):
+    # Made-up volume growing by one send a week, with one day loaded twice.
+    start = dt.date(2024, 7, 1)
+    doubled = dt.date(2024, 9, 5)
+    rows, aid = [], 0
+    for i in range(70):
+        day = start + dt.timedelta(days=i)
+        n = 10 + i // 7
+        for k in range(n * (2 if day == doubled else 1) + (n if day == doubled else 0)):
+            aid += 1
+            rows.append((aid, f"{day} 10:00:00", "emailsSent", f"l{aid}@x.test", "Web3"))
+    from leadpulse.sources.tables import type_activities
+
+    out = daily_metric_anomalies(type_activities(builders.activities(spark, rows)),
+                                 builders.actions(spark, []), builders.sequences(spark, []),
+                                 start + dt.timedelta(days=69))
+    flagged = out.filter(F.col("is_anomaly") & (F.col("metric") == "emails_sent")).collect()
+    assert [(r.day, r.direction) for r in flagged] == [(doubled, "spike")]
