@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadpulse import jobs
+from leadpulse.functions.time import week_ending
+from leadpulse.operators.sequences import lead_reach
 from leadpulse.operators import campaigns as camp
 from leadpulse.plans import reports as rep
 from leadpulse.plans import series as ser
@@ -77,8 +79,8 @@ def test_approximate_counts_within_five_percent(spark, tables_dir):
     for week, n in exact.items():
         assert abs(approx[week] - n) <= 0.05 * n
     reach = ser.approx_x_reach_by_week(t.actions()).collect()
-    exact_reach = {r.week_ending: r for r in jobs.seq.lead_reach(
-        t.actions().withColumn("week_ending", jobs.week_ending_expr("created_at")), ["week_ending"]).collect()}
+    exact_reach = {r.week_ending: r for r in lead_reach(
+        t.actions().withColumn("week_ending", week_ending("created_at")), ["week_ending"]).collect()}
     for r in reach:
         e = exact_reach[r.week_ending]
         assert abs(r.estimated_dm_leads - e.unique_x_dms) <= 0.05 * e.unique_x_dms

@@ -61,3 +61,11 @@ def test_email_variants_and_name_audit(spark):
 def test_declared_typed_schema_parses_created_at():
     assert schemas.ACTIVITIES["created_at"].dataType == T.TimestampNTZType()
     assert schemas.ACTIVITIES.fieldNames() == schemas.RAW_ACTIVITIES.fieldNames()
+
+
+def test_command_line_lists_every_job():
+    from leadpulse.__main__ import job_names
+
+    names = job_names()
+    assert "daily_report" in names and "report_backfill" in names
+    assert "latest_sync_date" not in names and "store_path" not in names
