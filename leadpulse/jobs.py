@@ -361,6 +361,12 @@ def metrics_by_campaign_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.metrics_by_campaign_week(t.activities(), t.campaigns())
 
 
+def daily_limit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Email sends per campaign and day against the campaign's daily limit."""
+    t = Tables(spark, tables_dir)
+    return ser.daily_limit_usage(t.activities(), t.campaigns())
+
+
 def week_mode_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.week_mode_gap(Tables(spark, tables_dir).activities())
 

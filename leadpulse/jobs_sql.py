@@ -316,6 +316,15 @@ NEW_LEAD_ATTRIBUTION = (
     f"FROM flagged WHERE {_IS_FIRST} GROUP BY email, first_sent_at")
 
 
+DAILY_LIMIT_USAGE = (
+    f"WITH {ACTS}, sent AS (SELECT campaign_id, CAST(ts AS DATE) AS send_date, count(*) AS emails_sent "
+    "FROM acts WHERE ts IS NOT NULL AND activity_type = 'emailsSent' GROUP BY 1, 2) "
+    "SELECT s.campaign_id, s.send_date, c.campaign_name, c.status, s.emails_sent, c.daily_limit, "
+    "CASE WHEN c.daily_limit > 0 THEN s.emails_sent / c.daily_limit END AS usage, "
+    "coalesce(s.emails_sent > c.daily_limit, false) AS over_limit "
+    "FROM sent s LEFT JOIN campaigns c ON c.campaign_id = s.campaign_id")
+
+
 def _close(week: str) -> str:
     """The instant of the Sunday 00:00 after ``week``, Los Angeles time."""
     return f"timezone('America/Los_Angeles', CAST({week} + 1 AS TIMESTAMP))"
@@ -512,6 +521,7 @@ BY_JOB: dict[str, str] = {
     "campaign_weekly_series": CAMPAIGN_WEEKLY_SERIES,
     "metrics_by_campaign_week": METRICS_BY_CAMPAIGN_WEEK,
     "week_mode_gap": WEEK_MODE_GAP,
+    "daily_limit_usage": DAILY_LIMIT_USAGE,
     "new_lead_attribution": NEW_LEAD_ATTRIBUTION,
     "late_arrivals_by_week": LATE_ARRIVALS_BY_WEEK,
     "metric_restatement": METRIC_RESTATEMENT,
