@@ -28,7 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadpulse import settings
-from leadpulse.functions.time import as_date, week_ending_of, week_start_of
+from leadpulse.functions.time import (
+    as_date,
+    campaign_matches,
+    is_midnight,
+    ntz_literal,
+    week_ending_of,
+    week_start_of,
+)
 from leadpulse.operators.campaigns import (
     campaign_metrics,
     first_send_by_lead,
@@ -77,6 +84,41 @@ def date_range(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+def single_week_metrics(activities: DataFrame, week: dt.date,
+                        patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
+                        midnight_only: bool = False) -> DataFrame:
+    """Campaign metrics of one week in a single pass, keyed by address.
+
+    Each address gets its earliest send over all history, its earliest in-scope
+    send of the week and its in-week type counts; one roll-up then sums the
+    counts and counts the addresses whose two times are equal. The
+    activity table is read once and shuffled once, by address after a map-side
+    partial aggregation (a hot address costs one row per task), with no join.
+    Returns one row for the week, or none when it holds no in-scope row.
+    """
+    ts = F.col("created_at")
+    start = week - dt.timedelta(days=6)
+    in_week = (ts.isNotNull() & campaign_matches("campaign_name", patterns)
+               & (ts >= ntz_literal(start)) & (ts < ntz_literal(week + dt.timedelta(days=1))))
+    if midnight_only:
+        in_week = in_week & is_midnight(ts)
+    sent = F.coalesce(F.col("activity_type") == settings.EMAIL_SENT, F.lit(False))
+    valid_send = sent & ts.isNotNull()
+    per_address = (activities.filter(valid_send | in_week)
+                   .groupBy("email")
+                   .agg(F.min(F.when(valid_send, ts)).alias("_first"),
+                        F.min(F.when(in_week & sent, ts)).alias("_first_in_week"),
+                        F.count_if(in_week).alias("_rows"),
+                        *[F.count_if(in_week & (F.col("activity_type") == t)).alias(n)
+                          for n, t in settings.COUNTED_TYPES.items()]))
+    is_new = F.col("email").isNotNull() & (F.col("_first_in_week") == F.col("_first"))
+    totals = per_address.agg(F.sum("_rows").alias("_rows"),
+                             *[F.sum(n).alias(n) for n in settings.COUNTED_TYPES],
+                             F.count_if(is_new).alias("new_leads"))
+    return (totals.filter(F.col("_rows") > 0)
+            .select(F.lit(week).alias("week_ending"), *settings.COUNTED_TYPES, "new_leads"))
+
+
 def campaign_metrics_for_dates(activities: DataFrame, dates: Sequence[dt.date | str],
                                first_sends: DataFrame | None = None,
                                patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
@@ -85,9 +127,19 @@ def campaign_metrics_for_dates(activities: DataFrame, dates: Sequence[dt.date |
 
     Metrics are NULL for a date whose week holds no in-scope row. With
     ``midnight_only`` only rows stamped exactly at midnight belong to a week.
+
+    Plan choice: when all dates share one week, no first-send table is given
+    and the activities carry no ``event_date`` partitions to prune, the single
+    pass of :func:`single_week_metrics` replaces three scans. Otherwise the
+    week rows are scanned (pruned to their partitions) and joined to the
+    first sends.
     """
     days = sorted({as_date(d) for d in dates})
     weeks = sorted({week_ending_of(d) for d in days})
+    spark = activities.sparkSession
+    if len(weeks) == 1 and first_sends is None and "event_date" not in activities.columns:
+        weekly = single_week_metrics(activities, weeks[0], patterns, midnight_only)
+        return dates_frame(spark, days).join(weekly, "week_ending", "left")
     if first_sends is None:
         first_sends = first_send_by_lead(activities)
     rows = scoped_rows(activities, patterns, week_start_of(days[0]), weeks[-1],
