@@ -69,3 +69,21 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert "daily_report" in names and "report_backfill" in names
     assert "latest_sync_date" not in names and "store_path" not in names
+
+
+def test_jdbc_connection_comes_from_configuration(spark):
+    from leadpulse.sources import jdbc
+
+    # Made-up connection settings for the test; no database is contacted.
+    prefix = "spark.leadpulse.testjdbc"
+    with pytest.raises(ValueError, match="url is not set"):
+        jdbc.connection(spark, prefix)
+    spark.conf.set(f"{prefix}.url", "jdbc:example://db.invalid/app")
+    spark.conf.set(f"{prefix}.user", "report_reader")
+    try:
+        url, props = jdbc.connection(spark, prefix)
+    finally:
+        spark.conf.unset(f"{prefix}.url")
+        spark.conf.unset(f"{prefix}.user")
+    assert url == "jdbc:example://db.invalid/app"
+    assert props == {"user": "report_reader"}
