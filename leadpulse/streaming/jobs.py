@@ -180,29 +180,6 @@ def first_sends_stream(spark: SparkSession, landing_dir: str, result_path: str,
     return table.read()
 
 
-def week_sends_stream(spark: SparkSession, landing_dir: str, result_path: str,
-                      checkpoint_dir: str, weeks: list[dt.date],
-                      patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
-                      files_per_trigger: int | None = None) -> DataFrame:
-    """(week_ending, email, first_sent_at): earliest in-scope send per address in the given weeks."""
-    rows = _in_scope(activity_stream(spark, landing_dir, files_per_trigger), patterns)
-    sends = (rows.filter((F.col("activity_type") == settings.EMAIL_SENT)
-                         & F.col("email").isNotNull() & F.col("week_ending").isin(weeks))
-             .select("week_ending", "email", F.col("created_at").alias("first_sent_at")))
-    schema = T.StructType([T.StructField("week_ending", T.DateType())] + FIRST_SENDS.fields)
-    table = VersionedTable(spark, result_path, schema)
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        reduced = batch.groupBy("week_ending", "email").agg(F.min("first_sent_at").alias("first_sent_at"))
-        return earliest(["week_ending", "email"], "first_sent_at")(current, reduced)
-
-    query = (sends.writeStream.option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(batch_sink(table, merge))
-             .trigger(availableNow=True).start())
-    run_available(query)
-    return table.read()
-
-
 def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
                    as_of: dt.date | str, result_path: str, checkpoint_dir: str,
                    accounts: Iterable[int] = settings.TRACKED_ACCOUNTS,
