@@ -2,8 +2,7 @@
 
 Each check is one pass (or one aggregation) over the table; nothing collects
 rows on the driver. Repeated deliveries share an ``activity_id`` and are
-identical in every column, so de-duplication keys on the id alone instead of
-hashing whole rows (reply bodies can run to thousands of words).
+identical in every column.
 """
 
 from __future__ import annotations
@@ -72,8 +71,15 @@ def activity_quality_report(raw: DataFrame) -> DataFrame:
 
 
 def activities_dedup(raw: DataFrame) -> DataFrame:
-    """One row per activity_id; copies are identical, so any one is kept."""
-    return raw.dropDuplicates(["activity_id"])
+    """One row per activity_id.
+
+    Rows sharing an id are copies identical in every column, so a whole-row
+    ``distinct`` gives one row per id. It plans as a hash aggregation keyed on
+    the row, with copies collapsed map-side; ``dropDuplicates`` on the id alone
+    would need ``first`` over every wide text column, which forces a
+    sort-based aggregation.
+    """
+    return raw.distinct()
 
 
 def duplicate_deliveries(raw: DataFrame) -> DataFrame:
