@@ -49,9 +49,28 @@ def week_ending(ts: Column | str) -> Column:
 
 
 def add_days(ts: Column | str) -> Column:
-    """Shift a wall time to the Saturday of its week, keeping the time of day."""
+    """Shift a wall time to the Saturday of its week, keeping the time of day.
+
+    Built from the Saturday's date and the time-of-day fields, so no session
+    zone (and none of its daylight-saving gaps) takes part.
+    """
+    ts = _col(ts)
+    saturday = F.date_add(F.to_date(ts), 6 - day_of_week(ts))
+    return F.make_timestamp_ntz(F.year(saturday), F.month(saturday), F.dayofmonth(saturday),
+                                F.hour(ts), F.minute(ts), F.date_part(F.lit("SECOND"), ts))
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall time, counted on the wall clock.
+
+    Strictly increasing in the wall time and independent of any zone, so it can
+    serve as a fixed-width sort key inside aggregations.
+    """
     ts = _col(ts)
-    return F.timestamp_add("DAY", 6 - day_of_week(ts), ts)
+    return (F.unix_date(F.to_date(ts)).cast("long") * 86_400_000_000
+            + F.hour(ts).cast("long") * 3_600_000_000
+            + F.minute(ts).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
 
 
 def to_utc(ts: Column | str, zone: str = settings.SOURCE_ZONE) -> Column:

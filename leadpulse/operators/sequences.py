@@ -113,12 +113,12 @@ def x_reach_for_dates(actions: DataFrame, sequences: DataFrame,
 
 def x_reach(actions: DataFrame, sequences: DataFrame, as_of: dt.date | str,
             accounts: Iterable[int] = settings.TRACKED_ACCOUNTS) -> DataFrame:
-    """One row (unique_x_dms, x_responses) for the week of ``as_of``; 0, never NULL."""
-    reach = x_reach_for_dates(actions, sequences, [as_date(as_of)], accounts)
-    one = actions.sparkSession.range(1).select(F.lit(as_date(as_of)).alias("as_of"))
-    return (one.join(reach, "as_of", "left")
-            .select(F.coalesce("unique_x_dms", F.lit(0).cast("bigint")).alias("unique_x_dms"),
-                    F.coalesce("x_responses", F.lit(0).cast("bigint")).alias("x_responses")))
+    """One row (unique_x_dms, x_responses) for the week of ``as_of``; 0, never NULL.
+
+    A global aggregation always yields its one row, so no join to the date is needed.
+    """
+    rows = filter_current_week(synced_tracked_actions(actions, sequences, as_of, accounts), as_of)
+    return lead_reach(rows, [])
 
 
 def synced_tracked_actions(actions: DataFrame, sequences: DataFrame, as_of: dt.date | str,

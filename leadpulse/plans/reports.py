@@ -39,9 +39,10 @@ from leadpulse.functions.time import (
 from leadpulse.operators.campaigns import (
     campaign_metrics,
     first_send_by_lead,
+    new_leads,
     scoped_rows,
 )
-from leadpulse.operators.sequences import x_reach_for_dates
+from leadpulse.operators.sequences import x_reach, x_reach_for_dates
 
 # Metric columns in the daily report's order, with their weekly names.
 DAILY_COLUMNS = [
@@ -84,24 +85,42 @@ def date_range(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
+_CAMPAIGN = [*settings.COUNTED_TYPES, "new_leads"]
+
+
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Combine one-row frames with disjoint columns into one row.
+
+    The frames are stacked and every column takes its one non-null value, so
+    no join (and no nested-loop plan over literal keys) is needed.
+    """
+    stacked = frames[0]
+    for frame in frames[1:]:
+        stacked = stacked.unionByName(frame, allowMissingColumns=True)
+    return stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+
+
+def _in_week(week: dt.date, patterns: Iterable[str], midnight_only: bool) -> F.Column:
+    ts = F.col("created_at")
+    start = week - dt.timedelta(days=6)
+    cond = (ts.isNotNull() & campaign_matches("campaign_name", patterns)
+            & (ts >= ntz_literal(start)) & (ts < ntz_literal(week + dt.timedelta(days=1))))
+    return cond & is_midnight(ts) if midnight_only else cond
+
+
 def single_week_metrics(activities: DataFrame, week: dt.date,
                         patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
                         midnight_only: bool = False) -> DataFrame:
-    """Campaign metrics of one week in a single pass, keyed by address.
+    """One row: ``_rows`` in scope and the campaign metrics of one week, in a single pass.
 
     Each address gets its earliest send over all history, its earliest in-scope
     send of the week and its in-week type counts; one roll-up then sums the
     counts and counts the addresses whose two times are equal. The
     activity table is read once and shuffled once, by address after a map-side
     partial aggregation (a hot address costs one row per task), with no join.
-    Returns one row for the week, or none when it holds no in-scope row.
     """
     ts = F.col("created_at")
-    start = week - dt.timedelta(days=6)
-    in_week = (ts.isNotNull() & campaign_matches("campaign_name", patterns)
-               & (ts >= ntz_literal(start)) & (ts < ntz_literal(week + dt.timedelta(days=1))))
-    if midnight_only:
-        in_week = in_week & is_midnight(ts)
+    in_week = _in_week(week, patterns, midnight_only)
     sent = F.coalesce(F.col("activity_type") == settings.EMAIL_SENT, F.lit(False))
     valid_send = sent & ts.isNotNull()
     per_address = (activities.filter(valid_send | in_week)
@@ -112,11 +131,34 @@ def single_week_metrics(activities: DataFrame, week: dt.date,
                         *[F.count_if(in_week & (F.col("activity_type") == t)).alias(n)
                           for n, t in settings.COUNTED_TYPES.items()]))
     is_new = F.col("email").isNotNull() & (F.col("_first_in_week") == F.col("_first"))
-    totals = per_address.agg(F.sum("_rows").alias("_rows"),
-                             *[F.sum(n).alias(n) for n in settings.COUNTED_TYPES],
-                             F.count_if(is_new).alias("new_leads"))
-    return (totals.filter(F.col("_rows") > 0)
-            .select(F.lit(week).alias("week_ending"), *settings.COUNTED_TYPES, "new_leads"))
+    return per_address.agg(F.sum("_rows").alias("_rows"),
+                           *[F.sum(n).alias(n) for n in settings.COUNTED_TYPES],
+                           F.count_if(is_new).alias("new_leads"))
+
+
+def week_metrics_with_first_sends(activities: DataFrame, week: dt.date, first_sends: DataFrame,
+                                  patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
+                                  midnight_only: bool = False) -> DataFrame:
+    """One row: ``_rows`` and the campaign metrics of one week, given the first sends.
+
+    Only the week's rows are read (``created_at`` ranges and ``event_date``
+    partitions prune the scan); the week's sends, one row per address, meet the
+    first-send table in a join Spark sizes itself.
+    """
+    rows = scoped_rows(activities, patterns, week - dt.timedelta(days=6), week,
+                       midnight_only=midnight_only)
+    counts = rows.agg(F.count(F.lit(1)).alias("_rows"),
+                      *[F.count_if(F.col("activity_type") == t).alias(n)
+                        for n, t in settings.COUNTED_TYPES.items()])
+    return one_row(counts, new_leads(rows, [], first_sends))
+
+
+def _dated(week_row: DataFrame, days: Sequence[dt.date], week: dt.date) -> DataFrame:
+    """Attach the report dates to a one-row week result; NULL metrics for an empty week."""
+    present = F.coalesce(F.col("_rows") > 0, F.lit(False))
+    dates = F.explode(F.array(*[F.lit(d) for d in days]))
+    return week_row.select(dates.alias("as_of"), F.lit(week).alias("week_ending"),
+                           *[F.when(present, F.col(c)).alias(c) for c in _CAMPAIGN])
 
 
 def campaign_metrics_for_dates(activities: DataFrame, dates: Sequence[dt.date | str],
@@ -128,18 +170,23 @@ def campaign_metrics_for_dates(activities: DataFrame, dates: Sequence[dt.date |
     Metrics are NULL for a date whose week holds no in-scope row. With
     ``midnight_only`` only rows stamped exactly at midnight belong to a week.
 
-    Plan choice: when all dates share one week, no first-send table is given
-    and the activities carry no ``event_date`` partitions to prune, the single
-    pass of :func:`single_week_metrics` replaces three scans. Otherwise the
-    week rows are scanned (pruned to their partitions) and joined to the
-    first sends.
+    Plan choice for dates within one week: without a first-send table and
+    without ``event_date`` partitions to prune, the single pass of
+    :func:`single_week_metrics` replaces three scans; otherwise only the week's
+    rows are read and joined to the first sends. Dates over several weeks are
+    aggregated per week and joined to the requested dates by week.
     """
     days = sorted({as_date(d) for d in dates})
     weeks = sorted({week_ending_of(d) for d in days})
-    spark = activities.sparkSession
-    if len(weeks) == 1 and first_sends is None and "event_date" not in activities.columns:
-        weekly = single_week_metrics(activities, weeks[0], patterns, midnight_only)
-        return dates_frame(spark, days).join(weekly, "week_ending", "left")
+    if len(weeks) == 1:
+        if first_sends is None and "event_date" not in activities.columns:
+            row = single_week_metrics(activities, weeks[0], patterns, midnight_only)
+        else:
+            if first_sends is None:
+                first_sends = first_send_by_lead(activities)
+            row = week_metrics_with_first_sends(activities, weeks[0], first_sends, patterns,
+                                                midnight_only)
+        return _dated(row, days, weeks[0])
     if first_sends is None:
         first_sends = first_send_by_lead(activities)
     rows = scoped_rows(activities, patterns, week_start_of(days[0]), weeks[-1],
@@ -155,9 +202,17 @@ def reports_for_dates(activities: DataFrame, actions: DataFrame, sequences: Data
                       patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
                       accounts: Iterable[int] = settings.TRACKED_ACCOUNTS,
                       midnight_only: bool = False) -> DataFrame:
-    """One report row per date: as_of and the seven metrics under neutral names."""
+    """One report row per date: as_of and the seven metrics under neutral names.
+
+    A single date combines two one-row results without a join; several dates
+    join the per-week campaign rows and the per-sync X rows on the date.
+    """
     days = sorted({as_date(d) for d in dates})
     campaign = campaign_metrics_for_dates(activities, days, first_sends, patterns, midnight_only)
+    if len(days) == 1:
+        reach = x_reach(actions, sequences, days[0], accounts)
+        combined = one_row(campaign.drop("week_ending"), reach)
+        return combined.select("as_of", *NEUTRAL_COLUMNS)
     reach = x_reach_for_dates(actions, sequences, days, accounts)
     zero = F.lit(0).cast("bigint")
     return (campaign.join(reach, "as_of", "left")

@@ -52,3 +52,16 @@ def test_new_lead_join_never_hints_a_broadcast(spark, small_dir):
     t = Tables(spark, small_dir)
     logical = rep.campaign_metrics_for_dates(t.activities(), ["2024-10-02"])._jdf.queryExecution().logical().toString()
     assert "broadcast" not in logical.lower()
+
+
+def test_no_job_plans_a_nested_loop_or_sort_aggregate(spark, small_dir):
+    from leadpulse.__main__ import job_names
+
+    avoided = ("CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate", *PYTHON_NODES)
+    found = {}
+    for name in job_names():
+        plan = _plan(getattr(jobs, name)(spark, small_dir))
+        hits = [node for node in avoided if node in plan]
+        if hits:
+            found[name] = hits
+    assert found == {}
