@@ -18,6 +18,7 @@ from leadpulse import settings
 from leadpulse.functions.time import as_date, campaign_matches, week_ending, week_ending_of
 from leadpulse.operators.filters import reply, successful_dm
 from leadpulse.operators.sequences import tracked_sequences
+from leadpulse.plans.reports import one_row
 from leadpulse.plans.series import week_close
 from leadpulse.plans.state import VersionedTable
 from leadpulse.sources import schemas
@@ -269,22 +270,23 @@ def daily_report_stream(spark: SparkSession, activity_landing: str, action_landi
     reach = x_reach_stream(spark, action_landing, sequences, as_of, f"{work_dir}/x_reach",
                            f"{work_dir}/_checkpoints/x_reach", files_per_trigger=files_per_trigger)
     firsts = firsts_table.read()
-    leads = (sends_table.read().alias("w")
+    this_week = F.col("week_ending") == F.lit(week)
+    counts = counts_table.read().filter(this_week).agg(
+        F.count(F.lit(1)).alias("_rows"), *[F.max(c).alias(c) for c in counted])
+    leads = (sends_table.read().filter(this_week).alias("w")
              .join(firsts.alias("f"), "email")
              .filter(F.col("w.first_sent_at") == F.col("f.first_sent_at"))
-             .groupBy("week_ending").agg(F.count(F.lit(1)).alias("new_leads")))
-    one = spark.range(1).select(F.lit(as_of).alias("as_of"), F.lit(week).alias("week_ending"))
+             .agg(F.count(F.lit(1)).alias("new_leads")))
+    week_reach = reach.filter(this_week).agg(F.max("unique_x_dms").alias("unique_x_dms"),
+                                             F.max("x_responses").alias("x_responses"))
+    row = one_row(counts, leads, week_reach)
+    present = F.col("_rows") > 0
     zero = F.lit(0).cast("bigint")
-    week_reach = reach.filter(F.col("week_ending") == F.lit(week))
-    row = (one.join(counts_table.read(), "week_ending", "left")
-           .join(leads, "week_ending", "left")
-           .join(week_reach, "week_ending", "left"))
-    present = F.col("emails_sent").isNotNull()
     return row.select(
-        "as_of",
+        F.lit(as_of).alias("as_of"),
         F.col("emails_sent").alias("total_emails_sent"),
         F.col("replies").alias("total_replies"),
-        F.when(present, F.coalesce("new_leads", zero)).alias("total_unique_leads"),
+        F.when(present, F.col("new_leads")).alias("total_unique_leads"),
         F.col("li_requests_sent").alias("total_li_requests_sent"),
         F.col("li_messages_sent").alias("total_li_messages_sent"),
         F.coalesce("unique_x_dms", zero).alias("total_unique_x_dms"),
