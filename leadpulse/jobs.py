@@ -624,23 +624,40 @@ FIRST_SENDS_SCHEMA = T.StructType([
 ])
 
 
+def _utc_midnight(day: dt.date):
+    """00:00 UTC of ``day`` as an instant literal."""
+    return F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc))
+
+
 def first_send_upsert(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                       through=None) -> DataFrame:
     """Fold activity batches (by UTC ingestion date) into the first-send table.
 
     Each pending day contributes the earliest send per address; merging keeps
     the earlier time, so late rows can move a first send earlier and a day
-    applied twice changes nothing. ``through`` limits the run to days up to a date.
+    applied twice changes nothing. ``through`` limits the run to days up to a
+    date; run a day once it is complete, since an applied day is not read again.
+
+    Days arrive in order, so looking for new days starts at the latest applied
+    one, and the pending days are read through a range on ``ingested_at`` that
+    the Parquet scan prunes with (exports land in ingestion order).
     """
     table = state.VersionedTable(spark, state_dir or store_path(spark, tables_dir, "first_sends"),
                                  FIRST_SENDS_SCHEMA)
-    acts = Tables(spark, tables_dir).activities().withColumn("_day", ingest_day())
+    acts = Tables(spark, tables_dir).activities()
+    applied = table.applied_batches()
+    done = [dt.date.fromisoformat(b) for b in applied if re.fullmatch(r"\d{4}-\d{2}-\d{2}", b)]
+    if done:
+        acts = acts.filter(F.col("ingested_at") >= _utc_midnight(max(done)))
+    acts = acts.withColumn("_day", ingest_day())
     if through is not None:
         acts = acts.filter(F.col("_day") <= F.lit(as_date(through)))
     days = [r[0] for r in acts.select("_day").distinct().collect()]
-    todo = state.pending_batches(days, table.applied_batches())
+    todo = state.pending_batches(days, applied)
     if todo:
-        batch = camp.first_send_by_lead(acts.filter(F.col("_day").isin(todo)))
+        window = ((F.col("ingested_at") >= _utc_midnight(min(todo)))
+                  & (F.col("ingested_at") < _utc_midnight(max(todo) + dt.timedelta(days=1))))
+        batch = camp.first_send_by_lead(acts.filter(window & F.col("_day").isin(todo)))
         table.apply([state.batch_id(d) for d in todo],
                     batch,
                     lambda union: state.earliest_by_key(union, "email", "first_sent_at"))
