@@ -87,3 +87,25 @@ def test_jdbc_connection_comes_from_configuration(spark):
         spark.conf.unset(f"{prefix}.user")
     assert url == "jdbc:example://db.invalid/app"
     assert props == {"user": "report_reader"}
+
+
+def test_scan_writes_typed_table_and_quarantine(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    from leadpulse import jobs
+    from leadpulse.functions.time import parse_wall_time
+    from leadpulse.session import job_dir
+
+    root = job_dir(spark, "tests", "scan", unique=True)
+    scanned = jobs.scan_campaign_activities(spark, odd_dir, f"{root}/typed", f"{root}/quarantine")
+    raw = jobs.Tables(spark, odd_dir).raw_activities()
+    assert scanned.count() == raw.count()
+    typed = spark.read.parquet(f"{root}/typed")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    invalid = raw.filter(parse_wall_time("created_at").isNull())
+    assert typed.count() + quarantine.count() == raw.count()
+    assert quarantine.select(*raw.columns).exceptAll(invalid).count() == 0
+    assert set(r.reason for r in quarantine.select("reason").distinct().collect()) == {
+        "created_at_null", "created_at_invalid"}
+    assert "ingest_day" in quarantine.columns and "event_date" in typed.columns
+    assert typed.filter(F.to_date("created_at") != F.col("event_date")).count() == 0
