@@ -367,6 +367,12 @@ def daily_limit_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.daily_limit_usage(t.activities(), t.campaigns())
 
 
+def campaign_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each campaign's stored names over time, to follow renames across the campaign rule."""
+    t = Tables(spark, tables_dir)
+    return ser.campaign_name_history(t.activities(), t.campaigns())
+
+
 def week_mode_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ser.week_mode_gap(Tables(spark, tables_dir).activities())
 

@@ -325,6 +325,15 @@ DAILY_LIMIT_USAGE = (
     "FROM sent s LEFT JOIN campaigns c ON c.campaign_id = s.campaign_id")
 
 
+CAMPAIGN_NAME_HISTORY = (
+    f"WITH {ACTS}, n AS (SELECT campaign_id, campaign_name, count(*) AS rows, min(ts) AS first_seen, "
+    "max(ts) AS last_seen FROM acts GROUP BY 1, 2) "
+    f"SELECT n.campaign_id, n.campaign_name, n.rows, n.first_seen, n.last_seen, "
+    f"coalesce({_match('n.campaign_name')}, false) AS matches, "
+    "coalesce(n.campaign_name = c.campaign_name, false) AS is_current "
+    "FROM n LEFT JOIN campaigns c ON c.campaign_id = n.campaign_id")
+
+
 def _close(week: str) -> str:
     """The instant of the Sunday 00:00 after ``week``, Los Angeles time."""
     return f"timezone('America/Los_Angeles', CAST({week} + 1 AS TIMESTAMP))"
@@ -522,6 +531,7 @@ BY_JOB: dict[str, str] = {
     "metrics_by_campaign_week": METRICS_BY_CAMPAIGN_WEEK,
     "week_mode_gap": WEEK_MODE_GAP,
     "daily_limit_usage": DAILY_LIMIT_USAGE,
+    "campaign_name_history": CAMPAIGN_NAME_HISTORY,
     "new_lead_attribution": NEW_LEAD_ATTRIBUTION,
     "late_arrivals_by_week": LATE_ARRIVALS_BY_WEEK,
     "metric_restatement": METRIC_RESTATEMENT,
