@@ -65,3 +65,16 @@ def test_no_job_plans_a_nested_loop_or_sort_aggregate(spark, small_dir):
         if hits:
             found[name] = hits
     assert found == {}
+
+
+def test_jobs_read_a_typed_activity_table_in_the_tables_folder(spark, odd_dir):
+    root = job_dir(spark, "tests", "typed_folder", unique=True)
+    t = Tables(spark, odd_dir)
+    write_typed_activities(t.raw_activities(), f"{root}/campaign_activities.parquet", f"{root}/_quarantine")
+    for name in ("sequence_actions", "outreach_sequences", "campaigns"):
+        spark.read.parquet(t.path(name)).write.parquet(f"{root}/{name}.parquet")
+    typed = jobs.daily_report(spark, root, None, f"{root}/_history").first()
+    raw = jobs.daily_report(spark, odd_dir, None, f"{root}/_raw_history").first()
+    assert tuple(typed) == tuple(raw)
+    plan = _plan(jobs.total_emails_sent(spark, root))
+    assert "PartitionFilters: [isnotnull(event_date" in plan
