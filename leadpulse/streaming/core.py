@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,27 @@ def action_stream(spark: SparkSession, landing_dir: str,
     return file_stream(spark, landing_dir, schemas.SEQUENCE_ACTIONS, files_per_trigger)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful query with ``partitions`` state partitions.
+
+    A streaming query fixes its state partitioning from the session's shuffle
+    partitions when it first starts (later restarts keep it), so the setting
+    is applied only while the query starts. Size it to the state, not to batch
+    shuffles.
+    """
+    if not partitions:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(int(partitions)))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its source; surface its error."""
     query.awaitTermination()

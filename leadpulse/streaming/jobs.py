@@ -32,6 +32,7 @@ from leadpulse.streaming.core import (
     multi_sink,
     replace_keys,
     run_available,
+    state_partitions,
     use_rocksdb_state,
 )
 
@@ -94,7 +95,8 @@ def _in_scope(raw: DataFrame, patterns: Iterable[str]) -> DataFrame:
 
 def weekly_counts_stream(spark: SparkSession, landing_dir: str, result_path: str,
                          checkpoint_dir: str, patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
-                         files_per_trigger: int | None = None) -> DataFrame:
+                         files_per_trigger: int | None = None,
+                         partitions: int | None = None) -> DataFrame:
     """Weekly counts of the four counted types, updated as rows land, late rows included.
 
     The streaming aggregation keeps one state row per week; each micro-batch
@@ -104,10 +106,11 @@ def weekly_counts_stream(spark: SparkSession, landing_dir: str, result_path: str
     rows = _in_scope(activity_stream(spark, landing_dir, files_per_trigger), patterns)
     counts = rows.groupBy("week_ending").agg(*_type_counts())
     table = VersionedTable(spark, result_path, WEEK_COUNTS)
-    query = (counts.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(batch_sink(table, replace_keys(["week_ending"])))
-             .trigger(availableNow=True).start())
+    with state_partitions(spark, partitions):
+        query = (counts.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(batch_sink(table, replace_keys(["week_ending"])))
+                 .trigger(availableNow=True).start())
     run_available(query)
     return table.read()
 
@@ -115,7 +118,8 @@ def weekly_counts_stream(spark: SparkSession, landing_dir: str, result_path: str
 def weekly_counts_with_cutoff_stream(spark: SparkSession, landing_dir: str, result_path: str,
                                      checkpoint_dir: str, grace_hours: int = 48,
                                      patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
-                                     files_per_trigger: int | None = None) -> DataFrame:
+                                     files_per_trigger: int | None = None,
+                                     partitions: int | None = None) -> DataFrame:
     """Weekly counts where a week closes ``grace_hours`` after it ends.
 
     A row ingested after its week's deadline (close plus grace) is dropped and
@@ -149,10 +153,11 @@ def weekly_counts_with_cutoff_stream(spark: SparkSession, landing_dir: str, resu
         return merged.withColumn("closed", F.col("closed") | F.coalesce(past, F.lit(False)))
 
     table = VersionedTable(spark, result_path, CUTOFF_COUNTS)
-    query = (counts.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(batch_sink(table, merge))
-             .trigger(availableNow=True).start())
+    with state_partitions(spark, partitions):
+        query = (counts.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(batch_sink(table, merge))
+                 .trigger(availableNow=True).start())
     run_available(query)
     return table.read().select(*WEEK_COUNTS.fieldNames(), "dropped_rows")
 
@@ -184,7 +189,8 @@ def first_sends_stream(spark: SparkSession, landing_dir: str, result_path: str,
 def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
                    as_of: dt.date | str, result_path: str, checkpoint_dir: str,
                    accounts: Iterable[int] = settings.TRACKED_ACCOUNTS,
-                   files_per_trigger: int | None = None) -> DataFrame:
+                   files_per_trigger: int | None = None,
+                   partitions: int | None = None) -> DataFrame:
     """Weekly distinct X leads messaged and replying in tracked sequences, as actions land.
 
     Streaming de-duplication keeps each (week, lead, kind) once, checkpointed
@@ -211,10 +217,11 @@ def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
             F.count_if(known & (F.col("kind") == "reply")).alias("x_responses"))
         return add_counts(["week_ending"], ["unique_x_dms", "x_responses"])(current, counts)
 
-    query = (firsts.writeStream.outputMode("append")
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(batch_sink(table, merge))
-             .trigger(availableNow=True).start())
+    with state_partitions(spark, partitions):
+        query = (firsts.writeStream.outputMode("append")
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(batch_sink(table, merge))
+                 .trigger(availableNow=True).start())
     run_available(query)
     return table.read()
 
@@ -222,7 +229,8 @@ def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
 def daily_report_stream(spark: SparkSession, activity_landing: str, action_landing: str,
                         sequences: DataFrame, as_of: dt.date | str, work_dir: str,
                         patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
-                        files_per_trigger: int | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None,
+                        partitions: int | None = None) -> DataFrame:
     """The daily report for ``as_of`` kept current while activities and actions land.
 
     One activity stream maintains three tables per micro-batch (counts of the
@@ -268,7 +276,8 @@ def daily_report_stream(spark: SparkSession, activity_landing: str, action_landi
              .trigger(availableNow=True).start())
     run_available(query)
     reach = x_reach_stream(spark, action_landing, sequences, as_of, f"{work_dir}/x_reach",
-                           f"{work_dir}/_checkpoints/x_reach", files_per_trigger=files_per_trigger)
+                           f"{work_dir}/_checkpoints/x_reach", files_per_trigger=files_per_trigger,
+                           partitions=partitions)
     firsts = firsts_table.read()
     this_week = F.col("week_ending") == F.lit(week)
     counts = counts_table.read().filter(this_week).agg(
