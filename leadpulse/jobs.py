@@ -120,67 +120,81 @@ def week_ending(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Filters.
 
 def filter_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activities of the followed campaigns (name contains Web3 or Web2), raw columns."""
     return flt.filter_campaigns(Tables(spark, tables_dir).raw_activities())
 
 
 def filter_lookback(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Activities from 00:00 UTC seven days before as_of on, raw columns."""
     as_of = _as_of(spark, tables_dir, as_of)
     return flt.filter_lookback(Tables(spark, tables_dir).raw_activities(), as_of)
 
 
 def filter_current_week(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Sequence actions dated in the Sunday-to-Saturday week of as_of."""
     as_of = _as_of(spark, tables_dir, as_of)
     return flt.filter_current_week(Tables(spark, tables_dir).actions(), as_of)
 
 
 def filter_current_week_literal(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Activities stamped exactly at midnight of a day in the week of as_of."""
     as_of = _as_of(spark, tables_dir, as_of)
     return flt.filter_current_week_literal(Tables(spark, tables_dir).raw_activities(), as_of)
 
 
 def filter_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequence rows of the tracked X accounts, older copies included."""
     return flt.filter_accounts(Tables(spark, tables_dir).sequences())
 
 
 def filter_updated_on(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Sequence actions seen by the sync of as_of."""
     as_of = _as_of(spark, tables_dir, as_of)
     return flt.filter_updated_on(Tables(spark, tables_dir).actions(), as_of)
 
 
 def filter_successful_dms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful X DM actions, exact case."""
     return flt.filter_successful_dms(Tables(spark, tables_dir).actions())
 
 
 def filter_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions that recorded a reply, whatever their type and status."""
     return flt.filter_replies(Tables(spark, tables_dir).actions())
 
 
 # Campaign operators.
 
 def case_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per activity: 0/1 flags for the counted types and the email of first-send rows."""
     return camp.case_flags(Tables(spark, tables_dir).activities())
 
 
 def first_send_by_lead(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earliest valid send time per address over all history and campaigns."""
     return camp.first_send_by_lead(Tables(spark, tables_dir).activities())
 
 
 def join_first_send(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every activity with its address's first send time."""
     joined = camp.join_first_send(Tables(spark, tables_dir).activities())
     return joined.select("activity_id", "email", "first_sent_at")
 
 
 def activity_by_week(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Weekly counts of the four counted types for in-scope rows from the lookback on."""
     as_of = _as_of(spark, tables_dir, as_of)
     return camp.activity_by_week(Tables(spark, tables_dir).activities(), as_of)
 
 
 def new_leads_by_week(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Weekly new leads among in-scope rows from the lookback on."""
     as_of = _as_of(spark, tables_dir, as_of)
     return camp.new_leads_by_week(Tables(spark, tables_dir).activities(), as_of)
 
 
 def current_week_total(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """In-scope rows of the four counted types in the week of as_of (NULL when none)."""
     as_of = _as_of(spark, tables_dir, as_of)
     return camp.current_week_total(Tables(spark, tables_dir).activities(), as_of)
 
@@ -188,44 +202,52 @@ def current_week_total(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 # Sequence operators.
 
 def project_lead_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each action's lead and the Saturday ending its week."""
     return seq.project_lead_weeks(Tables(spark, tables_dir).actions())
 
 
 def semi_join_sequences(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Actions of sequences tracked on as_of, each row once."""
     as_of = _as_of(spark, tables_dir, as_of)
     t = Tables(spark, tables_dir)
     return seq.semi_join_sequences(t.actions(), t.sequences(), as_of)
 
 
 def distinct_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct X leads over the whole action history."""
     return seq.distinct_leads(Tables(spark, tables_dir).actions())
 
 
 def x_weekly_series(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Weekly distinct X leads messaged and replying in tracked sequences, sync as_of."""
     as_of = _as_of(spark, tables_dir, as_of)
     t = Tables(spark, tables_dir)
     return seq.x_weekly_series(t.actions(), t.sequences(), as_of)
 
 
 def x_reach_by_account(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Weekly distinct X leads messaged and replying per X account, sync as_of."""
     as_of = _as_of(spark, tables_dir, as_of)
     t = Tables(spark, tables_dir)
     return seq.x_reach_by_account(t.actions(), t.sequences(), as_of)
 
 
 def x_reach_by_sequence(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The report week's X DMs and responses per tracked sequence, zeros included."""
     as_of = _as_of(spark, tables_dir, as_of)
     t = Tables(spark, tables_dir)
     return seq.x_reach_by_sequence(t.actions(), t.sequences(), as_of)
 
 
 def sequence_reply_funnel(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per sequence: leads messaged, replying, and replying after a DM."""
     as_of = _as_of(spark, tables_dir, as_of)
     t = Tables(spark, tables_dir)
     return seq.sequence_reply_funnel(t.actions(), t.sequences(), as_of)
 
 
 def dm_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly failed X DMs per failure reason."""
     return seq.dm_failure_reasons(Tables(spark, tables_dir).actions())
 
 
@@ -281,30 +303,37 @@ def total_x_responses(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 
 
 def weekly_emails_sent(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """emailsSent rows of followed campaigns in the week of as_of (weekly name)."""
     return _campaign_metric(spark, tables_dir, as_of, "emails_sent", "weekly_emails_sent")
 
 
 def weekly_new_leads(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Leads first emailed in the week of as_of by a followed campaign (weekly name)."""
     return _campaign_metric(spark, tables_dir, as_of, "new_leads", "weekly_new_leads")
 
 
 def weekly_replies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """emailsReplied rows of followed campaigns in the week of as_of (weekly name)."""
     return _campaign_metric(spark, tables_dir, as_of, "replies", "weekly_replies")
 
 
 def weekly_li_requests_sent(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """LinkedIn requests (linkedinSent) in the week of as_of (weekly name)."""
     return _campaign_metric(spark, tables_dir, as_of, "li_requests_sent", "weekly_li_requests_sent")
 
 
 def weekly_li_messages_sent(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """LinkedIn messages (linkedinInviteDone) in the week of as_of (weekly name)."""
     return _campaign_metric(spark, tables_dir, as_of, "li_messages_sent", "weekly_li_messages_sent")
 
 
 def weekly_unique_x_dms(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Distinct X leads sent a successful DM this week (weekly name)."""
     return _x_metric(spark, tables_dir, as_of, "unique_x_dms", "weekly_unique_x_dms")
 
 
 def weekly_x_responses(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Distinct X leads who replied this week (weekly name)."""
     return _x_metric(spark, tables_dir, as_of, "x_responses", "weekly_x_responses")
 
 
@@ -313,35 +342,43 @@ def weekly_x_responses(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 
 
 def activities_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity rows failing validation, with every reason in check order."""
     return qual.activities_quarantine(Tables(spark, tables_dir).raw_activities())
 
 
 def activity_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing-row counts of the seven documented checks."""
     return qual.activity_quality_report(Tables(spark, tables_dir).raw_activities())
 
 
 def activities_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per activity_id."""
     return qual.activities_dedup(Tables(spark, tables_dir).raw_activities())
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Activity ids loaded more than once, with their copy counts."""
     return qual.duplicate_deliveries(Tables(spark, tables_dir).raw_activities())
 
 
 def email_identity_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses stored under several case or white-space spellings."""
     return qual.email_identity_variants(Tables(spark, tables_dir).raw_activities())
 
 
 def campaign_name_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored campaign names: rows, rule match and near misses."""
     return qual.campaign_name_audit(Tables(spark, tables_dir).raw_activities())
 
 
 def stale_sequence_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and keys per sync date of both replica tables."""
     t = Tables(spark, tables_dir)
     return qual.stale_sequence_report(t.actions(), t.sequences())
 
 
 def unknown_sequence_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions whose sequence is missing or unknown."""
     t = Tables(spark, tables_dir)
     return qual.unknown_sequence_actions(t.actions(), t.sequences())
 
@@ -349,14 +386,17 @@ def unknown_sequence_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Series and analyses.
 
 def daily_activity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and distinct addresses per day and activity type, all campaigns."""
     return ser.daily_activity_counts(Tables(spark, tables_dir).activities())
 
 
 def campaign_weekly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full weekly history of the five campaign metrics, no lookback."""
     return ser.campaign_weekly_series(Tables(spark, tables_dir).activities())
 
 
 def metrics_by_campaign_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly campaign metrics per campaign with its current name and status."""
     t = Tables(spark, tables_dir)
     return ser.metrics_by_campaign_week(t.activities(), t.campaigns())
 
@@ -374,26 +414,32 @@ def campaign_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def week_mode_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: emails sent by calendar week against midnight-only matching."""
     return ser.week_mode_gap(Tables(spark, tables_dir).activities())
 
 
 def new_lead_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lead: first send time, tied first campaigns, and whether it counts as new."""
     return ser.new_lead_attribution(Tables(spark, tables_dir).activities())
 
 
 def late_arrivals_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: rows and rows ingested after the week closed."""
     return ser.late_arrivals_by_week(Tables(spark, tables_dir).activities())
 
 
 def metric_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week: emails sent as known at close against now."""
     return ser.metric_restatement(Tables(spark, tables_dir).activities())
 
 
 def approx_weekly_unique_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct addresses emailed per week by followed campaigns."""
     return ser.approx_weekly_unique_leads(Tables(spark, tables_dir).activities())
 
 
 def approx_x_reach_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate weekly distinct X leads messaged and replying, all sequences."""
     return ser.approx_x_reach_by_week(Tables(spark, tables_dir).actions())
 
 
