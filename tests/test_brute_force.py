@@ -69,3 +69,48 @@ def test_both_plans_equal_brute_force(spark, rows):
                     [dt.date(2024, 10, 2)], WEEK).first()
     assert tuple(single[2:]) == want
     assert tuple(joined[2:]) == want
+
+
+AS_OF = dt.date(2024, 10, 2)
+SYNCS = [AS_OF, dt.date(2024, 10, 1), None]
+SEQ_IDS = ["s1", "s2", "s3", None]
+action_strategy = st.lists(
+    st.tuples(st.sampled_from([1, 2, 3, None]), st.sampled_from(SEQ_IDS),
+              st.sampled_from([dt.datetime(2024, 9, 28, 23), dt.datetime(2024, 9, 29, 0),
+                               dt.datetime(2024, 10, 5, 23, 59), dt.datetime(2024, 10, 6, 0)]),
+              st.sampled_from(["SEND_TWITTER_DM", "CHECK_REPLY"]),
+              st.sampled_from(["SUCCESS", "success", "FAILED"]),
+              st.sampled_from(["REPLIED", "replied", None]),
+              st.sampled_from(SYNCS)),
+    max_size=25)
+sequence_strategy = st.lists(
+    st.tuples(st.sampled_from(SEQ_IDS), st.sampled_from([411, 522, 633]), st.sampled_from(SYNCS[:2])),
+    max_size=6)
+
+
+def brute_force_reach(actions, sequences):
+    tracked = {u for u, a, d in sequences if u is not None and a in (411, 522) and d == AS_OF}
+    dms, replies = set(), set()
+    for lead, seq_id, created, kind, status, trigger, sync in actions:
+        in_week = dt.datetime(2024, 9, 29) <= created < dt.datetime(2024, 10, 6)
+        if lead is None or seq_id not in tracked or sync != AS_OF or not in_week:
+            continue
+        if kind == "SEND_TWITTER_DM" and status == "SUCCESS":
+            dms.add(lead)
+        if trigger == "REPLIED":
+            replies.add(lead)
+    return len(dms), len(replies)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(actions=action_strategy, sequences=sequence_strategy)
+def test_x_reach_equals_brute_force(spark, actions, sequences):
+    from leadpulse.operators.sequences import x_reach, x_reach_for_dates
+
+    acts = builders.actions(spark, [(i + 1, *a) for i, a in enumerate(actions)])
+    seqs = builders.sequences(spark, sequences)
+    want = brute_force_reach(actions, sequences)
+    assert tuple(x_reach(acts, seqs, AS_OF).first()) == want
+    many = {r.as_of: (r.unique_x_dms, r.x_responses)
+            for r in x_reach_for_dates(acts, seqs, [AS_OF, dt.date(2024, 10, 1)]).collect()}
+    assert many.get(AS_OF, (0, 0)) == want
