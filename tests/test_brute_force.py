@@ -69,6 +69,11 @@ def test_both_plans_equal_brute_force(spark, rows):
                     [dt.date(2024, 10, 2)], WEEK).first()
     assert tuple(single[2:]) == want
     assert tuple(joined[2:]) == want
+    from leadpulse.plans.reports import campaign_metrics_for_dates
+
+    weekly = {r.as_of: tuple(r[2:]) for r in
+              campaign_metrics_for_dates(acts, [dt.date(2024, 10, 2), dt.date(2024, 9, 25)]).collect()}
+    assert weekly[dt.date(2024, 10, 2)] == want
 
 
 AS_OF = dt.date(2024, 10, 2)
