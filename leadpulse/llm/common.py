@@ -25,7 +25,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     lost executor without running the earlier stages again.
     """
     path = job_dir(df.sparkSession, "llm", name, unique=True)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
