@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -51,13 +52,14 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, written_at: dt.datetime, min_bytes: int = 0,
-                   records_per_file: int = 5_000) -> None:
+                   records_per_file: int = 5_000, compression: str = "gzip") -> None:
     """Write one record per row of ``page_id, url, html`` to WARC files below ``path``.
 
     Repeated payloads of at least ``min_bytes`` become revisit records. A null page
     has an empty payload; repeated rows get a record each. White space and control
     characters of an address are written as %20. Files hold at most
-    ``records_per_file`` records, as a reader takes a file whole.
+    ``records_per_file`` records, as a reader takes a file whole, and each is one
+    gzip member unless ``compression`` is "none".
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(
@@ -90,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, written_at: dt.datetime, min_byt
     ]
     (rows.withColumn("block", block)
      .select(F.concat(F.lit("WARC/1.1" + END), *head, F.lit(END), F.col("block")).alias("record"))
-     .write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.option("lineSep", RECORD_END).option("compression", compression).option("maxRecordsPerFile", records_per_file).text(path))
 
 
 def fields_of(head: bytes) -> dict[str, str]:
@@ -102,6 +104,8 @@ def fields_of(head: bytes) -> dict[str, str]:
 def parse_archive(data: bytes) -> Iterator[tuple]:
     """RECORDS rows of one archive, found by the lengths that its headers state."""
     at, blank = 0, RECORD_END.encode()
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.decompress(data)
     while at < len(data):
         body = data.index(blank, at) + len(blank)
         head = fields_of(data[at:body])
