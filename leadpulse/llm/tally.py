@@ -23,13 +23,18 @@ ANSWERS = "block string, part long, share long, totals binary, elected binary, n
 Rows = list[tuple[str, int, int, bytes, bytes]]
 
 
-def questions(block: str, part: int, keys: np.ndarray, counts: np.ndarray, shares: int) -> Rows:
-    """Rows that ask for the totals of ``keys``, which are sorted and distinct."""
+def share_slices(keys: np.ndarray, shares: int) -> list[tuple[int, int, int]]:
+    """Number, start and end of every share of the hash range that has some of the sorted keys."""
     width = (1 << 64) // shares + 1
     ends = np.searchsorted(keys, np.array([width * n for n in range(shares)], np.uint64)).tolist() + [len(keys)]
+    return [(n, a, b) for n, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+
+
+def questions(block: str, part: int, keys: np.ndarray, counts: np.ndarray, shares: int) -> Rows:
+    """Rows that ask for the totals of ``keys``, which are sorted and distinct."""
     counts = counts.astype(np.uint32)
     return [(block, part, share, keys[a:b].tobytes(), counts[a:b].tobytes())
-            for share, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+            for share, a, b in share_slices(keys, shares)]
 
 
 def question_batch(rows: Rows) -> pa.RecordBatch:
