@@ -9,7 +9,7 @@ The sum over all pairs costs linear time: half of (sum squared - sum of squares)
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -54,7 +54,7 @@ class Features:
         return named + [b"\0length:%d" % min(BINS, n_words.bit_length()),
                         b"\0word:%d" % min(BINS, size // max(1, n_words))]
 
-    def of(self, text: str | None, metadata: tuple = ()) -> tuple[list[int], np.ndarray]:
+    def of(self, text: str | None, metadata: Sequence = ()) -> tuple[list[int], np.ndarray]:
         """Slots and values of one whole text; words together weigh as much as structure."""
         counts = Counter(lower_ascii(text).split())
         slots = [self.slot(word) for word in counts]
@@ -138,8 +138,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = No
         features = Features(slots, metadata)
         for whole in batches:
             for batch in slices(whole, "text"):
-                extra = zip(*(batch.column(name).to_pylist() for name in metadata)) if metadata else [()] * batch.num_rows
-                rows = [features.of(text, more) for text, more in zip(batch.column("text").to_pylist(), extra)]
+                extra = [batch.column(name).to_pylist() for name in metadata]
+                rows = [features.of(text, more) for text, *more in zip(batch.column("text").to_pylist(), *extra)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("label"), pa.array([np.array(s, np.int32).tobytes() for s, _ in rows], pa.binary()),
                      pa.array([v.tobytes() for _, v in rows], pa.binary())], names=["label", "slots", "weights"])
@@ -149,31 +149,46 @@ def learn_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = No
     return train(vectors, np.array([r.label for r in rows], float), slots, **options)
 
 
-def score_quality(docs: DataFrame, machine: FactorisationMachine, metadata: tuple[str, ...] = ("n_chars",),
-                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns of every row and ``score``, 0 to 1: how likely the text is good.
+def scores_of(batch: pa.RecordBatch, machine: FactorisationMachine, features: Features) -> np.ndarray:
+    """Scores of an Arrow batch that holds ``text`` and the metadata columns."""
+    metadata = [batch.column(name).to_pylist() for name in features.metadata]
+    rows = [features.of(text, more) for text, *more in zip(batch.column("text").to_pylist(), *metadata)]
+    sizes = np.array([len(slots) for slots, _ in rows])
+    return sigmoid(machine.margins(np.concatenate([s for s, _ in rows]).astype(np.int64),
+                                   np.concatenate([v for _, v in rows]), np.cumsum(sizes) - sizes))
+
+
+def score_quality(docs: DataFrame, machine: FactorisationMachine, metadata: tuple[str, ...] = ("n_chars",)) -> DataFrame:
+    """``doc_id`` of every row and ``score``, 0 to 1: how likely the text is good.
 
     Whole texts count. Null and empty texts are scored by their empty shape, null
     metadata has a slot of its own, and repeated rows get equal scores.
     """
-    source = docs.select(*dict.fromkeys([*keep, "text", *metadata]))
+    source = docs.select("doc_id", "text", *metadata)
     model = source.sparkSession.sparkContext.broadcast(machine)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine = model.value
-        features = Features(len(machine.weights), metadata)
+        features = Features(len(model.value.weights), metadata)
+        for whole in batches:
+            for batch in slices(whole, "text", 2 << 20):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(scores_of(batch, model.value, features))], names=["doc_id", "score"])
+
+    return source.mapInArrow(score, f"doc_id {source.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, machine: FactorisationMachine, metadata: tuple[str, ...] = ("n_chars",),
+              least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, unchanged."""
+    model = docs.sparkSession.sparkContext.broadcast(machine)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = Features(len(model.value.weights), metadata)
         for whole in batches:
             for batch in slices(whole, "text", 2 << 20):
-                extra = zip(*(batch.column(name).to_pylist() for name in metadata)) if metadata else [()] * batch.num_rows
-                rows = [features.of(text, more) for text, more in zip(batch.column("text").to_pylist(), extra)]
-                sizes = np.array([len(s) for s, _ in rows])
-                margins = machine.margins(np.concatenate([s for s, _ in rows]).astype(np.int64),
-                                          np.concatenate([v for _, v in rows]), np.cumsum(sizes) - sizes)
-                yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(sigmoid(margins))],
-                                                 names=[*keep, "score"])
-
-    kept = ", ".join(f"`{source.schema[name].name}` {source.schema[name].dataType.simpleString()}" for name in keep)
-    return source.mapInArrow(score, f"{kept}, score double")
+                yield batch.filter(pa.array(scores_of(batch, model.value, features) >= least))
+
+    return docs.mapInArrow(choose, docs.schema)
 
 
 def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -197,12 +197,12 @@ def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 4 << 20,
-                   share_keys: int = 3_000_000) -> DataFrame:
+                   share_keys: int = 3_000_000, facts: bool = True) -> DataFrame:
     """Cut every byte that a ``length``-byte string covers which also starts anywhere else.
 
     Texts count as UTF-8 and matches never cross them; overlapping occurrences count
     and all copies go. Returns the columns of ``docs`` with ``text`` cleaned (a
-    character that is cut in part stays whole; null stays null) and ``repeats``:
+    character that is cut in part stays whole; null stays null) and, with ``facts``, ``repeats``:
     ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of exactly the bytes
     left. Texts shorter than ``length`` stay as they are, and repeated rows lose
     their shared text.
@@ -257,8 +257,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, block_bytes: int = 4 << 2
     kind = blocks.schema["rows"].dataType.elementType.simpleString()
     done = (blocks.groupBy("block").cogroup(first.unionByName(second).groupBy("block"))
             .applyInArrow(clean, f"row {kind}, text string, repeats {repeats}"))
-    return done.select(*(F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns),
-                       "repeats")
+    columns = [F.col("text") if name == "text" else F.col("row")[name].alias(name) for name in docs.columns]
+    return done.select(*columns, *(["repeats"] if facts else []))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
