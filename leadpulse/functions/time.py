@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from leadpulse import settings
 
 # Accepted wall-time text: 'YYYY-MM-DD HH:MM:SS' or ISO 'YYYY-MM-DDTHH:MM:SS.fff'.
-WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}\.\d{3})$"
+WALL_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}\.\d{3})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -92,17 +92,14 @@ def campaign_matches(name: Column | str,
                      patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS) -> Column:
     """True when the campaign name contains any pattern (case-sensitive).
 
-    A null name yields false. ``contains`` with a literal reaches the Parquet
-    reader as a pushed-down ``StringContains`` filter.
+    A null name yields null, which a filter drops. ``contains`` with a literal reaches
+    the Parquet reader as a pushed-down ``StringContains`` filter.
     """
     name = _col(name)
-    cond = None
-    for p in patterns:
-        c = name.contains(p)
-        cond = c if cond is None else (cond | c)
-    if cond is None:
-        return F.lit(False)
-    return F.coalesce(cond, F.lit(False))
+    cond = F.lit(False)
+    for number, pattern in enumerate(patterns):
+        cond = cond | name.contains(pattern) if number else name.contains(pattern)
+    return cond
 
 
 # Driver-side calendar helpers: turn a report date into literal bounds that

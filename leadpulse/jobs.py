@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from leadpulse import settings
 from leadpulse.functions.time import (
     add_days as add_days_expr,
     as_date,
@@ -102,16 +103,6 @@ def add_weeks(spark: SparkSession, tables_dir: str, weeks: int = -1) -> DataFram
         "activity_id", F.date_add(F.to_date("_ts"), 7 * weeks).alias("shifted_date"))
 
 
-def report_anchor(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """(as_of, week_start, week_ending, lookback_start): the bounds every metric uses."""
-    as_of = _as_of(spark, tables_dir, as_of)
-    return spark.range(1).select(
-        F.lit(as_of).alias("as_of"),
-        F.lit(week_start_of(as_of)).alias("week_start"),
-        F.lit(week_ending_of(as_of)).alias("week_ending"),
-        ntz_literal(lookback_start(as_of)).alias("lookback_start"))
-
-
 def week_ending(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each activity's week, named by its Saturday."""
     return _raw_times(spark, tables_dir).select("activity_id", week_ending_expr("_ts").alias("week_ending"))
@@ -253,12 +244,13 @@ def dm_failure_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Metrics: each is one column of the report for one date.
 
-def _campaign_metric(spark: SparkSession, tables_dir: str, as_of, column: str, name: str,
-                     midnight_only: bool = False) -> DataFrame:
+def _campaign_metric(spark: SparkSession, tables_dir: str, as_of, column: str, name: str) -> DataFrame:
+    """One campaign metric; only new leads need more than the report week's rows."""
     as_of = _as_of(spark, tables_dir, as_of)
-    metrics = rep.campaign_metrics_for_dates(Tables(spark, tables_dir).activities(), [as_of],
-                                             midnight_only=midnight_only)
-    return metrics.select(F.col(column).alias(name))
+    activities = Tables(spark, tables_dir).activities()
+    if column in settings.COUNTED_TYPES:
+        return camp.week_count(activities, as_of, settings.COUNTED_TYPES[column]).select(F.col("count").alias(name))
+    return rep.campaign_metrics_for_dates(activities, [as_of]).select(F.col(column).alias(name))
 
 
 def _x_metric(spark: SparkSession, tables_dir: str, as_of, column: str, name: str) -> DataFrame:
@@ -468,11 +460,10 @@ def _first_sends(spark: SparkSession, tables_dir: str, first_sends_dir: str | No
 
 
 def _stored(spark: SparkSession, path: str, schema, dates: list[dt.date]) -> DataFrame:
-    """The stored rows of ``dates``, checkpointed so that later rewrites of the
-    history cannot pull files from under the returned frame."""
+    """The stored rows of ``dates``, one each, held by the driver so that later
+    rewrites of the history cannot pull files from under the returned frame."""
     rows = hist.read_history(spark, path, schema).filter(F.col("as_of").isin(sorted(set(dates))))
-    ensure_context_checkpoint(spark)
-    return rows.checkpoint(eager=True)
+    return spark.createDataFrame(rows.collect(), schema)
 
 
 def _write_and_read(spark: SparkSession, frame: DataFrame, path: str, schema,
@@ -533,8 +524,7 @@ def report_sink(spark: SparkSession, tables_dir: str, as_of=None,
     as_of = _as_of(spark, tables_dir, as_of)
     path = history_dir or store_path(spark, tables_dir, "daily_report")
     report = rep.as_daily(rep.reports_for_dates(*_report_inputs(spark, tables_dir), [as_of]))
-    ensure_context_checkpoint(spark)
-    report = report.checkpoint(eager=True)
+    report = spark.createDataFrame(report.collect(), hist.DAILY_SCHEMA)
     hist.write_partitions(report, path)
     return _write_and_read(spark, report, path, hist.DAILY_SCHEMA, [as_of])
 
@@ -601,13 +591,21 @@ def default_backfill_start(end: dt.date) -> dt.date:
     return dt.date(year, month, 1)
 
 
+def _input_state(activities: DataFrame, actions: DataFrame) -> str:
+    """A name for the rows that have arrived so far: their numbers and latest times."""
+    a = activities.agg(F.count("*"), F.max(F.unix_micros("ingested_at"))).first()
+    x = actions.agg(F.count("*"), F.max("updated_date")).first()
+    return "/".join(map(str, (*a, *x)))
+
+
 def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
-                    history_dir: str | None = None, chunk_days: int = 31,
+                    history_dir: str | None = None, chunk_days: int = 366,
                     first_sends_dir: str | None = None) -> DataFrame:
     """Fill the daily report history for every date in [start, end]; resumes after a stop.
 
-    All dates of a chunk come from one plan, so the cost is close to that of
-    one report per chunk. Returns the history rows of the range.
+    All dates of a chunk come from one plan, which computes each week once. Dates
+    that live reports wrote are computed again, and so is the whole range once more
+    rows have arrived. Returns the history rows of the range.
     """
     end = as_date(end) if end is not None else latest_sync_date(spark, tables_dir)
     start = as_date(start) if start is not None else default_backfill_start(end)
@@ -616,7 +614,7 @@ def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
     days = rep.date_range(start, end)
     firsts = _first_sends(spark, tables_dir, first_sends_dir, reused=len(days) > chunk_days)
     hist.backfill(spark, lambda part: rep.as_daily(rep.reports_for_dates(*inputs, part, firsts)),
-                  days, path, hist.DAILY_SCHEMA, chunk_days)
+                  days, path, hist.DAILY_SCHEMA, chunk_days, _input_state(*inputs[:2]))
     return _stored(spark, path, hist.DAILY_SCHEMA, days)
 
 
@@ -649,21 +647,24 @@ def scan_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Replica merges and incremental first sends.
 
+def _replica(spark: SparkSession, path: str, schema, key: str) -> state.BatchTable:
+    return state.BatchTable(spark, path, schema, lambda rows: state.latest_by_key(rows, key, "updated_date"))
+
+
 def actions_replica_merge(spark: SparkSession, tables_dir: str,
                           state_dir: str | None = None) -> DataFrame:
     """Merge every sync of the action replica into a current-state table keyed by action_id."""
-    table = state.VersionedTable(spark, state_dir or store_path(spark, tables_dir, "actions_current"),
-                                 schemas.SEQUENCE_ACTIONS)
-    state.merge_syncs(table, Tables(spark, tables_dir).actions(), "action_id")
+    table = _replica(spark, state_dir or store_path(spark, tables_dir, "actions_current"),
+                     schemas.SEQUENCE_ACTIONS, "action_id")
+    state.merge_syncs(table, Tables(spark, tables_dir).actions())
     return table.read()
 
 
 def sequences_replica_merge(spark: SparkSession, tables_dir: str,
                             state_dir: str | None = None) -> DataFrame:
     """One current row per sequence uuid; is_current marks uuids seen by the latest sync."""
-    table = state.VersionedTable(spark, state_dir or store_path(spark, tables_dir, "sequences_current"),
-                                 schemas.SEQUENCES)
-    state.merge_syncs(table, Tables(spark, tables_dir).sequences(), "uuid")
+    table = _replica(spark, state_dir or store_path(spark, tables_dir, "sequences_current"), schemas.SEQUENCES, "uuid")
+    state.merge_syncs(table, Tables(spark, tables_dir).sequences())
     current = table.read()
     latest = current.agg(F.max("updated_date")).first()[0]
     is_current = F.coalesce(F.col("updated_date") == F.lit(latest), F.lit(False))
@@ -676,6 +677,12 @@ FIRST_SENDS_SCHEMA = T.StructType([
 ])
 
 
+def first_sends_table(spark: SparkSession, path: str) -> state.BatchTable:
+    """The maintained first-send table under ``path``."""
+    return state.BatchTable(spark, path, FIRST_SENDS_SCHEMA,
+                            lambda rows: state.earliest_by_key(rows, "email", "first_sent_at"))
+
+
 def _utc_midnight(day: dt.date):
     """00:00 UTC of ``day`` as an instant literal."""
     return F.lit(dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc))
@@ -685,37 +692,37 @@ def first_send_upsert(spark: SparkSession, tables_dir: str, state_dir: str | Non
                       through=None) -> DataFrame:
     """Fold activity batches (by UTC ingestion date) into the first-send table.
 
-    Each pending day contributes the earliest send per address; merging keeps
-    the earlier time, so late rows can move a first send earlier and a day
-    applied twice changes nothing. ``through`` limits the run to days up to a
-    date; run a day once it is complete, since an applied day is not read again.
+    Each day adds the earliest send per address; readers keep the earliest of all
+    days, so late rows can move a first send earlier and a day applied twice
+    changes nothing. ``through`` limits the run to days up to a date.
 
-    Days arrive in order, so looking for new days starts at the latest applied
-    one, and the pending days are read through a range on ``ingested_at`` that
-    the Parquet scan prunes with (exports land in ingestion order).
+    Rows arrive in ingestion order, so a run reads from the newest applied day on,
+    through a range on ``ingested_at`` that the Parquet scan prunes with. That day
+    is always applied again, since more of its rows may have landed.
     """
-    table = state.VersionedTable(spark, state_dir or store_path(spark, tables_dir, "first_sends"),
-                                 FIRST_SENDS_SCHEMA)
+    table = first_sends_table(spark, state_dir or store_path(spark, tables_dir, "first_sends"))
     acts = Tables(spark, tables_dir).activities()
-    applied = table.applied_batches()
-    done = [dt.date.fromisoformat(b) for b in applied if re.fullmatch(r"\d{4}-\d{2}-\d{2}", b)]
+    done = [dt.date.fromisoformat(b) for b in table.applied_batches() if re.fullmatch(r"\d{4}-\d{2}-\d{2}", b)]
     if done:
         acts = acts.filter(F.col("ingested_at") >= _utc_midnight(max(done)))
-    acts = acts.withColumn("_day", ingest_day())
     if through is not None:
-        acts = acts.filter(F.col("_day") <= F.lit(as_date(through)))
-    days = [r[0] for r in acts.select("_day").distinct().collect()]
-    todo = state.pending_batches(days, applied)
-    if todo:
-        window = ((F.col("ingested_at") >= _utc_midnight(min(todo)))
-                  & (F.col("ingested_at") < _utc_midnight(max(todo) + dt.timedelta(days=1))))
-        batch = camp.first_send_by_lead(acts.filter(window & F.col("_day").isin(todo)))
-        table.apply([state.batch_id(d) for d in todo],
-                    batch,
-                    lambda union: state.earliest_by_key(union, "email", "first_sent_at"))
+        acts = acts.filter(F.col("ingested_at") < _utc_midnight(as_date(through) + dt.timedelta(days=1)))
+    days = sorted(r[0] for r in acts.select(ingest_day().alias("day")).distinct().collect())
+    if days:
+        table.add(camp.first_send_by_lead(acts), [str(day) for day in days])
     return table.read()
 
 
+def first_send_report_incremental(spark: SparkSession, tables_dir: str, as_of=None,
+                                  history_dir: str | None = None, first_sends_dir: str | None = None) -> DataFrame:
+    """The daily report with first sends from the maintained table, brought up to date first.
+
+    Equal to daily_report at any time, but reads only new days and the report week.
+    """
+    return daily_report(spark, tables_dir, as_of, history_dir,
+                        first_sends_dir or store_path(spark, tables_dir, "first_sends"))
+
+
 def daily_metric_anomalies(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Days whose metrics depart sharply from their weekday baseline, up to as_of."""
     as_of = _as_of(spark, tables_dir, as_of)

@@ -59,8 +59,6 @@ ADD_DAYS = (f"WITH {ACTS} SELECT activity_id, "
 CONVERT_TIMEZONE = f"WITH {ACTS} SELECT activity_id, {_utc('ts')} AS created_utc FROM acts"
 WEEK_ENDING = f"WITH {ACTS} SELECT activity_id, {_week_end('ts')} AS week_ending FROM acts"
 ADD_WEEKS = f"WITH {ACTS} SELECT activity_id, CAST(CAST(ts AS DATE) - INTERVAL 1 WEEK AS DATE) AS shifted_date FROM acts"
-REPORT_ANCHOR = (f"SELECT {AS_OF} AS as_of, CAST({_week_end(AS_OF)} - 6 AS DATE) AS week_start, "
-                 f"{_week_end(AS_OF)} AS week_ending, CAST({AS_OF} - INTERVAL 7 DAY AS TIMESTAMP) AS lookback_start")
 
 FILTER_CAMPAIGNS = f"SELECT {_RAW_COLS} FROM campaign_activities WHERE {_MATCH}"
 FILTER_LOOKBACK = (f"WITH {ACTS} SELECT {_RAW_COLS} FROM acts "
@@ -481,7 +479,6 @@ BY_JOB: dict[str, str] = {
     "convert_timezone": CONVERT_TIMEZONE,
     "week_ending": WEEK_ENDING,
     "add_weeks": ADD_WEEKS,
-    "report_anchor": REPORT_ANCHOR,
     "filter_campaigns": FILTER_CAMPAIGNS,
     "filter_lookback": FILTER_LOOKBACK,
     "filter_current_week": FILTER_CURRENT_WEEK,

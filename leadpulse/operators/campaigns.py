@@ -189,3 +189,14 @@ def current_week_total(activities: DataFrame, as_of: dt.date | str,
     counted = F.col("activity_type").isin(list(settings.COUNTED_TYPES.values()))
     return rows.agg(
         F.when(F.count(F.lit(1)) > 0, F.count_if(counted)).alias("current_week_total"))
+
+
+def week_count(activities: DataFrame, as_of: dt.date | str, activity_type: str,
+               patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS) -> DataFrame:
+    """One row, ``count``: in-scope rows of one type in the week of ``as_of``.
+
+    NULL when no in-scope row falls in the week, 0 when none has the type. Reads the
+    week's rows only and keeps no row per address.
+    """
+    rows = scoped_rows(activities, patterns, week_start_of(as_of), week_ending_of(as_of))
+    return rows.agg(F.when(F.count(F.lit(1)) > 0, F.count_if(F.col("activity_type") == activity_type)).alias("count"))

@@ -115,7 +115,7 @@ def campaign_name_audit(activities: DataFrame) -> DataFrame:
     for tag in NEAR_MISS_TAGS:
         c = lowered.contains(tag)
         near = c if near is None else (near | c)
-    matches = campaign_matches("campaign_name")
+    matches = F.coalesce(campaign_matches("campaign_name"), F.lit(False))
     return (activities.groupBy("campaign_name").agg(F.count(F.lit(1)).alias("rows"))
             .select("campaign_name", "rows", matches.alias("matches"),
                     (~matches & F.coalesce(near, F.lit(False))).alias("near_miss")))

@@ -75,8 +75,9 @@ def daily_metric_anomalies(activities: DataFrame, actions: DataFrame, sequences:
     as_of = as_date(as_of)
     campaign = daily_campaign_metrics(activities)
     x = daily_x_metrics(actions, sequences, as_of)
-    bounds = campaign.select("day").unionByName(x.select("day")).filter(F.col("day") <= F.lit(as_of))
-    first_day = bounds.agg(F.min("day")).first()[0]
+    scoped = activities.filter(campaign_matches("campaign_name", settings.CAMPAIGN_PATTERNS))
+    bounds = scoped.select(F.to_date("created_at").alias("day")).unionByName(x.select("day"))
+    first_day = bounds.filter(F.col("day") <= F.lit(as_of)).agg(F.min("day")).first()[0]
     if first_day is None:
         schema = ("day date, metric string, value bigint, baseline_mean double, "
                   "baseline_std double, z_score double, is_anomaly boolean, direction string")

@@ -25,7 +25,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from leadpulse import settings
 from leadpulse.functions.time import (
@@ -68,10 +67,6 @@ _WEEKLY_FROM_NEUTRAL = {
     "x_responses": "weekly_x_responses",
 }
 
-REPORT_SCHEMA = T.StructType(
-    [T.StructField("as_of", T.DateType())]
-    + [T.StructField(c, T.LongType()) for c in DAILY_COLUMNS])
-
 
 def dates_frame(spark: SparkSession, dates: Iterable[dt.date | str]) -> DataFrame:
     """(as_of, week_ending) for the requested report dates."""
@@ -234,20 +229,6 @@ def as_weekly(report: DataFrame) -> DataFrame:
     return report.select("as_of", *[F.col(n).alias(_WEEKLY_FROM_NEUTRAL[n]) for n in order])
 
 
-def daily_report(activities: DataFrame, actions: DataFrame, sequences: DataFrame,
-                 as_of: dt.date | str, first_sends: DataFrame | None = None,
-                 midnight_only: bool = False) -> DataFrame:
-    """One row: as_of and the seven daily metrics."""
-    return as_daily(reports_for_dates(activities, actions, sequences, [as_of], first_sends,
-                                      midnight_only=midnight_only))
-
-
-def weekly_report(activities: DataFrame, actions: DataFrame, sequences: DataFrame,
-                  as_of: dt.date | str, first_sends: DataFrame | None = None) -> DataFrame:
-    """One row: as_of and the seven weekly metrics (same values as the daily report)."""
-    return as_weekly(reports_for_dates(activities, actions, sequences, [as_of], first_sends))
-
-
 # Labels of the alert text, in report order: five campaign metrics, then two X metrics.
 DAILY_LABELS = [
     "Total Emails Sent", "Total Replies", "Total Unique Leads",
@@ -287,8 +268,3 @@ def report_messages(report: DataFrame) -> DataFrame:
         F.struct(F.lit("weekly").alias("report_kind"), weekly.alias("message")))
     return (report.select("as_of", F.explode(kinds).alias("m"))
             .select("as_of", "m.report_kind", "m.message"))
-
-
-def daily_message(report: DataFrame) -> DataFrame:
-    """(as_of, message) of the daily alert for each neutral report row."""
-    return report.select("as_of", _message("Daily", DAILY_LABELS, NEUTRAL_COLUMNS).alias("message"))

@@ -87,7 +87,7 @@ def batch_sink(table: VersionedTable,
             return
         batch.persist()
         try:
-            table.commit(merge(table.read(), batch), [f"batch-{batch_id}"], stream_batch=batch_id)
+            table.fold(batch, merge, f"batch-{batch_id}", batch_id)
         finally:
             batch.unpersist()
     return handle
@@ -114,8 +114,7 @@ def multi_sink(targets: list[tuple[VersionedTable, Callable[[DataFrame], DataFra
         batch.persist()
         try:
             for table, prepare, merge in pending:
-                table.commit(merge(table.read(), prepare(batch)), [f"batch-{batch_id}"],
-                             stream_batch=batch_id)
+                table.fold(prepare(batch), merge, f"batch-{batch_id}", batch_id)
         finally:
             batch.unpersist()
     return handle
@@ -136,11 +135,3 @@ def add_counts(keys: list[str], counts: list[str]) -> Callable[[DataFrame, DataF
         both = current.unionByName(batch.select(*current.columns))
         return both.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])
     return merge
-
-
-def earliest(keys: list[str], value: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge that keeps the earliest value per key."""
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.unionByName(batch.select(*current.columns))
-        return both.groupBy(*keys).agg(F.min(value).alias(value))
-    return merge

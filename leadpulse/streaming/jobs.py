@@ -16,11 +16,10 @@ from pyspark.sql import types as T
 
 from leadpulse import settings
 from leadpulse.functions.time import as_date, campaign_matches, week_ending, week_ending_of
-from leadpulse.operators.filters import reply, successful_dm
-from leadpulse.operators.sequences import tracked_sequences
+from leadpulse.operators.filters import filter_accounts, reply, successful_dm
 from leadpulse.plans.reports import one_row
 from leadpulse.plans.series import week_close
-from leadpulse.plans.state import VersionedTable
+from leadpulse.plans.state import BatchTable, VersionedTable
 from leadpulse.sources import schemas
 from leadpulse.sources.ingest import invalid_time_rows, typed_with_event_date
 from leadpulse.streaming.core import (
@@ -28,7 +27,6 @@ from leadpulse.streaming.core import (
     activity_stream,
     add_counts,
     batch_sink,
-    earliest,
     multi_sink,
     replace_keys,
     run_available,
@@ -43,16 +41,13 @@ WEEK_COUNTS = T.StructType([
     T.StructField("li_requests_sent", T.LongType()),
     T.StructField("li_messages_sent", T.LongType()),
 ])
-CUTOFF_COUNTS = T.StructType(WEEK_COUNTS.fields + [
-    T.StructField("dropped_rows", T.LongType()),
-    T.StructField("last_ingested_at", T.TimestampType()),
-    T.StructField("closed", T.BooleanType()),
-])
+CUTOFF_COUNTS = T.StructType(WEEK_COUNTS.fields + [T.StructField("dropped_rows", T.LongType())])
 FIRST_SENDS = T.StructType([
     T.StructField("email", T.StringType()),
     T.StructField("first_sent_at", T.TimestampNTZType()),
 ])
 X_REACH = T.StructType([
+    T.StructField("updated_date", T.DateType()),
     T.StructField("week_ending", T.DateType()),
     T.StructField("unique_x_dms", T.LongType()),
     T.StructField("x_responses", T.LongType()),
@@ -122,65 +117,45 @@ def weekly_counts_with_cutoff_stream(spark: SparkSession, landing_dir: str, resu
                                      partitions: int | None = None) -> DataFrame:
     """Weekly counts where a week closes ``grace_hours`` after it ends.
 
-    A row ingested after its week's deadline (close plus grace) is dropped and
-    only counted in dropped_rows. Once the latest ingestion time seen passes a
-    week's deadline the week is closed: its counts are frozen and never
-    rewritten, while rows still arriving for it add to dropped_rows.
+    A row ingested after its week's deadline is dropped and only counted in
+    dropped_rows. The row's own ingestion time decides, not when it is read, so the
+    result is the same for any order of files.
     """
     use_rocksdb_state(spark)
     rows = _in_scope(activity_stream(spark, landing_dir, files_per_trigger), patterns)
     deadline = week_close("week_ending") + F.expr(f"INTERVAL {int(grace_hours)} HOURS")
-    rows = rows.withColumn("_kept", F.col("ingested_at") <= deadline)
-    counts = rows.groupBy("week_ending").agg(
-        *_type_counts(F.col("_kept")),
-        F.count_if(~F.col("_kept")).alias("dropped_rows"),
-        F.max("ingested_at").alias("last_ingested_at"))
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        c, b = current.alias("c"), batch.alias("b")
-        joined = c.join(b, "week_ending", "full_outer")
-        closed = F.coalesce(F.col("c.closed"), F.lit(False))
-        cols = [F.col("week_ending")]
-        for name in settings.COUNTED_TYPES:
-            cols.append(F.when(closed, F.col(f"c.{name}"))
-                        .otherwise(F.coalesce(F.col(f"b.{name}"), F.col(f"c.{name}"))).alias(name))
-        cols += [F.coalesce(F.col("b.dropped_rows"), F.col("c.dropped_rows")).alias("dropped_rows"),
-                 F.greatest(F.col("c.last_ingested_at"), F.col("b.last_ingested_at")).alias("last_ingested_at"),
-                 closed.alias("closed")]
-        merged = joined.select(*cols)
-        high_water = merged.agg(F.max("last_ingested_at")).first()[0]
-        past = week_close("week_ending") + F.expr(f"INTERVAL {int(grace_hours)} HOURS") < F.lit(high_water)
-        return merged.withColumn("closed", F.col("closed") | F.coalesce(past, F.lit(False)))
-
+    kept = F.col("ingested_at") <= deadline
+    counts = rows.groupBy("week_ending").agg(*_type_counts(kept), F.count_if(~kept).alias("dropped_rows"))
     table = VersionedTable(spark, result_path, CUTOFF_COUNTS)
     with state_partitions(spark, partitions):
         query = (counts.writeStream.outputMode("update")
                  .option("checkpointLocation", checkpoint_dir)
-                 .foreachBatch(batch_sink(table, merge))
+                 .foreachBatch(batch_sink(table, replace_keys(["week_ending"])))
                  .trigger(availableNow=True).start())
     run_available(query)
-    return table.read().select(*WEEK_COUNTS.fieldNames(), "dropped_rows")
+    return table.read()
+
+
+def _earliest_sends(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> BatchTable:
+    """A table of the earliest send per key; a micro-batch writes only its own keys."""
+    return BatchTable(spark, path, schema,
+                      lambda rows: rows.groupBy(*keys).agg(F.min("first_sent_at").alias("first_sent_at")))
 
 
 def first_sends_stream(spark: SparkSession, landing_dir: str, result_path: str,
                        checkpoint_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Each address's first send, corrected when an earlier send lands late.
 
-    Each micro-batch is reduced to its earliest send per address and merged
-    into the result table keeping the earlier time; the table is the state.
+    Each micro-batch adds its earliest send per address to the result table, whose
+    readers keep the earliest of all batches; the table is the state.
     """
     typed = typed_with_event_date(activity_stream(spark, landing_dir, files_per_trigger))
     sends = (typed.filter((F.col("activity_type") == settings.EMAIL_SENT)
                           & F.col("email").isNotNull() & F.col("created_at").isNotNull())
              .select("email", F.col("created_at").alias("first_sent_at")))
-    table = VersionedTable(spark, result_path, FIRST_SENDS)
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        reduced = batch.groupBy("email").agg(F.min("first_sent_at").alias("first_sent_at"))
-        return earliest(["email"], "first_sent_at")(current, reduced)
-
+    table = _earliest_sends(spark, result_path, ["email"], FIRST_SENDS)
     query = (sends.writeStream.option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(batch_sink(table, merge))
+             .foreachBatch(batch_sink(table, table.merge))
              .trigger(availableNow=True).start())
     run_available(query)
     return table.read()
@@ -193,29 +168,30 @@ def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
                    partitions: int | None = None) -> DataFrame:
     """Weekly distinct X leads messaged and replying in tracked sequences, as actions land.
 
-    Streaming de-duplication keeps each (week, lead, kind) once, checkpointed
+    Streaming de-duplication keeps each (sync, week, lead, kind) once, checkpointed
     in the state store, so a micro-batch only carries first sightings and the
-    result table adds them up; repeated rows never raise a count.
+    result table adds them up; repeated rows never raise a count. Counts are kept for
+    every sync date, so the same folder serves any ``as_of`` whose rows have landed.
     """
     use_rocksdb_state(spark)
     as_of = as_date(as_of)
-    tracked = tracked_sequences(sequences, as_of, accounts).select("uuid")
-    acts = action_stream(spark, landing_dir, files_per_trigger)
-    acts = acts.filter((F.col("updated_date") == F.lit(as_of)) & (successful_dm() | reply()))
-    acts = acts.join(tracked, acts["sequence_id"] == tracked["uuid"], "left_semi")
+    tracked = filter_accounts(sequences, accounts).select("uuid", F.col("updated_date").alias("_seen")).distinct()
+    acts = action_stream(spark, landing_dir, files_per_trigger).filter(successful_dm() | reply())
+    acts = acts.join(tracked, (F.col("sequence_id") == F.col("uuid")) & (F.col("updated_date") == F.col("_seen")),
+                     "left_semi")
     kinds = F.array_compact(F.array(F.when(successful_dm(), F.lit("dm")),
                                      F.when(reply(), F.lit("reply"))))
-    firsts = (acts.select(week_ending("created_at").alias("week_ending"), "lead_id",
+    firsts = (acts.select("updated_date", week_ending("created_at").alias("week_ending"), "lead_id",
                           F.explode(kinds).alias("kind"))
-              .dropDuplicates(["week_ending", "lead_id", "kind"]))
+              .dropDuplicates(["updated_date", "week_ending", "lead_id", "kind"]))
     table = VersionedTable(spark, result_path, X_REACH)
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         known = F.col("lead_id").isNotNull()
-        counts = batch.groupBy("week_ending").agg(
+        counts = batch.groupBy("updated_date", "week_ending").agg(
             F.count_if(known & (F.col("kind") == "dm")).alias("unique_x_dms"),
             F.count_if(known & (F.col("kind") == "reply")).alias("x_responses"))
-        return add_counts(["week_ending"], ["unique_x_dms", "x_responses"])(current, counts)
+        return add_counts(["updated_date", "week_ending"], ["unique_x_dms", "x_responses"])(current, counts)
 
     with state_partitions(spark, partitions):
         query = (firsts.writeStream.outputMode("append")
@@ -223,7 +199,7 @@ def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
                  .foreachBatch(batch_sink(table, merge))
                  .trigger(availableNow=True).start())
     run_available(query)
-    return table.read()
+    return table.read().filter(F.col("updated_date") == F.lit(as_of)).drop("updated_date")
 
 
 def daily_report_stream(spark: SparkSession, activity_landing: str, action_landing: str,
@@ -233,11 +209,11 @@ def daily_report_stream(spark: SparkSession, activity_landing: str, action_landi
                         partitions: int | None = None) -> DataFrame:
     """The daily report for ``as_of`` kept current while activities and actions land.
 
-    One activity stream maintains three tables per micro-batch (counts of the
-    report week, the week's earliest send per address, and first sends over all
-    history) and one action stream maintains the X reach. The report row is
+    One activity stream maintains three tables per micro-batch (counts of every
+    week, each week's earliest send per address, and first sends over all history) and one action stream maintains the X reach. The report row is
     assembled from those tables with the batch report's NULL and zero rules.
-    Counts are additive because each landed row reaches exactly one batch.
+    Counts are additive because each landed row reaches exactly one batch. The tables
+    hold all weeks and syncs, so the same folder serves the next days' reports.
     """
     as_of = as_date(as_of)
     week = week_ending_of(as_of)
@@ -245,33 +221,28 @@ def daily_report_stream(spark: SparkSession, activity_landing: str, action_landi
     typed = typed_with_event_date(raw).filter(F.col("created_at").isNotNull())
     rows = typed.select(
         "email", "created_at", "activity_type",
-        (campaign_matches("campaign_name", patterns)
-         & (week_ending("created_at") == F.lit(week))).alias("_in_week"))
+        F.when(campaign_matches("campaign_name", patterns), week_ending("created_at")).alias("week_ending"))
     sends = F.col("activity_type") == settings.EMAIL_SENT
     week_sends_schema = T.StructType([T.StructField("week_ending", T.DateType())] + FIRST_SENDS.fields)
     counts_table = VersionedTable(spark, f"{work_dir}/week_counts", WEEK_COUNTS)
-    sends_table = VersionedTable(spark, f"{work_dir}/week_sends", week_sends_schema)
-    firsts_table = VersionedTable(spark, f"{work_dir}/first_sends", FIRST_SENDS)
+    sends_table = _earliest_sends(spark, f"{work_dir}/week_sends", ["week_ending", "email"], week_sends_schema)
+    firsts_table = _earliest_sends(spark, f"{work_dir}/first_sends", ["email"], FIRST_SENDS)
 
     def week_counts(batch: DataFrame) -> DataFrame:
-        return (batch.filter("_in_week").groupBy(F.lit(week).alias("week_ending"))
-                .agg(*_type_counts()))
-
-    def week_sends(batch: DataFrame) -> DataFrame:
-        return (batch.filter(F.col("_in_week") & sends & F.col("email").isNotNull())
-                .groupBy(F.lit(week).alias("week_ending"), "email")
-                .agg(F.min("created_at").alias("first_sent_at")))
+        return batch.filter("week_ending is not null").groupBy("week_ending").agg(*_type_counts())
 
     def first_sends(batch: DataFrame) -> DataFrame:
-        return (batch.filter(sends & F.col("email").isNotNull())
-                .groupBy("email").agg(F.min("created_at").alias("first_sent_at")))
+        return batch.filter(sends & F.col("email").isNotNull()).withColumnRenamed("created_at", "first_sent_at")
+
+    def week_sends(batch: DataFrame) -> DataFrame:
+        return first_sends(batch).filter("week_ending is not null")
 
     counted = list(settings.COUNTED_TYPES)
     query = (rows.writeStream.option("checkpointLocation", f"{work_dir}/_checkpoints/activities")
              .foreachBatch(multi_sink([
                  (counts_table, week_counts, add_counts(["week_ending"], counted)),
-                 (sends_table, week_sends, earliest(["week_ending", "email"], "first_sent_at")),
-                 (firsts_table, first_sends, earliest(["email"], "first_sent_at")),
+                 (sends_table, week_sends, sends_table.merge),
+                 (firsts_table, first_sends, firsts_table.merge),
              ]))
              .trigger(availableNow=True).start())
     run_available(query)
