@@ -90,9 +90,14 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, slots: int, rank: int = 8,
-          epochs: int = 6, rate: float = 0.1, penalty: float = 1e-5, batch: int = 256,
+          epochs: int = 6, rate: float = 0.1, penalty: float = 1e-5, most: int = 256,
           seed: int = 3) -> FactorisationMachine:
-    """Fit the machine to 0/1 labels by adaptive gradient steps on the logistic loss."""
+    """Fit the machine to 0/1 labels by adaptive gradient steps on the logistic loss.
+
+    Steps use up to ``most`` rows, fewer if there are few rows, so that small sets
+    get enough steps too.
+    """
+    batch = max(8, min(most, len(rows) // 40))
     rng = np.random.default_rng(seed)
     share = float(np.clip(labels.mean(), 0.01, 0.99)) if len(labels) else 0.5
     bias, weights = float(np.log(share / (1 - share))), np.zeros(slots, np.float32)
