@@ -78,10 +78,11 @@ def nearest(forest: PrefixForest, ids: np.ndarray, query_ids: np.ndarray, querie
     return found
 
 
-def needed_share(vectors: np.ndarray, k: int, recall: float, trees: int, queries: int = 200) -> float:
+def needed_share(sample: list[list[float]], k: int, recall: float, trees: int, queries: int = 200) -> float:
     """Share of tree entries to look at so that sampled queries find ``recall`` of their true neighbours."""
-    if len(vectors) <= k + 1:
+    if len(sample) <= k + 1:
         return 1.0
+    vectors = np.array(sample, float)
     forest, ids = PrefixForest(vectors, trees), np.arange(len(vectors))
     asked = ids[:queries]
     truth = nearest(forest, ids, asked, vectors[asked], k, 1.0)
@@ -116,7 +117,7 @@ def search(vectors: DataFrame, is_query, key: str = "vec_id", vector: str = "emb
     rows = usable_vectors(vectors, key, vector).dropDuplicates(["id", "vector"])
     total = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("vector").collect()
-    share = needed_share(np.array([r.vector for r in sample], float).reshape(len(sample), -1), k, recall, trees)
+    share = needed_share([r.vector for r in sample], k, recall, trees)
     blocks, query_blocks = -(-total // block_rows) or 1, -(-total // (20 * query_rows)) or 1
     spread = F.xxhash64("id")
     index = (rows.withColumn("block", F.pmod(spread, F.lit(blocks)).cast("int"))
