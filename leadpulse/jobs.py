@@ -34,6 +34,7 @@ from leadpulse.operators import filters as flt
 from leadpulse.operators import quality as qual
 from leadpulse.operators import sequences as seq
 from leadpulse.plans import anomalies
+from leadpulse.plans import follow_up
 from leadpulse.plans import history as hist
 from leadpulse.plans import reports as rep
 from leadpulse.plans import series as ser
@@ -727,3 +728,26 @@ def daily_metric_anomalies(spark: SparkSession, tables_dir: str, as_of=None) ->
     """Days whose metrics depart sharply from their weekday baseline, up to as_of."""
     as_of = _as_of(spark, tables_dir, as_of)
     return anomalies.daily_metric_anomalies(*_report_inputs(spark, tables_dir), as_of)
+
+
+# What became of the outreach.
+
+def email_step_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per campaign and step: leads mailed, opening, clicking, replying, bouncing and unsubscribing."""
+    return follow_up.email_step_funnel(Tables(spark, tables_dir).activities())
+
+
+def new_lead_reply_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per week of first contact: how many weeks the new leads took to reply."""
+    return follow_up.new_lead_reply_cohorts(Tables(spark, tables_dir).activities())
+
+
+def sends_after_unsubscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emails sent to addresses that had unsubscribed."""
+    return follow_up.sends_after_unsubscribe(Tables(spark, tables_dir).activities())
+
+
+def report_vs_last_week(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each metric of the daily report beside the same days of the previous week."""
+    as_of = _as_of(spark, tables_dir, as_of)
+    return follow_up.report_vs_last_week(*_report_inputs(spark, tables_dir), as_of)

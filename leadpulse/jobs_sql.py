@@ -471,6 +471,27 @@ STREAM_WEEKLY_COUNTS_WITH_CUTOFF = (
     "count(*) FILTER (WHERE NOT kept) AS dropped_rows FROM r GROUP BY week_ending")
 
 # Reference SQL by job name.
+EMAIL_STEP_FUNNEL = (
+    "SELECT campaign_id, sequence_step, " + ", ".join(
+        f"count(DISTINCT CASE WHEN activity_type = 'emails{kind}' THEN email END) AS leads_{kind.lower()}"
+        for kind in ("Sent", "Opened", "Clicked", "Replied", "Bounced", "Unsubscribed"))
+    + " FROM campaign_activities WHERE activity_type IN ('emailsSent', 'emailsOpened', 'emailsClicked', "
+    "'emailsReplied', 'emailsBounced', 'emailsUnsubscribed') GROUP BY ALL")
+NEW_LEAD_REPLY_COHORTS = (
+    f"WITH {ACTS}, firsts AS (SELECT email, min(ts) AS first FROM acts WHERE activity_type = 'emailsSent' "
+    "AND email IS NOT NULL AND ts IS NOT NULL GROUP BY email), "
+    "leads AS (SELECT email, first, (SELECT min(r.ts) FROM acts r WHERE r.email = f.email AND r.ts >= f.first "
+    "AND r.activity_type = 'emailsReplied') AS answered FROM firsts f WHERE EXISTS (SELECT 1 FROM acts a "
+    f"WHERE a.email = f.email AND a.ts = f.first AND a.activity_type = 'emailsSent' AND {_match('a.campaign_name')})) "
+    f"SELECT {_week_end('first')} AS week_ending, CAST(({_week_end('answered')} - {_week_end('first')}) // 7 AS INTEGER) "
+    "AS weeks_to_reply, count(*) AS leads FROM leads GROUP BY ALL")
+SENDS_AFTER_UNSUBSCRIBE = (
+    f"WITH {ACTS}, named AS (SELECT *, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS address FROM acts "
+    "WHERE ts IS NOT NULL AND email IS NOT NULL), "
+    "gone AS (SELECT address, min(ts) AS unsubscribed_at FROM named WHERE activity_type = 'emailsUnsubscribed' GROUP BY 1) "
+    "SELECT DISTINCT activity_id, email, campaign_id, ts AS sent_at, unsubscribed_at FROM named JOIN gone USING (address) "
+    "WHERE activity_type = 'emailsSent' AND ts > unsubscribed_at")
+
 BY_JOB: dict[str, str] = {
     "parse_timestamp": PARSE_TIMESTAMP,
     "to_date": TO_DATE,
@@ -519,6 +540,9 @@ BY_JOB: dict[str, str] = {
     "activity_quality_report": ACTIVITY_QUALITY_REPORT,
     "activities_dedup": ACTIVITIES_DEDUP,
     "duplicate_deliveries": DUPLICATE_DELIVERIES,
+    "email_step_funnel": EMAIL_STEP_FUNNEL,
+    "new_lead_reply_cohorts": NEW_LEAD_REPLY_COHORTS,
+    "sends_after_unsubscribe": SENDS_AFTER_UNSUBSCRIBE,
     "email_identity_variants": EMAIL_IDENTITY_VARIANTS,
     "campaign_name_audit": CAMPAIGN_NAME_AUDIT,
     "stale_sequence_report": STALE_SEQUENCE_REPORT,

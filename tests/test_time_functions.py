@@ -27,7 +27,7 @@ def test_parse_accepts_two_shapes_and_rejects_everything_else(spark):
         ("2024-02-30 10:00:00", None), ("2024-01-01 10:00:60", None),
         ("0000-01-01 00:00:00", None), ("2024-10-02", None),
         ("2024-10-02T09:30:00", None), ("2024-10-02 09:30:00.125", None),
-        ("2024-10-02 09:30:00Z", None), (" 2024-10-02 09:30:00", None),
+        ("2024-10-02 09:30:00\n", None), ("2024-10-02 09:30:00Z", None), (" 2024-10-02 09:30:00", None),
         ("2024-02-29 23:59:59", dt.datetime(2024, 2, 29, 23, 59, 59)),
     ]
     df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
