@@ -122,7 +122,7 @@ def scoped_rows(activities: DataFrame,
     """Valid-time rows of matching campaigns, optionally within [first, last] dates,
     labelled with their week_ending."""
     ts = F.col("created_at")
-    cond = ts.isNotNull() & campaign_matches("campaign_name", patterns)
+    cond = ts.isNotNull()
     if first is not None:
         cond = cond & (ts >= ntz_literal(first))
         if "event_date" in activities.columns:
@@ -133,6 +133,7 @@ def scoped_rows(activities: DataFrame,
             cond = cond & (F.col("event_date") <= F.lit(last))
     if midnight_only:
         cond = cond & is_midnight(ts)
+    cond = cond & campaign_matches("campaign_name", patterns)
     return activities.filter(cond).withColumn("week_ending", week_ending(ts))
 
 
