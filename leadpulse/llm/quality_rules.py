@@ -193,7 +193,8 @@ def learn_rules(counts: np.ndarray, bad: np.ndarray, max_rules: int = 12, max_co
                             best, found = gain, Condition(name, above, float(cut))
             if found is None:
                 break
-            rule.append(found)
+            # A later threshold on the same side of a feature is the tighter one.
+            rule = [c for c in rule if (c.feature, c.above) != (found.feature, found.above)] + [found]
             fits = covers(rule) & left & ~pruning
 
         def worth(conditions: list[Condition]) -> float:
