@@ -21,13 +21,9 @@ from leadpulse.functions.time import (
     add_days as add_days_expr,
     as_date,
     day_of_week as day_of_week_expr,
-    lookback_start,
-    ntz_literal,
     parse_wall_time,
     to_utc,
     week_ending as week_ending_expr,
-    week_ending_of,
-    week_start_of,
 )
 from leadpulse.operators import campaigns as camp
 from leadpulse.operators import filters as flt

@@ -210,8 +210,9 @@ def daily_report_stream(spark: SparkSession, activity_landing: str, action_landi
     """The daily report for ``as_of`` kept current while activities and actions land.
 
     One activity stream maintains three tables per micro-batch (counts of every
-    week, each week's earliest send per address, and first sends over all history) and one action stream maintains the X reach. The report row is
-    assembled from those tables with the batch report's NULL and zero rules.
+    week, each week's earliest send per address, and first sends over all history)
+    and one action stream maintains the X reach. The report row is assembled from
+    those tables with the batch report's NULL and zero rules.
     Counts are additive because each landed row reaches exactly one batch. The tables
     hold all weeks and syncs, so the same folder serves the next days' reports.
     """

@@ -6,7 +6,6 @@ import datetime as dt
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadpulse import jobs
 from leadpulse.session import job_dir
@@ -89,8 +88,11 @@ def test_one_stream_folder_serves_reports_of_two_weeks(spark, folder):
     root, land = folder
     args = (f"{root}/campaign_activities.parquet", f"{root}/sequence_actions.parquet")
     later = dt.date(2024, 10, 9)
-    run = lambda day: tuple(streams.daily_report_stream(
-        spark, *args, spark.read.parquet(f"{root}/outreach_sequences.parquet"), day, f"{root}/_work", partitions=2).first())
+
+    def run(day):
+        known = spark.read.parquet(f"{root}/outreach_sequences.parquet")
+        return tuple(streams.daily_report_stream(spark, *args, known, day, f"{root}/_work", partitions=2).first())
+
     assert run(DAY) == (DAY, 1, 1, 1, 0, 0, 1, 0)
     land([(6, "2024-10-08 09:00:00", "emailsSent", "n@x.example", "Web3 one", "c", at(9, 9))])
     actions(spark, [(5, 9, "s", dt.datetime(2024, 10, 8), "SEND_TWITTER_DM", "SUCCESS", "REPLIED", later)]
