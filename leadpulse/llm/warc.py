@@ -92,7 +92,7 @@ def write_archives(pages: DataFrame, path: str, written_at: dt.datetime, min_byt
     ]
     (rows.withColumn("block", block)
      .select(F.concat(F.lit("WARC/1.1" + END), *head, F.lit(END), F.col("block")).alias("record"))
-     .write.option("lineSep", RECORD_END).option("compression", compression).option("maxRecordsPerFile", records_per_file).text(path))
+     .write.options(lineSep=RECORD_END, compression=compression, maxRecordsPerFile=records_per_file).text(path))
 
 
 def fields_of(head: bytes) -> dict[str, str]:
