@@ -69,7 +69,7 @@ class Runs:
     follow the longest text. A run cut by a segment's end is merely settled later.
     """
 
-    def __init__(self, data: bytes, sizes: np.ndarray, length: int, segment: int = 1 << 20):
+    def __init__(self, data: bytes, sizes: np.ndarray, length: int, segment: int = 1 << 19):
         self.data, self.length = np.frombuffer(data, np.uint8), length
         self.fingerprints = Fingerprints(segment + length)
         piece = length // 2
