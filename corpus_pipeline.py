@@ -32,8 +32,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    return keep_one_of_each(docs)
+    """One document of every group that shares four fifths of its five-word sequences."""
+    return keep_one_of_each(docs, width=5, percent=80)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -19,7 +19,15 @@ def test_every_stage_takes_effect(spark, small_dir):
     good, unique, cut, redacted, packed = results
     assert all(result.dtypes == columns for result in results[:4])
     assert 0 < good.count() < read_table(spark, small_dir, "documents").count()
-    assert near_duplicates(unique).where("component_id <> doc_id").count() == 0
+    assert near_duplicates(unique, width=5, percent=80).where("component_id <> doc_id").count() == 0
     assert cut.count() == redacted.count() == packed.count() == unique.count()
     assert cut.where(F.col("n_chars") != F.length("text")).count() == 0
     assert not any(strict_spans(row.text or "") for row in redacted.select("text").collect())
+
+
+def test_near_copies_with_a_few_changed_words_go(spark, small_dir):
+    words = [f"w{i}" for i in range(200)]
+    changed = [f"{word}x" if i in (40, 80, 120, 160) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
+    # They share 176 of 216 five-word sequences (81 %) and 186 of 210 three-word ones (89 %).
+    assert {row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, docs, small_dir).collect()} == {1, 3}
