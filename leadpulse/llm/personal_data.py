@@ -2,16 +2,19 @@
 
 Four strict formats are always personal data. Around them, loose generators
 propose many more spans, which may overlap: addresses with spaced or spelled-out
-signs, numbers with unusual separators. Boosted trees, fitted to strict matches
-against loose proposals that fail every rule, rate each proposal by its shape and
-surroundings; those above a calibrated threshold are added.
+signs, numbers without a plus or with unusual separators. Boosted trees rate each
+proposal by its shape and surroundings; those above a calibrated threshold are added.
+They learn from strict matches, from the same matches rewritten in loose forms, and
+from numbers and signs known to be harmless, such as dates or failed check digits.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,8 @@ Span = tuple[str, int, int]
 # The strict formats. Possessive repeats and the look-behinds change no match;
 # they keep very long runs of digits or letters from being tried at every place.
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
-DIGIT, SIGN = re.compile("[0-9]"), re.compile("@|[0-9]{2}|at[)\\]]")
+LETTERS = LOCAL[:52]
+DIGIT, SIGN = re.compile("[0-9]"), re.compile(r"@|[0-9]{2}|[aA][tT][)\]]|\x20(?:dot|DOT)\x20")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
@@ -34,13 +38,24 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # What the loose generators propose for each kind.
 LOOSE = {
-    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}\x20?(?:@|\(at\)|\[at\])\x20?"
-                        r"[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|\(dot\)|\[dot\])\x20?[A-Za-z0-9-]{1,63}){1,6}"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}"
+                        r"(?:\x20?(?:@|[(\[](?:at|AT)[)\]])\x20?|\x20(?:at|AT)\x20(?=[A-Za-z0-9-]{1,63}\x20(?:dot|DOT)\x20))"
+                        r"[A-Za-z0-9-]{1,63}(?:(?:\.|\x20\.\x20|\x20?[(\[](?:dot|DOT)[)\]]\x20?|\x20(?:dot|DOT)\x20)"
+                        r"[A-Za-z0-9-]{1,63}){1,6}"),
     "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?:\x20?[.,]\x20?[0-9]{1,3}){3}(?![0-9])"),
-    "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[\x20./_-]{0,2}[0-9]){8,15}(?![0-9])"),
+    "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[\x20./_-]{0,3}[0-9]){8,15}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9])(?:\+|00)?\(?[0-9]{1,4}\)?(?:[\x20()./-]{0,2}[0-9]){6,12}(?![0-9])"),
 }
 
+# Numbers as they stand in any text: dates, amounts, years, sizes, rows, book numbers and plain digits.
+ORDINARY = re.compile(
+    r"[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{2,4}(?:\x20[0-9]{1,2})?|[0-9]{4}([./-])[0-9]{1,2}\2[0-9]{1,2}(?:\x20[0-9]{1,2})?|"
+    r"[0-9]{1,3}([\x20.])[0-9]{3}(?:\3[0-9]{3})*|[0-9]+\.[0-9]+(?:\x20[0-9]+\.[0-9]+)*|(?:1[5-9]|20)[0-9]{2}[-/\x20]{1,3}(?:1[5-9]|20)[0-9]{2}|"
+    r"[0-9]{4}\x20[0-9]{4}|[0-9]{3}(?:/[0-9]{3}){2}|[0-9]{1,2}(?:\x20[0-9]{1,2}){3,}|97[89](?:[\x20-][0-9]+){4}|(?!00)[0-9]+")
+# Words that announce a phone number, with up to two short words after them.
+CALL = re.compile(r"\b(?:t[eé]l|phone|call|cell|mobil|fax|sms|whatsapp|dial|m[oó]vil|llam|appel|anruf)\w*"
+                  r"(?:\W{1,3}\w{1,4}){0,2}\W{1,3}$", re.IGNORECASE)
+
 
 def luhn(digits: str) -> bool:
     """Whether the check digit of a card number is right."""
@@ -95,7 +110,8 @@ def proposals(text: str) -> Iterator[Span]:
 
 FEATURES = ("kind", "length", "digits", "letters", "separators", "kinds of separators", "groups",
             "longest group", "plus", "at sign", "dots", "brackets", "largest part", "check digit",
-            "letter before", "letter after", "colon before", "line start")
+            "letter before", "letter after", "colon before", "line start", "harmless", "call before",
+            "letters at the end")
 
 
 def describe(text: str, span: Span) -> list[float]:
@@ -111,9 +127,88 @@ def describe(text: str, span: Span) -> list[float]:
         len(groups), max(map(len, groups), default=0), body.startswith("+"), "@" in body, body.count("."),
         "(" in body or "[" in body, max((int(g) for g in groups if len(g) < 10), default=0),
         bool(number) and luhn(number), before[-1:].isalpha(), after[:1].isalpha(), ":" in before, not before.strip(),
+        harmless(text, span), announced(text, start), len(body) - len(body.rstrip(LETTERS)),
     ]
 
 
+def announced(text: str, start: int) -> bool:
+    """Whether the words before a place announce a phone number."""
+    return bool(CALL.search(text[max(0, start - 24):start]))
+
+
+def harmless(text: str, span: Span) -> bool:
+    """Whether a proposal that overlaps no strict span is surely no personal data."""
+    kind, start, end = span
+    body = text[start:end]
+    number = digits_of(body)
+    if kind == "email":
+        return len(body) - len(body.rstrip(LETTERS)) < 2
+    if kind == "ip":
+        return "," in body or max(map(int, re.findall("[0-9]+", body))) > 255
+    if kind == "card":
+        return len(number) < 15 or not luhn(number)
+    # After words like "call", plain digits and groups of them are a phone number.
+    plain = body.replace(" ", "") == number
+    return len(number) > 15 or bool(ORDINARY.fullmatch(body)) and not (plain and announced(text, start))
+
+
+def grouped(digits: str, sign: str) -> str:
+    return sign.join(digits[at:at + 4] for at in range(0, len(digits), 4))
+
+
+def loosened(kind: str, body: str, rng: random.Random) -> tuple[str, str]:
+    """A strict match rewritten in a loose form, and words that belong before it."""
+    if kind == "email":
+        at = rng.choice([" @ ", " (at) ", "(at)", " [at] ", "[at]", " at "])
+        dot = " dot " if at == " at " else rng.choice([".", at.replace("at", "dot").replace("@", ".")])
+        name, domain = body.split("@")
+        return "", name + at + domain.replace(".", dot)
+    if kind == "ip":
+        return "", body.replace(".", " . ")
+    if kind == "card":
+        return "", grouped(digits_of(body), rng.choice([".", "/", "_", "  ", "--", " - ", " / "]))
+    number = digits_of(body)
+    local = f"{number[-10:-7]}-{number[-7:-4]}-{number[-4:]}"
+    return rng.choice([
+        ("", body[1:]), ("", "00" + body[1:]), ("", re.sub(r"[\x20()-]+", ".", body[1:])),
+        ("", re.sub(r"[\x20()-]+", " ", body[1:])), ("", local), ("", local.replace("-", ".")),
+        ("", f"({local[:3]}) {local[4:]}"), ("call ", number), ("tel: ", number),
+        ("tel. ", " ".join(re.findall("..", "0" + number[-9:])))])
+
+
+def ordinary(kind: str, rng: random.Random) -> str:
+    """Something harmless that the generator of a kind proposes."""
+    some = lambda least, most: str(rng.randint(least, most))
+    if kind == "email":
+        return f"{some(1, 99)} @ {some(1, 99)}.{some(10, 99)}"
+    if kind == "ip":
+        return rng.choice([", ", ","]).join(some(1, 255) for _ in range(4))
+    if kind == "card":
+        number = some(10**15, 10**16 - 1)
+        wrong = number if not luhn(number) else number[:-1] + str((int(number[-1]) + 1) % 10)
+        return grouped(wrong, rng.choice(["", " ", "-", ".", "/", "_", "  ", " - "]))
+    sign = rng.choice("./-")
+    return rng.choice([
+        sign.join([some(10, 28), some(10, 12), some(1900, 2099)]), sign.join([some(1900, 2099), some(10, 12), some(10, 28)]),
+        some(10**7, 10**12), f"{some(1, 999)} {some(100, 999)} {some(100, 999)}", f"{some(1900, 1999)}-{some(2000, 2099)}",
+        f"978-{some(0, 9)}-{some(100, 999)}-{some(10000, 99999)}-{some(0, 9)}", " ".join(some(1, 99) for _ in range(7)),
+        f"{some(1, 99)}.{some(1000, 99999)} {some(1, 99)}.{some(1000, 99999)}", f"{some(1000, 9999)} {some(1000, 9999)}",
+        "/".join(some(100, 999) for _ in range(3))])
+
+
+def examples(rng: random.Random, count: int = 100) -> Iterator[str]:
+    """Made-up strict matches, so that every kind is known even if the texts hold none."""
+    some = lambda least, most: str(rng.randint(least, most))
+    for _ in range(count):
+        before = rng.choice(["", "see ", "so it was ", "contact: ", "and (", "\n"])
+        start = some(10**14, 10**15 - 1)
+        name, host = rng.choice(["jo", "ann.lee", "info", "k"]), rng.choice(["mail.example.org", "example.com", "example.de"])
+        yield f"{before}{name}{some(1, 99)}@{host} now"
+        yield f"{before}{'.'.join(some(0, 255) for _ in range(4))} now"
+        yield before + next(start + str(last) for last in range(10) if luhn(start + str(last))) + " now"
+        yield f"{before}+{some(1, 99)} {rng.choice(['({})', '{}']).format(some(100, 999))} {some(100, 999)}-{some(1000, 9999)} now"
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """Additive trees of depth two: each holds three tests and four leaf values."""
@@ -194,19 +289,33 @@ class Detector:
 
 
 def fit(texts: list[str], precision: float = 0.99) -> Detector:
-    """Learn from texts: proposals that overlap a strict span of their kind against those that overlap none.
+    """Learn from texts: strict matches and their loose forms against harmless proposals.
 
-    A third of the proposals only calibrates: per kind the threshold is the lowest
-    margin above which ``precision`` of them are right, or infinite if none is.
+    Proposals that are neither teach nothing. A third of the cases only calibrates: per
+    kind the threshold is the lowest margin above which ``precision`` of them are right,
+    or infinite if none is.
     """
-    x, y = [], []
-    for text in texts:
+    rng, x, y = random.Random(0), [], []
+
+    def learn(text: str, span: Span, right: bool) -> None:
+        x.append(describe(text, span))
+        y.append(right)
+
+    for text in chain(examples(rng), texts):
         strict = strict_spans(text)
         for span in proposals(text):
             same = [s[0] == span[0] for s in strict if s[1] < span[2] and span[1] < s[2]]
-            if any(same) or not same:
-                x.append(describe(text, span))
-                y.append(any(same))
+            if any(same) or not same and harmless(text, span):
+                learn(text, span, any(same))
+        for kind, start, end in strict:
+            before, after = text[max(0, start - 24):start], text[end:end + 2]
+            for right, (lead, form) in ((True, loosened(kind, text[start:end], rng)), (False, ("", ordinary(kind, rng)))):
+                changed, place = before + lead + form + after, len(before + lead)
+                whole = kind, place, place + len(form)
+                for span in proposals(changed):
+                    known = harmless(changed, span)
+                    if known or right and span == whole:
+                        learn(changed, span, not known)
     x, y = np.array(x, float).reshape(-1, len(FEATURES)), np.array(y, float)
     held = np.arange(len(x)) % 3 == 0
     trees = boost(x[~held], y[~held])

@@ -8,6 +8,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from leadpulse.llm.personal_data import BoostedTrees, Detector, find_spans, fit, learn_detector, redact, strict_spans
 
 PLAIN = {
@@ -62,12 +64,35 @@ def made_up_texts() -> list[str]:
 def test_trees_add_close_relatives_and_leave_ordinary_numbers():
     detector = fit(made_up_texts())
     found = lambda text: [span for span, strict in detector.spans(text) if not strict]
-    assert found("write to b7 @ mail3.example.com today") or detector.thresholds["email"] == float("inf")
+    assert found("write to b7 @ mail3.example.com today")
     assert not found("order 482910473829 of 3/4/2001")
     spans = [s[1:] for s, _ in detector.spans("a@b.co +1 555 010 9999, c (at) d.org")]
     assert all(a[1] <= b[0] or b[1] <= a[0] for i, a in enumerate(spans) for b in spans[:i])
 
 
+LOOSE_FORMS = {
+    "email": ["ann (at) host (dot) org", "ann(at)host.org", "ann [at] mail [dot] host [dot] org", "ann @ host.org", "ann at host dot org"],
+    "ip": ["10 . 20 . 30 . 40"],
+    "card": ["4111.1111.1111.1111", "4111/1111/1111/1111", "4111_1111_1111_1111", "4111  1111  1111  1111", "4111 - 1111 - 1111 - 1111"],
+    "phone": ["1 (555) 010-9999", "001 555 010 9999", "1.555.010.9999", "(555) 010-9999", "555-010-9999"],
+}
+HARMLESS = ["28/12/2001", "2024-10-28", "482910473829", "12 345 678", "1999-2004", "4111.1111.1111.1112", "4111111111111112",
+            "978-3-161-48410-0", "12 @ 3.50", "10, 20, 30, 40", "12 15 18 22 31 44 7", "48.85661 2.352222", "100/200/300", "token 2100a60029d9170161913193002631848f5d"]
+
+
+@pytest.mark.parametrize("texts", [[], made_up_texts(), [f"so {form} it is" for forms in LOOSE_FORMS.values() for form in forms] * 50],
+                         ids=["no texts", "strict forms", "many loose forms"])
+def test_every_loose_form_is_found_however_common_it_is(texts):
+    detector = fit(texts)
+    for kind, forms in LOOSE_FORMS.items():
+        for form in forms:
+            assert detector.spans(f"You get it: {form}. Then go") == [((kind, 12, 12 + len(form)), False)], form
+            assert detector.spans(f"so {form} it is") == [((kind, 3, 3 + len(form)), False)], form
+    assert detector.spans("call me on 5550109999 now") == [(("phone", 11, 21), False)]
+    for text in HARMLESS:
+        assert detector.spans(f"so {text} it is") == [], text
+
+
 def test_spans_and_redaction_of_a_table(spark):
     docs = spark.createDataFrame([(1, "é a@b.co, 10.0.0.1", "k"), (None, None, None), (3, "", "k"), (3, "", "k")],
                                  "doc_id long, text string, spans string")
