@@ -32,6 +32,8 @@ from leadpulse.operators import sequences as seq
 from leadpulse.plans import anomalies
 from leadpulse.plans import follow_up
 from leadpulse.plans import history as hist
+from leadpulse.plans import nightly
+from leadpulse.plans import reply_scores
 from leadpulse.plans import reports as rep
 from leadpulse.plans import series as ser
 from leadpulse.plans import state
@@ -588,11 +590,11 @@ def default_backfill_start(end: dt.date) -> dt.date:
     return dt.date(year, month, 1)
 
 
-def _input_state(activities: DataFrame, actions: DataFrame) -> str:
+def _input_state(activities: DataFrame, actions: DataFrame, sequences: DataFrame) -> str:
     """A name for the rows that have arrived so far: their numbers and latest times."""
-    a = activities.agg(F.count("*"), F.max(F.unix_micros("ingested_at"))).first()
-    x = actions.agg(F.count("*"), F.max("updated_date")).first()
-    return "/".join(map(str, (*a, *x)))
+    latest = (F.max(F.unix_micros("ingested_at")), F.max("updated_date"), F.max("updated_date"))
+    found = [table.agg(F.count("*"), last).first() for table, last in zip((activities, actions, sequences), latest)]
+    return "/".join(str(value) for row in found for value in row)
 
 
 def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -611,10 +613,42 @@ def report_backfill(spark: SparkSession, tables_dir: str, start=None, end=None,
     days = rep.date_range(start, end)
     firsts = _first_sends(spark, tables_dir, first_sends_dir, reused=len(days) > chunk_days)
     hist.backfill(spark, lambda part: rep.as_daily(rep.reports_for_dates(*inputs, part, firsts)),
-                  days, path, hist.DAILY_SCHEMA, chunk_days, _input_state(*inputs[:2]))
+                  days, path, hist.DAILY_SCHEMA, chunk_days, _input_state(*inputs))
     return _stored(spark, path, hist.DAILY_SCHEMA, days)
 
 
+def nightly_report_runs(spark: SparkSession, tables_dir: str, start=None, end=None,
+                        store_dir: str | None = None) -> DataFrame:
+    """What every scheduled run of the nights in [start, end] reported, given what had arrived by then.
+
+    Without dates, the week up to the latest sync. Each run is kept in a history of its
+    own; the daily history keeps a night's last run. Repeating nights replaces them.
+    """
+    end = _as_of(spark, tables_dir, end)
+    start = as_date(start) if start is not None else end - dt.timedelta(days=6)
+    root = store_dir or store_path(spark, tables_dir, "nightly_runs")
+    runs = nightly.nightly_runs(*_report_inputs(spark, tables_dir), start, end)
+    runs = rep.as_daily(runs, "run_at")
+    # A few rows a night.
+    runs = spark.createDataFrame(runs.collect(), runs.schema)
+    hist.write_partitions(runs, f"{root}/runs")
+    last = runs.groupBy("as_of").agg(F.max("run_at").alias("run_at"))
+    hist.write_partitions(runs.join(last, ["as_of", "run_at"]).drop("run_at"), f"{root}/daily_report")
+    return runs
+
+
+def lead_reply_scores(spark: SparkSession, tables_dir: str, cutoff=None, horizon_days: int = 28) -> DataFrame:
+    """(email, score, replied): how likely each lead mailed before ``cutoff`` is to reply from then on.
+
+    Without a cutoff, 30 days before the latest sync, so that the outcome can be seen.
+    """
+    cutoff = as_date(cutoff) if cutoff is not None else latest_sync_date(spark, tables_dir) - dt.timedelta(days=30)
+    path = job_dir(spark, "lead_histories", unique=True)
+    histories = reply_scores.lead_histories(Tables(spark, tables_dir).activities(), cutoff, horizon_days)
+    histories.write.parquet(path)
+    return reply_scores.reply_scores(spark.read.schema(histories.schema).parquet(path))
+
+
 # Scans.
 
 def scan_campaign_activities(spark: SparkSession, tables_dir: str,

@@ -436,6 +436,29 @@ REPORT_BACKFILL = reports_for_dates_sql(
     f"SELECT CAST(unnest(generate_series(CAST(date_trunc('month', {AS_OF} - INTERVAL 3 MONTH) AS DATE), "
     f"{AS_OF}, INTERVAL 1 DAY)) AS DATE) AS d")
 
+# Every run of a week of nights sees only the rows that had arrived by then.
+_NIGHTS = f"SELECT CAST(unnest(generate_series({AS_OF} - INTERVAL 6 DAY, {AS_OF}, INTERVAL 1 DAY)) AS DATE) AS d"
+NIGHTLY_REPORT_RUNS = (
+    f"WITH {ACTS}, runs AS (SELECT d, timezone('UTC', d + to_minutes(5 * k)) AS run_at "
+    f"FROM ({_NIGHTS}), (SELECT unnest(range(12)) AS k)), "
+    "seen AS (SELECT run_at, d, acts.* FROM runs JOIN acts ON ingested_at <= run_at WHERE ts IS NOT NULL), "
+    "firsts AS (SELECT run_at, email, min(ts) AS first_sent_at FROM seen "
+    "WHERE activity_type = 'emailsSent' AND email IS NOT NULL GROUP BY ALL), "
+    "w AS (SELECT run_at, count(*) FILTER (WHERE activity_type = 'emailsSent') AS emails_sent, "
+    "count(*) FILTER (WHERE activity_type = 'emailsReplied') AS replies, "
+    f"count(DISTINCT email) FILTER (WHERE {_IS_FIRST}) AS new_leads, "
+    "count(*) FILTER (WHERE activity_type = 'linkedinSent') AS li_requests_sent, "
+    "count(*) FILTER (WHERE activity_type = 'linkedinInviteDone') AS li_messages_sent "
+    "FROM seen LEFT JOIN firsts USING (run_at, email) "
+    f"WHERE {_MATCH} AND {_week_end('ts')} = {_week_end('d')} GROUP BY run_at) "
+    "SELECT run_at, runs.d AS as_of, emails_sent AS total_emails_sent, replies AS total_replies, "
+    "new_leads AS total_unique_leads, li_requests_sent AS total_li_requests_sent, "
+    "li_messages_sent AS total_li_messages_sent, r.total_unique_x_dms, r.total_x_responses "
+    f"FROM runs LEFT JOIN w USING (run_at) JOIN ({reports_for_dates_sql(_NIGHTS)}) r ON r.as_of = runs.d")
+
+STREAM_REPORT_HISTORY = reports_for_dates_sql(
+    f"SELECT CAST(unnest(generate_series({AS_OF} - INTERVAL 12 DAY, {AS_OF}, INTERVAL 1 DAY)) AS DATE) AS d")
+
 SCAN_CAMPAIGN_ACTIVITIES = (
     f"WITH {ACTS} SELECT activity_id, ts AS created_at, activity_type, email, campaign_id, "
     "campaign_name, sequence_step, email_subject, reply_text, ingested_at FROM acts")
@@ -563,6 +586,7 @@ BY_JOB: dict[str, str] = {
     "report_message": REPORT_MESSAGE,
     "scheduled_reports": SCHEDULED_REPORTS,
     "report_backfill": REPORT_BACKFILL,
+    "nightly_report_runs": NIGHTLY_REPORT_RUNS,
     "scan_campaign_activities": SCAN_CAMPAIGN_ACTIVITIES,
     "scan_sequence_actions": SCAN_SEQUENCE_ACTIONS,
     "scan_sequences": SCAN_SEQUENCES,
@@ -579,4 +603,5 @@ STREAM_RESULTS: dict[str, str] = {
     "stream_first_sends": FIRST_SEND_BY_LEAD,
     "stream_x_reach": X_WEEKLY_SERIES,
     "stream_daily_report": DAILY_REPORT,
+    "stream_report_history": STREAM_REPORT_HISTORY,
 }

@@ -217,9 +217,9 @@ def reports_for_dates(activities: DataFrame, actions: DataFrame, sequences: Data
                     F.coalesce("x_responses", zero).alias("x_responses")))
 
 
-def as_daily(report: DataFrame) -> DataFrame:
-    """Neutral report columns under the daily names and order."""
-    return report.select("as_of", *[F.col(n).alias(_DAILY_FROM_NEUTRAL[n]) for n in NEUTRAL_COLUMNS])
+def as_daily(report: DataFrame, *keys: str) -> DataFrame:
+    """Neutral report columns under the daily names and order, after ``keys`` and the date."""
+    return report.select(*keys, "as_of", *[F.col(n).alias(_DAILY_FROM_NEUTRAL[n]) for n in NEUTRAL_COLUMNS])
 
 
 def as_weekly(report: DataFrame) -> DataFrame:

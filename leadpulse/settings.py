@@ -54,3 +54,7 @@ DM_ACTION = "SEND_TWITTER_DM"
 DM_SUCCESS = "SUCCESS"
 DM_FAILED = "FAILED"
 REPLY_TRIGGER = "REPLIED"
+
+# The nightly schedule: runs from midnight UTC on, and the minutes between them.
+RUNS_A_NIGHT = 12
+MINUTES_BETWEEN_RUNS = 5

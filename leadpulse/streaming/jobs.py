@@ -17,7 +17,9 @@ from pyspark.sql import types as T
 from leadpulse import settings
 from leadpulse.functions.time import as_date, campaign_matches, week_ending, week_ending_of
 from leadpulse.operators.filters import filter_accounts, reply, successful_dm
-from leadpulse.plans.reports import one_row
+from leadpulse.operators.sequences import dm_flag, reply_flag
+from leadpulse.plans.history import DAILY_SCHEMA, read_history, write_partitions
+from leadpulse.plans.reports import as_daily, date_range, dates_frame, one_row
 from leadpulse.plans.series import week_close
 from leadpulse.plans.state import BatchTable, VersionedTable
 from leadpulse.sources import schemas
@@ -52,6 +54,12 @@ X_REACH = T.StructType([
     T.StructField("unique_x_dms", T.LongType()),
     T.StructField("x_responses", T.LongType()),
 ])
+SYNCED_LEADS = T.StructType([
+    T.StructField("updated_date", T.DateType()),
+    T.StructField("lead_id", T.LongType()),
+    T.StructField("messaged", T.IntegerType()),
+    T.StructField("replied", T.IntegerType()),
+])
 
 
 def _type_counts(kept=None):
@@ -202,22 +210,15 @@ def x_reach_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame,
     return table.read().filter(F.col("updated_date") == F.lit(as_of)).drop("updated_date")
 
 
-def daily_report_stream(spark: SparkSession, activity_landing: str, action_landing: str,
-                        sequences: DataFrame, as_of: dt.date | str, work_dir: str,
-                        patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
-                        files_per_trigger: int | None = None,
-                        partitions: int | None = None) -> DataFrame:
-    """The daily report for ``as_of`` kept current while activities and actions land.
+def report_tables_stream(spark: SparkSession, activity_landing: str, work_dir: str,
+                         patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
+                         files_per_trigger: int | None = None) -> tuple[VersionedTable, BatchTable, BatchTable]:
+    """The tables behind the campaign metrics, brought up to date with all landed activities.
 
-    One activity stream maintains three tables per micro-batch (counts of every
-    week, each week's earliest send per address, and first sends over all history)
-    and one action stream maintains the X reach. The report row is assembled from
-    those tables with the batch report's NULL and zero rules.
-    Counts are additive because each landed row reaches exactly one batch. The tables
-    hold all weeks and syncs, so the same folder serves the next days' reports.
+    One stream maintains counts of every week, each week's earliest send per address,
+    and first sends over all history. Counts are additive because each landed row
+    reaches exactly one batch.
     """
-    as_of = as_date(as_of)
-    week = week_ending_of(as_of)
     raw = activity_stream(spark, activity_landing, files_per_trigger)
     typed = typed_with_event_date(raw).filter(F.col("created_at").isNotNull())
     rows = typed.select(
@@ -238,15 +239,33 @@ def daily_report_stream(spark: SparkSession, activity_landing: str, action_landi
     def week_sends(batch: DataFrame) -> DataFrame:
         return first_sends(batch).filter("week_ending is not null")
 
-    counted = list(settings.COUNTED_TYPES)
     query = (rows.writeStream.option("checkpointLocation", f"{work_dir}/_checkpoints/activities")
              .foreachBatch(multi_sink([
-                 (counts_table, week_counts, add_counts(["week_ending"], counted)),
+                 (counts_table, week_counts, add_counts(["week_ending"], list(settings.COUNTED_TYPES))),
                  (sends_table, week_sends, sends_table.merge),
                  (firsts_table, first_sends, firsts_table.merge),
              ]))
              .trigger(availableNow=True).start())
     run_available(query)
+    return counts_table, sends_table, firsts_table
+
+
+def daily_report_stream(spark: SparkSession, activity_landing: str, action_landing: str,
+                        sequences: DataFrame, as_of: dt.date | str, work_dir: str,
+                        patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
+                        files_per_trigger: int | None = None,
+                        partitions: int | None = None) -> DataFrame:
+    """The daily report for ``as_of`` kept current while activities and actions land.
+
+    The report row is assembled from the tables of :func:`report_tables_stream` and the
+    X reach, with the batch report's NULL and zero rules. They hold all weeks and syncs,
+    so the same folder serves the next days' reports.
+    """
+    as_of = as_date(as_of)
+    week = week_ending_of(as_of)
+    counted = list(settings.COUNTED_TYPES)
+    counts_table, sends_table, firsts_table = report_tables_stream(spark, activity_landing, work_dir, patterns,
+                                                                   files_per_trigger)
     reach = x_reach_stream(spark, action_landing, sequences, as_of, f"{work_dir}/x_reach",
                            f"{work_dir}/_checkpoints/x_reach", files_per_trigger=files_per_trigger,
                            partitions=partitions)
@@ -272,3 +291,68 @@ def daily_report_stream(spark: SparkSession, activity_landing: str, action_landi
         F.col("li_messages_sent").alias("total_li_messages_sent"),
         F.coalesce("unique_x_dms", zero).alias("total_unique_x_dms"),
         F.coalesce("x_responses", zero).alias("total_x_responses"))
+
+
+def synced_leads_stream(spark: SparkSession, landing_dir: str, sequences: DataFrame, work_dir: str,
+                        accounts: Iterable[int] = settings.TRACKED_ACCOUNTS,
+                        files_per_trigger: int | None = None) -> BatchTable:
+    """Per sync date, the X leads that its report counts, as messaged or as having replied.
+
+    These are the leads of tracked sequences with a message or reply in the week of the
+    sync. The table itself is the state: a lead that lands again changes nothing, and a
+    sync that no report asks for any more is never read.
+    """
+    tracked = filter_accounts(sequences, accounts).select("uuid", F.col("updated_date").alias("_seen")).distinct()
+    acts = (action_stream(spark, landing_dir, files_per_trigger)
+            .filter(F.col("lead_id").isNotNull() & (successful_dm() | reply())
+                    & (week_ending("created_at") == week_ending("updated_date"))))
+    acts = acts.join(tracked, (F.col("sequence_id") == F.col("uuid")) & (F.col("updated_date") == F.col("_seen")),
+                     "left_semi")
+    leads = acts.select("updated_date", "lead_id", dm_flag().alias("messaged"), reply_flag().alias("replied"))
+    table = BatchTable(spark, f"{work_dir}/synced_leads", SYNCED_LEADS, lambda rows: rows.groupBy("updated_date", "lead_id").agg(
+        F.max("messaged").alias("messaged"), F.max("replied").alias("replied")))
+    query = (leads.writeStream.option("checkpointLocation", f"{work_dir}/_checkpoints/synced_leads")
+             .foreachBatch(batch_sink(table, table.merge)).trigger(availableNow=True).start())
+    run_available(query)
+    return table
+
+
+def report_history_stream(spark: SparkSession, activity_landing: str, action_landing: str, sequences: DataFrame,
+                          start: dt.date | str, end: dt.date | str | None, work_dir: str, history_path: str,
+                          patterns: Iterable[str] = settings.CAMPAIGN_PATTERNS,
+                          accounts: Iterable[int] = settings.TRACKED_ACCOUNTS,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """The daily report of every date from ``start`` to ``end``, kept right while rows land in any order.
+
+    Every run takes in what has landed and then compares the reports with the history:
+    a late row, such as an earlier first send, thereby corrects all dates it touches, and
+    only those are written. Without ``end`` the history moves on by itself to the latest
+    sync that has landed. One folder serves all dates. A run that stopped at any
+    point is completed by the next one. Returns the history of the range.
+    """
+    counts_table, sends_table, firsts_table = report_tables_stream(spark, activity_landing, work_dir, patterns,
+                                                                   files_per_trigger)
+    leads = synced_leads_stream(spark, action_landing, sequences, work_dir, accounts, files_per_trigger).read()
+    start = as_date(start)
+    end = as_date(end) if end is not None else leads.agg(F.max("updated_date")).first()[0] or start
+    days = date_range(start, end)
+    in_range = F.col("week_ending").between(F.lit(week_ending_of(start)), F.lit(week_ending_of(end)))
+    new_leads = (sends_table.read().filter(in_range).join(firsts_table.read(), ["email", "first_sent_at"])
+                 .groupBy("week_ending").agg(F.count("*").alias("new_leads")))
+    reach = (leads.filter(F.col("updated_date").between(F.lit(start), F.lit(end)))
+             .groupBy(F.col("updated_date").alias("as_of"))
+             .agg(F.sum("messaged").alias("unique_x_dms"), F.sum("replied").alias("x_responses")))
+    present, zero = F.col("emails_sent").isNotNull(), F.lit(0).cast("bigint")
+    reports = as_daily(dates_frame(spark, days)
+                       .join(counts_table.read().filter(in_range), "week_ending", "left")
+                       .join(new_leads, "week_ending", "left").join(reach, "as_of", "left")
+                       .withColumn("new_leads", F.when(present, F.coalesce("new_leads", zero)))
+                       .withColumns({c: F.coalesce(c, zero) for c in ("unique_x_dms", "x_responses")}))
+    # One row a date, so both sides are small.
+    stored = {row.as_of: row for row in read_history(spark, history_path, DAILY_SCHEMA)
+              .filter(F.col("as_of").between(F.lit(start), F.lit(end))).collect()}
+    current = reports.collect()
+    changed = [row for row in current if stored.get(row.as_of) != row]
+    if changed:
+        write_partitions(spark.createDataFrame(changed, DAILY_SCHEMA), history_path)
+    return spark.createDataFrame(current, DAILY_SCHEMA)
