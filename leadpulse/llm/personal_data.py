@@ -4,8 +4,9 @@ Four strict formats are always personal data. Around them, loose generators
 propose many more spans, which may overlap: addresses with spaced or spelled-out
 signs, numbers without a plus or with unusual separators. Boosted trees rate each
 proposal by its shape and surroundings; those above a calibrated threshold are added.
-They learn from strict matches, from the same matches rewritten in loose forms, and
-from numbers and signs known to be harmless, such as dates or failed check digits.
+They learn from strict matches rewritten in loose forms, and from harmless numbers and
+phrases put in the same places. Which of the two an example is follows from how it was
+made. Thresholds are set on forms that the trees did not learn from.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,19 +42,16 @@ LOOSE = {
                         r"(?:\x20?(?:@|[(\[](?:at|AT)[)\]])\x20?|\x20(?:at|AT)\x20(?=[A-Za-z0-9-]{1,63}\x20(?:dot|DOT)\x20))"
                         r"[A-Za-z0-9-]{1,63}(?:(?:\.|\x20\.\x20|\x20?[(\[](?:dot|DOT)[)\]]\x20?|\x20(?:dot|DOT)\x20)"
                         r"[A-Za-z0-9-]{1,63}){1,6}"),
-    "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?:\x20?[.,]\x20?[0-9]{1,3}){3}(?![0-9])"),
+    "ip": re.compile(r"(?<![0-9])[0-9]{1,3}(?:(?:\x20?[.,]\x20?|[(\[]\.[)\]])[0-9]{1,3}){3}(?![0-9])"),
     "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[\x20./_-]{0,3}[0-9]){8,15}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9])(?:\+|00)?\(?[0-9]{1,4}\)?(?:[\x20()./-]{0,2}[0-9]){6,12}(?![0-9])"),
 }
 
-# Numbers as they stand in any text: dates, amounts, years, sizes, rows, book numbers and plain digits.
-ORDINARY = re.compile(
-    r"[0-9]{1,2}([./-])[0-9]{1,2}\1[0-9]{2,4}(?:\x20[0-9]{1,2})?|[0-9]{4}([./-])[0-9]{1,2}\2[0-9]{1,2}(?:\x20[0-9]{1,2})?|"
-    r"[0-9]{1,3}([\x20.])[0-9]{3}(?:\3[0-9]{3})*|[0-9]+\.[0-9]+(?:\x20[0-9]+\.[0-9]+)*|(?:1[5-9]|20)[0-9]{2}[-/\x20]{1,3}(?:1[5-9]|20)[0-9]{2}|"
-    r"[0-9]{4}\x20[0-9]{4}|[0-9]{3}(?:/[0-9]{3}){2}|[0-9]{1,2}(?:\x20[0-9]{1,2}){3,}|97[89](?:[\x20-][0-9]+){4}|(?!00)[0-9]+")
 # Words that announce a phone number, with up to two short words after them.
 CALL = re.compile(r"\b(?:t[eé]l|phone|call|cell|mobil|fax|sms|whatsapp|dial|m[oó]vil|llam|appel|anruf)\w*"
                   r"(?:\W{1,3}\w{1,4}){0,2}\W{1,3}$", re.IGNORECASE)
+# Words and signs that announce the number of a thing.
+LABEL = re.compile(r"(?:#|\b(?:no|nr|num\w*|id|ref\w*|code|order|item|serial|version))\W{0,3}$", re.IGNORECASE)
 
 
 def luhn(digits: str) -> bool:
@@ -108,164 +105,192 @@ def proposals(text: str) -> Iterator[Span]:
             yield kind, *found.span()
 
 
-FEATURES = ("kind", "length", "digits", "letters", "separators", "kinds of separators", "groups",
-            "longest group", "plus", "at sign", "dots", "brackets", "largest part", "check digit",
-            "letter before", "letter after", "colon before", "line start", "harmless", "call before",
-            "letters at the end")
+FEATURES = ("length", "digits", "letters", "groups", "longest group", "shortest group", "first group", "last group",
+            "kinds of separators", "hyphens", "dots", "slashes", "commas", "spaces", "brackets", "plus or zeros first",
+            "largest part", "check digit", "letters at the end", "capitals", "letter before", "letter after",
+            "number before", "number after", "capitals before", "label before", "call before")
 
 
 def describe(text: str, span: Span) -> list[float]:
     """FEATURES of one proposal: its format and the characters around it."""
-    kind, start, end = span
-    body = text[start:end]
-    number = digits_of(body)
-    groups = re.findall(r"[0-9]+", body)
-    others = [c for c in body if not c.isalnum()]
-    before, after = text[max(0, start - 12):start], text[end:end + 2]
+    _, start, end = span
+    body, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 3]
+    number, groups = digits_of(body), re.findall("[0-9]+", body) or [""]
+    sizes = [len(group) for group in groups]
+    word = (before.split() or [""])[-1]
     return [
-        KINDS.index(kind), len(body), len(number), sum(c.isalpha() for c in body), len(others), len(set(others)),
-        len(groups), max(map(len, groups), default=0), body.startswith("+"), "@" in body, body.count("."),
-        "(" in body or "[" in body, max((int(g) for g in groups if len(g) < 10), default=0),
-        bool(number) and luhn(number), before[-1:].isalpha(), after[:1].isalpha(), ":" in before, not before.strip(),
-        harmless(text, span), announced(text, start), len(body) - len(body.rstrip(LETTERS)),
+        len(body), len(number), sum(c.isalpha() for c in body), len(groups), max(sizes), min(sizes), sizes[0], sizes[-1],
+        len({c for c in body if not c.isalnum()}), body.count("-"), body.count("."), body.count("/"), body.count(","),
+        body.count(" "), body.count("(") + body.count("["), body.startswith(("+", "00")),
+        max(int(group or 0) for group in groups) if max(sizes) < 10 else 10**10, bool(number) and luhn(number),
+        len(body) - len(body.rstrip(LETTERS)), sum(c.isupper() for c in body), before[-1:].isalpha(), after[:1].isalpha(),
+        bool(re.search(r"[0-9]\W{0,2}$", before)), bool(re.match(r"\W{0,2}[0-9]", after)),
+        len(word) > 1 and word.upper() == word != word.lower(), bool(LABEL.search(before)), bool(CALL.search(before)),
     ]
 
 
-def announced(text: str, start: int) -> bool:
-    """Whether the words before a place announce a phone number."""
-    return bool(CALL.search(text[max(0, start - 24):start]))
-
-
-def harmless(text: str, span: Span) -> bool:
-    """Whether a proposal that overlaps no strict span is surely no personal data."""
-    kind, start, end = span
-    body = text[start:end]
-    number = digits_of(body)
-    if kind == "email":
-        return len(body) - len(body.rstrip(LETTERS)) < 2
-    if kind == "ip":
-        return "," in body or max(map(int, re.findall("[0-9]+", body))) > 255
-    if kind == "card":
-        return len(number) < 15 or not luhn(number)
-    # After words like "call", plain digits and groups of them are a phone number.
-    plain = body.replace(" ", "") == number
-    return len(number) > 15 or bool(ORDINARY.fullmatch(body)) and not (plain and announced(text, start))
-
-
-def grouped(digits: str, sign: str) -> str:
-    return sign.join(digits[at:at + 4] for at in range(0, len(digits), 4))
-
-
-def loosened(kind: str, body: str, rng: random.Random) -> tuple[str, str]:
-    """A strict match rewritten in a loose form, and words that belong before it."""
-    if kind == "email":
-        at = rng.choice([" @ ", " (at) ", "(at)", " [at] ", "[at]", " at "])
-        dot = " dot " if at == " at " else rng.choice([".", at.replace("at", "dot").replace("@", ".")])
-        name, domain = body.split("@")
-        return "", name + at + domain.replace(".", dot)
-    if kind == "ip":
-        return "", body.replace(".", " . ")
-    if kind == "card":
-        return "", grouped(digits_of(body), rng.choice([".", "/", "_", "  ", "--", " - ", " / "]))
-    number = digits_of(body)
-    local = f"{number[-10:-7]}-{number[-7:-4]}-{number[-4:]}"
-    return rng.choice([
-        ("", body[1:]), ("", "00" + body[1:]), ("", re.sub(r"[\x20()-]+", ".", body[1:])),
-        ("", re.sub(r"[\x20()-]+", " ", body[1:])), ("", local), ("", local.replace("-", ".")),
-        ("", f"({local[:3]}) {local[4:]}"), ("call ", number), ("tel: ", number),
-        ("tel. ", " ".join(re.findall("..", "0" + number[-9:])))])
-
-
-def ordinary(kind: str, rng: random.Random) -> str:
-    """Something harmless that the generator of a kind proposes."""
-    some = lambda least, most: str(rng.randint(least, most))
-    if kind == "email":
-        return f"{some(1, 99)} @ {some(1, 99)}.{some(10, 99)}"
-    if kind == "ip":
-        return rng.choice([", ", ","]).join(some(1, 255) for _ in range(4))
-    if kind == "card":
-        number = some(10**15, 10**16 - 1)
-        wrong = number if not luhn(number) else number[:-1] + str((int(number[-1]) + 1) % 10)
-        return grouped(wrong, rng.choice(["", " ", "-", ".", "/", "_", "  ", " - "]))
-    sign = rng.choice("./-")
-    return rng.choice([
-        sign.join([some(10, 28), some(10, 12), some(1900, 2099)]), sign.join([some(1900, 2099), some(10, 12), some(10, 28)]),
-        some(10**7, 10**12), f"{some(1, 999)} {some(100, 999)} {some(100, 999)}", f"{some(1900, 1999)}-{some(2000, 2099)}",
-        f"978-{some(0, 9)}-{some(100, 999)}-{some(10000, 99999)}-{some(0, 9)}", " ".join(some(1, 99) for _ in range(7)),
-        f"{some(1, 99)}.{some(1000, 99999)} {some(1, 99)}.{some(1000, 99999)}", f"{some(1000, 9999)} {some(1000, 9999)}",
-        "/".join(some(100, 999) for _ in range(3))])
-
-
-def examples(rng: random.Random, count: int = 100) -> Iterator[str]:
-    """Made-up strict matches, so that every kind is known even if the texts hold none."""
-    some = lambda least, most: str(rng.randint(least, most))
-    for _ in range(count):
-        before = rng.choice(["", "see ", "so it was ", "contact: ", "and (", "\n"])
-        start = some(10**14, 10**15 - 1)
-        name, host = rng.choice(["jo", "ann.lee", "info", "k"]), rng.choice(["mail.example.org", "example.com", "example.de"])
-        yield f"{before}{name}{some(1, 99)}@{host} now"
-        yield f"{before}{'.'.join(some(0, 255) for _ in range(4))} now"
-        yield before + next(start + str(last) for last in range(10) if luhn(start + str(last))) + " now"
-        yield f"{before}+{some(1, 99)} {rng.choice(['({})', '{}']).format(some(100, 999))} {some(100, 999)}-{some(1000, 9999)} now"
+def digits(rng: random.Random, *sizes: int, signs: str = "-./ ") -> str:
+    """Groups of random digits joined by one of the signs."""
+    return rng.choice(signs).join("".join(rng.choices("0123456789", k=size)) for size in sizes)
+
+
+def fours(number: str, sign: str) -> str:
+    return sign.join(re.findall(".{1,4}", number))
+
+
+def loose_email(body: str, rng: random.Random) -> list[tuple[str, str]]:
+    name, domain = body.split("@")
+    signs = [(" @ ", "."), (" @ ", " . "), (" (at) ", " (dot) "), (" (at) ", "."), ("(at)", "."), ("(at)", "(dot)"),
+             (" [at] ", " [dot] "), ("[at]", "."), (" at ", " dot ")]
+    return [("", name + at + domain.replace(".", dot)) for at, dot in signs]
+
+
+def loose_ip(body: str, rng: random.Random) -> list[tuple[str, str]]:
+    return [("", body.replace(".", dot)) for dot in (" . ", "[.]", "(.)")]
+
+
+def loose_card(body: str, rng: random.Random) -> list[tuple[str, str]]:
+    return [("", fours(digits_of(body), sign)) for sign in (".", "/", "_", "  ", "--", " - ", " / ")]
+
+
+def loose_phone(body: str, rng: random.Random) -> list[tuple[str, str]]:
+    number = digits_of(body).zfill(10)
+    land, area, middle, last = number[:-10] or "1", number[-10:-7], number[-7:-4], number[-4:]
+    call = rng.choice(["call ", "tel: ", "Tel. ", "phone ", "TEL ", "fax: "])
+    return [("", f"{land} ({area}) {middle}-{last}"), ("", f"00{land} {area} {middle} {last}"), ("", f"00{land}{area}{middle}{last}"),
+            ("", f"{land}.{area}.{middle}.{last}"), ("", f"{land} {area} {middle} {last}"), ("", f"{land}-{area}-{middle}-{last}"),
+            ("", f"{area}-{middle}-{last}"), ("", f"{area}.{middle}.{last}"), ("", f"({area}) {middle}-{last}"),
+            (call, number), (call, f"{area}-{middle}-{last}"), (call, " ".join(re.findall("..", "0" + number[-9:])))]
+
+
+LOOSE_FORMS = {"email": loose_email, "ip": loose_ip, "card": loose_card, "phone": loose_phone}
+
+
+def harmless_forms(rng: random.Random) -> list[str]:
+    """Numbers and phrases that resemble personal data, one of each form."""
+    some, shape = rng.randint, rng.choice([(3, 3, 4), (10,), (1, 3, 3, 4)])
+    number = digits(rng, 16)
+    wrong = number if not luhn(number) else number[:-1] + str((int(number[-1]) + 1) % 10)
+    uneven = [some(1, 7) for _ in range(some(2, 4))] + [rng.choice([1, 5, 6])]
+    capitals = "".join(rng.choices("ABCDEFGHIKLMNOPRSTUVW", k=some(2, 4)))
+    first, second, third = (rng.choice(["look", "noon", "home", "polka", "dresses", "table", "later", "there"]) for _ in range(3))
+    return [
+        digits(rng, *rng.choice([(2, 2, 4), (4, 2, 2), (1, 1, 4), (1, 2, 4), (2, 2, 2)]), signs="./-"),
+        digits(rng, some(1, 3), *[3] * some(2, 3), signs=" .,"),
+        digits(rng, some(7, 14)),
+        rng.choice(["-", " - ", " "]).join([digits(rng, 4), digits(rng, 4)]),
+        digits(rng, *[some(1, 2) for _ in range(some(5, 9))]),
+        " ".join(digits(rng, some(1, 3), some(2, 7), signs=".") for _ in range(some(2, 4))),
+        digits(rng, *uneven),
+        digits(rng, 3, 3, 3),
+        rng.choice(["no ", "nr. ", "#", "id: ", "ref. ", "order ", "item no. "]) + digits(rng, *shape),
+        capitals + rng.choice(["", " ", "-"]) + digits(rng, *shape),
+        capitals + digits(rng, 2) + " " + digits(rng, *[4] * some(2, 5), some(1, 4), signs=" "),
+        "".join(rng.choices("0123456789abcdef", [4] * 10 + [1] * 6, k=40)),
+        wrong, fours(wrong, rng.choice(" -")), fours(wrong, rng.choice("./_")), fours(wrong, rng.choice(["  ", " - ", "--"])),
+        rng.choice([", ", ","]).join(str(some(1, 255)) for _ in range(4)),
+        rng.choice([" . ", ". ", "[.]"]).join(str(some(256, 999)) for _ in range(4)),
+        ". ".join(str(some(1, 255)) for _ in range(4)),
+        f"{some(1, 99)} @ {some(1, 99)}.{some(10, 99)}",
+        f"{first} @ {second}.{third.title()}",
+        f"{first} at {second} dot {rng.choice(['dresses', 'table', 'later', 'there'])}",
+        rng.choice([".", " . ", "(.)"]).join(rng.sample([str(some(256, 999)), *[str(some(0, 255)) for _ in range(3)]], 4)),
+        ", ".join(f"{some(0, 99)}.{some(0, 99)}" for _ in range(2)),
+        ". ".join(str(count) for count in range(some(1, 99), 200))[:some(12, 40)],
+    ]
+
+
+def made_up(kind: str, rng: random.Random) -> tuple[str, str, str, str]:
+    """An invented place as in ``places``, so that every kind is known even if the texts hold none."""
+    card = digits(rng, 15)
+    body = {
+        "email": rng.choice(["jo", "ann.lee", "info", "k"]) + rng.choice(["", digits(rng, 2)])
+                 + "@" + rng.choice(["mail.example.org", "example.com", "host.de"]),
+        "ip": ".".join(str(rng.randint(0, 255)) for _ in range(4)),
+        "card": next(card + str(last) for last in range(10) if luhn(card + str(last))),
+        "phone": f"+{rng.randint(1, 99)} {digits(rng, 3, 3, 4)}",
+    }[kind]
+    return kind, body, rng.choice(["", "see ", "so it was ", "contact: ", "and (", "\n"]), rng.choice([" now", ". So", ", a", ""])
+
+
+def places(texts: list[str], rng: random.Random, each: int = 400, most: int = 250) -> Iterator[tuple[str, str, str, str]]:
+    """Kind and text of strict matches, with what stands before and after them.
+
+    ``each`` of every kind: up to ``most`` chosen from the texts, the others made up.
+    """
+    found = {kind: [] for kind in KINDS}
+    for text in texts:
+        for kind, start, end in strict_spans(text):
+            found[kind].append((kind, text[start:end], text[max(0, start - 24):start], text[end:end + 3]))
+    for kind, own in found.items():
+        chosen = rng.sample(own, min(most, len(own)))
+        yield from chosen
+        for _ in range(each - len(chosen)):
+            yield made_up(kind, rng)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Additive trees of depth two: each holds three tests and four leaf values."""
+    """Additive trees: each holds its tests (feature and cut) from the top down and the leaf values."""
 
     base: float
-    trees: tuple[tuple[tuple[tuple[int, float], ...], tuple[float, ...]], ...]
+    trees: tuple[tuple[np.ndarray, np.ndarray, np.ndarray], ...]
 
     def margins(self, x: np.ndarray) -> np.ndarray:
         """Log odds that each row is personal data."""
-        total = np.full(len(x), self.base)
-        for tests, leaves in self.trees:
-            (f0, c0), (f1, c1), (f2, c2) = tests
-            right = x[:, f0] > c0
-            second = np.where(right, x[:, f2] > c2, x[:, f1] > c1)
-            total += np.array(leaves)[2 * right + second]
+        total, rows = np.full(len(x), self.base), np.arange(len(x))
+        for features, cuts, leaves in self.trees:
+            node = np.zeros(len(x), int)
+            while len(x) and node[0] < len(features):
+                node = 2 * node + 1 + (x[rows, features[node]] > cuts[node])
+            total += leaves[node - len(features)]
         return total
 
 
-def boost(x: np.ndarray, y: np.ndarray, rounds: int = 60, rate: float = 0.3, least: int = 5) -> BoostedTrees:
+def boost(x: np.ndarray, y: np.ndarray, rounds: int = 50, rate: float = 0.3, depth: int = 3, least: int = 5) -> BoostedTrees:
     """Fit the trees one after another to the slope and curve of the logistic loss."""
     share = float(np.clip(y.mean(), 0.001, 0.999)) if len(y) else 0.001
     base = float(np.log(share / (1 - share)))
+    if not 0 < y.sum() < len(y):
+        return BoostedTrees(base, ())
+    edges = [np.unique(np.quantile(column, np.linspace(0, 1, 33), method="lower"))[:-1] for column in x.T]
+    bins = np.column_stack([np.searchsorted(edge, column) for edge, column in zip(edges, x.T)])
+    features, width = x.shape[1], 33
+    bins += np.arange(features) * width
     margins, trees = np.full(len(x), base), []
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33)))[:-1] for column in x.T] if len(x) else []
-
-    def split(rows: np.ndarray, slope: np.ndarray, curve: np.ndarray) -> tuple[int, float]:
-        best, chosen = 0.0, (0, np.inf)
-        gain = lambda keep: slope[keep].sum() ** 2 / (curve[keep].sum() + 1.0)
-        whole = gain(rows)
-        for feature, edges in enumerate(cuts):
-            for edge in edges:
-                up = rows & (x[:, feature] > edge)
-                down = rows & ~up
-                if min(up.sum(), down.sum()) >= least and (now := gain(up) + gain(down) - whole) > best:
-                    best, chosen = now, (feature, float(edge))
-        return chosen
-
-    for _ in range(rounds if 0 < y.sum() < len(y) else 0):
+    for _ in range(rounds):
         p = 1 / (1 + np.exp(-margins))
         slope, curve = y - p, p * (1 - p)
-        if np.abs(slope).max() < 0.02:
+        if np.abs(slope).max() < 0.05:
             break
-        root = split(np.ones(len(x), bool), slope, curve)
-        right = x[:, root[0]] > root[1]
-        tests = (root, split(~right, slope, curve), split(right, slope, curve))
-        leaf = 2 * right + np.where(right, x[:, tests[2][0]] > tests[2][1], x[:, tests[1][0]] > tests[1][1])
-        leaves = rate * np.bincount(leaf, slope, 4) / (np.bincount(leaf, curve, 4) + 1.0)
+        node, chosen, cuts = np.zeros(len(x), int), [], []
+        for level in range(depth):
+            own = node - 2 ** level + 1
+            cells = (own[:, None] * features * width + bins).ravel()
+            # Sums of the rows up to each edge, for every node and feature.
+            below = [np.bincount(cells, np.repeat(values, features), 2 ** level * features * width)
+                     .reshape(2 ** level, features, width).cumsum(2) for values in (slope, curve, np.ones(len(x)))]
+            above = [values[:, :, -1:] - values for values in below]
+            gain = (below[0] ** 2 / (below[1] + 1) + above[0] ** 2 / (above[1] + 1)
+                    - below[0][:, :, -1:] ** 2 / (below[1][:, :, -1:] + 1))
+            gain[np.minimum(below[2], above[2]) < least] = 0
+            for best, place in zip(gain.reshape(2 ** level, -1).max(1), gain.reshape(2 ** level, -1).argmax(1)):
+                feature, edge = divmod(int(place), width)
+                chosen.append(feature)
+                cuts.append(edges[feature][edge] if best > 1e-9 else np.inf)
+            node = 2 * node + 1 + (x[np.arange(len(x)), np.array(chosen)[node]] > np.array(cuts)[node])
+        leaf = node - len(chosen)
+        leaves = rate * np.bincount(leaf, slope, 2 ** depth) / (np.bincount(leaf, curve, 2 ** depth) + 1)
         margins += leaves[leaf]
-        trees.append((tests, tuple(map(float, leaves))))
+        trees.append((np.array(chosen), np.array(cuts), leaves))
     return BoostedTrees(base, tuple(trees))
 
 
 @dataclass(frozen=True)
 class Detector:
-    """The strict formats together with trees and the margin a proposal must pass for each kind."""
+    """The strict formats together with each kind's trees and the margin a proposal must pass."""
 
-    trees: BoostedTrees
+    trees: dict[str, BoostedTrees]
     thresholds: dict[str, float]
 
     def spans(self, text: str | None) -> list[tuple[Span, bool]]:
@@ -279,62 +304,79 @@ class Detector:
         kept = [(span, True) for span in strict]
         taken = [(start, end) for _, start, end in strict]
         offers = [s for s in proposals(text) if all(s[2] <= a or s[1] >= b for a, b in taken)]
-        if offers and self.trees.trees:
-            margins = self.trees.margins(np.array([describe(text, s) for s in offers], float))
-            for margin, span in sorted(zip(-margins, offers)):
-                if -margin >= self.thresholds[span[0]] and all(span[2] <= a or span[1] >= b for a, b in taken):
-                    kept.append((span, False))
-                    taken.append(span[1:])
+        rated = []
+        for kind, trees in self.trees.items():
+            own = [span for span in offers if span[0] == kind]
+            if own:
+                margins = trees.margins(np.array([describe(text, span) for span in own], float))
+                rated += [(-margin, span) for margin, span in zip(margins, own) if margin >= self.thresholds[kind]]
+        for _, span in sorted(rated):
+            if all(span[2] <= a or span[1] >= b for a, b in taken):
+                kept.append((span, False))
+                taken.append(span[1:])
         return sorted(kept, key=lambda found: (KINDS.index(found[0][0]), found[0][1]))
 
 
-def fit(texts: list[str], precision: float = 0.99) -> Detector:
-    """Learn from texts: strict matches and their loose forms against harmless proposals.
-
-    Proposals that are neither teach nothing. A third of the cases only calibrates: per
-    kind the threshold is the lowest margin above which ``precision`` of them are right,
-    or infinite if none is.
+def training_cases(texts: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each kind the features of proposals, whether they are personal data, and the number of their form."""
+    rng, cases = random.Random(0), {kind: [] for kind in KINDS}
+    for kind, body, before, after in places(texts, rng):
+        # Only a form's own words announce it: after a "call" from the text no number is known to be harmless.
+        before = "" if CALL.search(before) else before
+        forms = list(enumerate(LOOSE_FORMS[kind](body, rng)))
+        for number, (lead, form) in rng.sample(forms, min(3, len(forms))):
+            changed, start = before + lead + form + after, len(before + lead)
+            whole = start, start + len(form)
+            for span in proposals(changed):
+                # Parts of personal data teach nothing, the whole taken for another kind does.
+                if span[1:] == whole:
+                    cases[span[0]].append((describe(changed, span), span[0] == kind, number))
+        for number, form in rng.sample(list(enumerate(harmless_forms(rng))), 4):
+            changed = before + form + after
+            for span in proposals(changed):
+                if span[1] < len(before + form) and span[2] > len(before):
+                    cases[span[0]].append((describe(changed, span), False, number))
+    return {kind: (np.array([c[0] for c in own], float), np.array([c[1] for c in own], float), np.array([c[2] for c in own]))
+            for kind, own in cases.items()}
+
+
+def threshold(margins: np.ndarray, right: np.ndarray, weight: float) -> float:
+    """The margin that best parts right from wrong cases, missing one being ``weight`` times as bad as a false alarm."""
+    order = np.argsort(-margins, kind="stable")
+    hits, margins = np.cumsum(right[order]), np.append(margins[order], -np.inf)
+    # Cases of equal margin are taken together.
+    ends = np.flatnonzero(margins[1:] < margins[:-1])
+    if not len(ends) or not hits[-1]:
+        return np.inf
+    best = ends[np.argmax(hits[ends] / (ends + 1 + weight * hits[-1]))]
+    return float((margins[best] + max(margins[best + 1], margins[best] - 10)) / 2)
+
+
+def fit(texts: list[str], weight: float = 0.5, folds: int = 4) -> Detector:
+    """Learn each kind's trees from texts, and the threshold a proposal must pass.
+
+    The threshold is set on margins of forms that were left out of training, one
+    fold of forms after another, so it allows for forms that nobody thought of. It is
+    never below even odds, nor so high that the final trees miss the forms they know.
     """
-    rng, x, y = random.Random(0), [], []
-
-    def learn(text: str, span: Span, right: bool) -> None:
-        x.append(describe(text, span))
-        y.append(right)
-
-    for text in chain(examples(rng), texts):
-        strict = strict_spans(text)
-        for span in proposals(text):
-            same = [s[0] == span[0] for s in strict if s[1] < span[2] and span[1] < s[2]]
-            if any(same) or not same and harmless(text, span):
-                learn(text, span, any(same))
-        for kind, start, end in strict:
-            before, after = text[max(0, start - 24):start], text[end:end + 2]
-            for right, (lead, form) in ((True, loosened(kind, text[start:end], rng)), (False, ("", ordinary(kind, rng)))):
-                changed, place = before + lead + form + after, len(before + lead)
-                whole = kind, place, place + len(form)
-                for span in proposals(changed):
-                    known = harmless(changed, span)
-                    if known or right and span == whole:
-                        learn(changed, span, not known)
-    x, y = np.array(x, float).reshape(-1, len(FEATURES)), np.array(y, float)
-    held = np.arange(len(x)) % 3 == 0
-    trees = boost(x[~held], y[~held])
-    margins, thresholds = trees.margins(x[held]), {}
-    for number, kind in enumerate(KINDS):
-        own = x[held][:, 0] == number
-        order = np.argsort(-margins[own], kind="stable")
-        right = np.cumsum(y[held][own][order]) / np.arange(1, own.sum() + 1)
-        good = np.flatnonzero(right >= precision)
-        thresholds[kind] = float(max(0.0, margins[own][order][good[-1]])) if len(good) else np.inf
+    trees, thresholds = {}, {}
+    for kind, (x, y, form) in training_cases(texts).items():
+        margins = np.zeros(len(x))
+        for fold in range(folds):
+            left_out = form % folds == fold
+            margins[left_out] = boost(x[~left_out], y[~left_out]).margins(x[left_out])
+        trees[kind] = boost(x, y)
+        known = float(np.quantile(trees[kind].margins(x[y == 1]), 0.02))
+        thresholds[kind] = max(0.0, min(known, threshold(margins, y, weight)))
     return Detector(trees, thresholds)
 
 
-def surroundings(text: str | None, reach: int = 60) -> list[str]:
-    """Pieces of a text around every @ and number; signs closer than ``reach`` share a piece."""
+def surroundings(text: str | None, reach: int = 60, longest: int = 1_000) -> list[str]:
+    """Pieces of a text around every @ and number; close signs share a piece of up to about ``longest`` characters."""
     pieces: list[list[int]] = []
     for found in SIGN.finditer(text or ""):
         start, end = max(0, found.start() - reach), found.end() + reach
-        if pieces and start <= pieces[-1][1]:
+        if pieces and start <= pieces[-1][1] and end <= pieces[-1][0] + longest:
             pieces[-1][1] = end
         else:
             pieces.append([start, end])
@@ -344,19 +386,22 @@ def surroundings(text: str | None, reach: int = 60) -> list[str]:
 def learn_detector(docs: DataFrame, max_rows: int = 20_000, pieces: int = 20, **options) -> Detector:
     """Fit to at most ``max_rows`` texts chosen by a hash of their id, ``pieces`` places of each.
 
-    Only the surroundings of @ signs and numbers reach the driver.
+    Only the surroundings of @ signs and numbers reach the driver, once for rows that repeat an id.
     """
     picked = (docs.select("doc_id").where(F.col("doc_id").isNotNull()).distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    kind = docs.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [p for text in batch.column("text").to_pylist() for p in surroundings(text)[:pieces]]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], names=["piece"])
+            found = [surroundings(text)[:pieces] for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.string()))],
+                                             names=["doc_id", "pieces"])
 
-    rows = texts.mapInArrow(cut, "piece string").orderBy("piece").collect()
-    return fit([row.piece for row in rows], **options)
+    rows = (texts.mapInArrow(cut, f"doc_id {kind}, pieces array<string>").where(F.size("pieces") > 0)
+            .groupBy("doc_id").agg(F.min("pieces").alias("pieces")).orderBy("doc_id").collect())
+    return fit([piece for row in rows for piece in row.pieces], **options)
 
 
 def find_spans(docs: DataFrame, detector: Detector) -> DataFrame:

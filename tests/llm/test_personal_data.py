@@ -5,12 +5,13 @@ All addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from leadpulse.llm.personal_data import BoostedTrees, Detector, find_spans, fit, learn_detector, redact, strict_spans
+from leadpulse.llm.personal_data import Detector, document_personal_data, find_spans, fit, learn_detector, redact, strict_spans
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -18,7 +19,7 @@ PLAIN = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-NOTHING = Detector(BoostedTrees(0.0, ()), {})
+NOTHING = Detector({}, {})
 
 
 def passes(kind: str, text: str) -> bool:
@@ -93,6 +94,48 @@ def test_every_loose_form_is_found_however_common_it_is(texts):
         assert detector.spans(f"so {text} it is") == [], text
 
 
+@pytest.fixture(scope="module")
+def detector():
+    return fit([])
+
+
+def test_trees_weigh_several_features_and_thresholds_differ():
+    detector = fit(made_up_texts())
+    for kind, trees in detector.trees.items():
+        used = {int(feature) for features, cuts, _ in trees.trees for feature, cut in zip(features, cuts) if cut < float("inf")}
+        assert len(used) >= 3, kind
+    assert len(set(detector.thresholds.values())) >= 3
+
+
+@pytest.mark.parametrize("text", [
+    "ISBN 0-306-40615-2", "IBAN DE89 3704 0044 0532 0130 00", "part no 123-456-7890", "ISSN 2049-3630", "EAN 4006381333931",
+    "2020-11-12 10:33:21.123456", "VAT DE 123 456 789", "look at polka dot dresses", "SSN 123-45-6789"])
+def test_numbers_of_things_stay(text, detector):
+    assert detector.spans(f"so {text} it is") == []
+
+
+@pytest.mark.parametrize("kind, text", [
+    ("phone", "020 7946 0958"), ("phone", "0049 30 1234567"), ("phone", "+1 (555) 010-9999. 190.20.30.40"), ("ip", "10[.]20[.]30[.]40"),
+    ("email", "ann.lee (at) mail.host.org"), ("card", "5500/0000/0000/0004")])
+def test_further_loose_forms_go(kind, text, detector):
+    spans = detector.spans(f"so {text} it is")
+    assert [span[0] for span, strict in spans if not strict] == [kind]
+
+
+def test_query_digests_equal_plain_python(spark, tmp_path):
+    texts = {1: "a@b.co or 10.0.0.1, +1 (555) 010-9999", 2: "é ann (at) host (dot) org and c@d.ef", 3: None, 4: "nothing 12"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {row.doc_id: row for row in document_personal_data(spark, str(tmp_path)).collect()}
+    assert set(rows) == set(texts)
+    for doc_id, text in texts.items():
+        strict = plain_spans(text or "")
+        row, listed = rows[doc_id], ",".join(f"{kind}:{start}:{end}" for kind, start, end in strict)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [[s[0] for s in strict].count(kind) for kind in PLAIN]
+        assert set(filter(None, listed.split(","))) <= set(row.spans.split(","))
+    assert rows[2].spans == "email:2:25,email:30:36"
+
+
 def test_spans_and_redaction_of_a_table(spark):
     docs = spark.createDataFrame([(1, "é a@b.co, 10.0.0.1", "k"), (None, None, None), (3, "", "k"), (3, "", "k")],
                                  "doc_id long, text string, spans string")
