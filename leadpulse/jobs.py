@@ -37,6 +37,7 @@ from leadpulse.plans import reply_scores
 from leadpulse.plans import reports as rep
 from leadpulse.plans import series as ser
 from leadpulse.plans import state
+from leadpulse.plans import timelines
 from leadpulse.session import ensure_context_checkpoint, job_dir
 from leadpulse.sources import schemas
 from leadpulse.sources.ingest import ingest_day, write_typed_activities
@@ -732,7 +733,12 @@ def first_send_upsert(spark: SparkSession, tables_dir: str, state_dir: str | Non
     is always applied again, since more of its rows may have landed.
     """
     table = first_sends_table(spark, state_dir or store_path(spark, tables_dir, "first_sends"))
-    acts = Tables(spark, tables_dir).activities()
+    _add_new_days(table, Tables(spark, tables_dir).activities(), camp.first_send_by_lead, through)
+    return table.read()
+
+
+def _add_new_days(table: state.BatchTable, acts: DataFrame, summary, through=None) -> None:
+    """Add the ``summary`` of activities ingested since the newest applied day, that day included."""
     done = [dt.date.fromisoformat(b) for b in table.applied_batches() if re.fullmatch(r"\d{4}-\d{2}-\d{2}", b)]
     if done:
         acts = acts.filter(F.col("ingested_at") >= _utc_midnight(max(done)))
@@ -740,8 +746,7 @@ def first_send_upsert(spark: SparkSession, tables_dir: str, state_dir: str | Non
         acts = acts.filter(F.col("ingested_at") < _utc_midnight(as_date(through) + dt.timedelta(days=1)))
     days = sorted(r[0] for r in acts.select(ingest_day().alias("day")).distinct().collect())
     if days:
-        table.add(camp.first_send_by_lead(acts), [str(day) for day in days])
-    return table.read()
+        table.add(summary(acts), [str(day) for day in days])
 
 
 def first_send_report_incremental(spark: SparkSession, tables_dir: str, as_of=None,
@@ -781,3 +786,34 @@ def report_vs_last_week(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     """Each metric of the daily report beside the same days of the previous week."""
     as_of = _as_of(spark, tables_dir, as_of)
     return follow_up.report_vs_last_week(*_report_inputs(spark, tables_dir), as_of)
+
+
+def lead_contact_gaps(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per lead: emails sent up to as_of and the days between them, to find leads mailed too often or forgotten."""
+    return timelines.lead_contact_gaps(Tables(spark, tables_dir).activities(), _as_of(spark, tables_dir, as_of))
+
+
+def reply_survival(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per campaign: the share of leads that have not replied after so many days, recent leads counted as open."""
+    return timelines.reply_survival(Tables(spark, tables_dir).activities(), _as_of(spark, tables_dir, as_of))
+
+
+def unique_leads_any_span(spark: SparkSession, tables_dir: str, spans: list[tuple] | None = None,
+                          state_dir: str | None = None) -> DataFrame:
+    """About how many different leads followed campaigns mailed in each span of days.
+
+    Answers come from stored daily summaries, first brought up to date with the rows
+    ingested since the last run; a late row changes the summary of its own day.
+    ``spans`` are pairs of a first and a last day; without them, every span of the last
+    full month before the latest sync.
+    """
+    table = state.BatchTable(spark, state_dir or store_path(spark, tables_dir, "daily_leads"),
+                             timelines.DAILY_LEADS, timelines.merge_lead_sketches)
+    _add_new_days(table, Tables(spark, tables_dir).activities(), timelines.daily_lead_sketches)
+    if spans is None:
+        last = latest_sync_date(spark, tables_dir).replace(day=1) - dt.timedelta(days=1)
+        wanted = timelines.spans_within(spark, last.replace(day=1), last)
+    else:
+        wanted = spark.createDataFrame([(as_date(first), as_date(last)) for first, last in spans],
+                                       "first_day date, last_day date").distinct()
+    return timelines.unique_leads(table.read(), wanted)

@@ -514,6 +514,29 @@ SENDS_AFTER_UNSUBSCRIBE = (
     "gone AS (SELECT address, min(ts) AS unsubscribed_at FROM named WHERE activity_type = 'emailsUnsubscribed' GROUP BY 1) "
     "SELECT DISTINCT activity_id, email, campaign_id, ts AS sent_at, unsubscribed_at FROM named JOIN gone USING (address) "
     "WHERE activity_type = 'emailsSent' AND ts > unsubscribed_at")
+LEAD_CONTACT_GAPS = (
+    f"WITH {ACTS}, sends AS (SELECT DISTINCT activity_id, email, CAST(ts AS DATE) AS day FROM acts "
+    f"WHERE activity_type = 'emailsSent' AND email IS NOT NULL AND CAST(ts AS DATE) <= {AS_OF}), "
+    "gaps AS (SELECT email, day, day - lag(day) OVER (PARTITION BY email ORDER BY day) AS gap FROM sends) "
+    "SELECT email, count(*) AS emails_sent, CAST(min(gap) AS INTEGER) AS shortest_gap, CAST(median(gap) AS DOUBLE) AS median_gap, "
+    f"CAST(max(gap) AS INTEGER) AS longest_gap, CAST({AS_OF} - max(day) AS INTEGER) AS days_since_last FROM gaps GROUP BY email")
+REPLY_SURVIVAL = (
+    f"WITH {ACTS}, dated AS (SELECT *, CAST(ts AS DATE) AS day FROM acts WHERE email IS NOT NULL AND CAST(ts AS DATE) <= {AS_OF}), "
+    "firsts AS (SELECT campaign_id, email, min(day) AS first FROM dated WHERE activity_type = 'emailsSent' GROUP BY ALL), "
+    "leads AS (SELECT f.campaign_id, f.email, first, min(r.day) AS reply FROM firsts f LEFT JOIN dated r ON "
+    "r.activity_type = 'emailsReplied' AND r.campaign_id = f.campaign_id AND r.email = f.email AND r.day >= first GROUP BY ALL), "
+    f"spans AS (SELECT campaign_id, reply, CAST(coalesce(reply, {AS_OF}) - first AS INTEGER) AS days FROM leads), "
+    "steps AS (SELECT campaign_id, days, count(*) AS replies, (SELECT count(*) FROM spans o WHERE o.campaign_id = s.campaign_id "
+    "AND o.days >= s.days) AS at_risk FROM spans s WHERE reply IS NOT NULL GROUP BY campaign_id, days) "
+    "SELECT *, product(1 - replies / at_risk) OVER (PARTITION BY campaign_id ORDER BY days) AS open_share FROM steps")
+# The exact numbers that unique_leads_any_span approximates, for all spans of the last full month.
+UNIQUE_LEADS_BY_SPAN = (
+    f"WITH {ACTS}, days AS (SELECT DISTINCT CAST(ts AS DATE) AS day, email FROM acts WHERE activity_type = 'emailsSent' "
+    f"AND email IS NOT NULL AND {_match('campaign_name')}), "
+    f"month AS (SELECT CAST(unnest(generate_series(date_trunc('month', {AS_OF}) - INTERVAL 1 MONTH, "
+    f"date_trunc('month', {AS_OF}) - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day) "
+    "SELECT f.day AS first_day, l.day AS last_day, count(DISTINCT email) AS unique_leads FROM month f JOIN month l ON l.day >= f.day "
+    "LEFT JOIN days d ON d.day BETWEEN f.day AND l.day GROUP BY ALL")
 
 BY_JOB: dict[str, str] = {
     "parse_timestamp": PARSE_TIMESTAMP,
@@ -566,6 +589,8 @@ BY_JOB: dict[str, str] = {
     "email_step_funnel": EMAIL_STEP_FUNNEL,
     "new_lead_reply_cohorts": NEW_LEAD_REPLY_COHORTS,
     "sends_after_unsubscribe": SENDS_AFTER_UNSUBSCRIBE,
+    "lead_contact_gaps": LEAD_CONTACT_GAPS,
+    "reply_survival": REPLY_SURVIVAL,
     "email_identity_variants": EMAIL_IDENTITY_VARIANTS,
     "campaign_name_audit": CAMPAIGN_NAME_AUDIT,
     "stale_sequence_report": STALE_SEQUENCE_REPORT,

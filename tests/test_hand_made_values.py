@@ -74,6 +74,10 @@ EXPECTED = {
     "late_arrivals_by_week": [(D(2024, 9, 21), 1, 0), (WEEKS[9], 1, 1), (WEEKS[10], 5, 0), (WEEKS[11], 1, 0), (WEEKS[12], 1, 0)],
     "metric_restatement": [(WEEKS[9], 0, 1, 1), (WEEKS[10], 3, 3, 0), (WEEKS[11], 1, 1, 0), (WEEKS[12], 1, 1, 0)],
     "duplicate_deliveries": [(1, 2)],
+    "email_step_funnel": [("c1", 1, 5, 0, 0, 1, 0, 0), ("c2", 1, 1, 0, 0, 0, 0, 0), ("c3", 1, 1, 0, 0, 0, 0, 0)],
+    "new_lead_reply_cohorts": [(WEEKS[9], None, 1), (WEEKS[10], 0, 1), (WEEKS[11], None, 1), (WEEKS[12], None, 1)],
+    "lead_contact_gaps": [(A, 2, 0, 0.0, 0, 2), (B, 1, None, None, None, 5), (C, 1, None, None, None, 12)],
+    "reply_survival": [("c1", 1, 1, 2, 0.5)],
     "stale_sequence_report": [("outreach_sequences", D(2024, 10, 1), 1, 1), ("outreach_sequences", SYNC, 3, 2),
                               ("sequence_actions", D(2024, 10, 1), 1, 1), ("sequence_actions", SYNC, 4, 4)],
     "unknown_sequence_actions": [(4, None, "null"), (5, "gone", "unknown")],
@@ -101,3 +105,17 @@ def test_job_returns_the_values_worked_out_by_hand(spark, folder, name):
 
 def test_dedup_leaves_one_of_equal_rows(spark, folder):
     assert sorted(row.activity_id for row in jobs.activities_dedup(spark, folder).collect()) == [1, 3, 4, 5, 6, 7, 8, 9, 10]
+
+
+def test_sends_after_unsubscribe_follow_the_first_one_of_any_spelling(spark):
+    root = job_dir(spark, "tests", "unsubscribed", unique=True)
+    activities(spark, [
+        (1, "2024-09-01 09:00:00", "emailsSent", "a@x.example", "n", "c1"),
+        (2, "2024-09-02 09:00:00", "emailsUnsubscribed", "A@x.example ", "n", "c1"),
+        (3, "2024-09-02 09:00:00", "emailsSent", "a@x.example", "n", "c1"),
+        (4, "2024-09-03 09:00:00", "emailsSent", "a@x.example", "n", "c2"),
+        (5, "2024-09-04 09:00:00", "emailsUnsubscribed", "a@x.example", "n", "c2"),
+        (6, "2024-09-05 09:00:00", "emailsSent", "b@x.example", "n", "c2"),
+    ]).write.parquet(f"{root}/campaign_activities.parquet")
+    assert [tuple(row) for row in jobs.sends_after_unsubscribe(spark, root).collect()] == [
+        (4, "a@x.example", "c2", dt.datetime(2024, 9, 3, 9), dt.datetime(2024, 9, 2, 9))]
