@@ -26,6 +26,8 @@ END = "\r\n"
 RECORD_END = END + END
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:x-page:"
+# Payload bytes that a reader hands on at a time.
+BATCH_BYTES = 32 << 20
 RECORDS = ("page_id string, payload_bytes long, payload_digest string, record_type string, "
            "refers_to string, url string, payload binary, intact boolean")
 
@@ -52,20 +54,25 @@ def resolve_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, written_at: dt.datetime, min_bytes: int = 0,
-                   records_per_file: int = 5_000, compression: str = "gzip") -> None:
+                   records_per_file: int = 5_000, compression: str = "gzip", typical_bytes: int = 32_768) -> None:
     """Write one record per row of ``page_id, url, html`` to WARC files below ``path``.
 
     Repeated payloads of at least ``min_bytes`` become revisit records. A null page
     has an empty payload; repeated rows get a record each. White space and control
-    characters of an address are written as %20. Files hold at most
-    ``records_per_file`` records, as a reader takes a file whole, and each is one
-    gzip member unless ``compression`` is "none".
+    characters of an address are written as %20. Each file is one gzip member unless
+    ``compression`` is "none".
+
+    A reader takes a file whole, so files are bounded in bytes: they hold at most
+    ``records_per_file`` payloads of up to ``typical_bytes``, and a quarter as many for
+    each fourfold size. Every such size class is written on its own.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(
         F.col("page_id").alias("id"), payload.alias("html"), F.octet_length(payload).alias("bytes"),
         F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20").alias("url"),
         base32_sha1(payload.cast("binary")).alias("digest"))
+    size_class = F.greatest(F.lit(0), F.ceil(F.log(4.0, F.col("bytes") / typical_bytes))).cast("int")
+    classes = sorted(row[0] for row in rows.select(F.coalesce(size_class, F.lit(0))).distinct().collect())
     repeats = resolve_revisits(rows.drop("html"), min_bytes)
     rows = rows.join(repeats, ["id", "digest"], "left")
     revisit, date = F.col("first").isNotNull(), written_at.strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -90,9 +97,13 @@ def write_archives(pages: DataFrame, path: str, written_at: dt.datetime, min_byt
         line("Content-Type", "application/http;msgtype=response"),
         line("Content-Length", F.octet_length("block").cast("string")),
     ]
-    (rows.withColumn("block", block)
-     .select(F.concat(F.lit("WARC/1.1" + END), *head, F.lit(END), F.col("block")).alias("record"))
-     .write.options(lineSep=RECORD_END, compression=compression, maxRecordsPerFile=records_per_file).text(path))
+    records = rows.withColumn("block", block)
+    for number, own in enumerate(classes or [0]):
+        (records.where(F.coalesce(size_class, F.lit(0)) == own)
+         .select(F.concat(F.lit("WARC/1.1" + END), *head, F.lit(END), F.col("block")).alias("record"))
+         .write.mode("append" if number else "errorifexists")
+         .options(lineSep=RECORD_END, compression=compression, maxRecordsPerFile=max(1, records_per_file >> 2 * own))
+         .text(path))
 
 
 def fields_of(head: bytes) -> dict[str, str]:
@@ -132,15 +143,21 @@ def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> Data
                         ("record_type", pa.string()), ("refers_to", pa.string()), ("url", pa.string()),
                         ("payload", pa.binary()), ("intact", pa.bool_())])
 
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(parse_archive(content.as_py()))
-                if not payloads:
-                    rows = [(*row[:6], None, row[7]) for row in rows]
+                rows, size = [], 0
+                for row in parse_archive(content.as_py()):
+                    rows.append(row if payloads else (*row[:6], None, row[7]))
+                    size += len(rows[-1][6] or b"")
+                    if size > BATCH_BYTES:
+                        yield batch_of(rows)
+                        rows, size = [], 0
                 if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+                    yield batch_of(rows)
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORDS)
 

@@ -52,6 +52,19 @@ def test_archives_of_odd_tables(spark):
     assert read_archives(spark, f"{path}-none").count() == 0
 
 
+def test_files_of_large_pages_hold_few_records(spark):
+    sizes = {1: 10, 2: 40_000, 3: 3_000_000, 4: 3_000_001, 5: 9_000_000, 6: 9_000_000, 7: 0, 8: 32_768}
+    table = spark.createDataFrame([(number, size) for number, size in sizes.items()], "page_id long, size int").selectExpr(
+        "page_id", "'http://a.example' AS url", "repeat(chr(97 + cast(page_id % 5 AS int)), size) AS html").coalesce(1)
+    path = job_dir(spark, "tests", "warc", unique=True)
+    write_archives(table, path, NOW, records_per_file=256, compression="none")
+    rows = {int(row.page_id): row for row in read_archives(spark, path).collect()}
+    assert {number: row.payload_bytes for number, row in rows.items()} == sizes
+    assert all(row.intact and len(row.payload) == sizes[number] for number, row in rows.items())
+    largest = spark.read.format("binaryFile").load(path).selectExpr("max(length)").first()[0]
+    assert largest < 9_100_000
+
+
 def test_boundaries_pad_least():
     rng = np.random.default_rng(2)
     for _ in range(60):
