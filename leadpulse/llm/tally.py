@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from leadpulse.llm.common import stored
 
 QUESTIONS = "block string, part long, share long, keys binary, counts binary"
-ANSWERS = "block string, part long, share long, totals binary, elected binary, n_types long"
+# Totals take ``width`` bytes each: four, or eight in answers that hold a larger one.
+ANSWERS = "block string, part long, share long, width long, totals binary, elected binary, n_types long"
 Rows = list[tuple[str, int, int, bytes, bytes]]
 
 
@@ -47,7 +48,9 @@ def _answer(asked: pa.Table) -> pa.Table:
     parts = [np.frombuffer(keys.as_py(), np.uint64) for keys in asked["keys"]]
     keys, first, which = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
     added = np.concatenate([np.frombuffer(counts.as_py(), np.uint32) for counts in asked["counts"]])
-    totals = np.bincount(which, added, len(keys)).astype(np.uint32)
+    totals = np.bincount(which, added, len(keys))
+    width = 4 if totals.max(initial=0) < 1 << 32 else 8
+    totals = totals.astype(f"u{width}")
     elected = np.zeros(len(which), bool)
     elected[first] = True
     ends = np.cumsum([len(part) for part in parts])
@@ -55,6 +58,7 @@ def _answer(asked: pa.Table) -> pa.Table:
     types[0] = np.count_nonzero(totals)
     return pa.table({
         "block": asked["block"], "part": asked["part"], "share": asked["share"],
+        "width": np.full(len(parts), width),
         "totals": pa.array([totals[which[e - len(p):e]].tobytes() for p, e in zip(parts, ends)], pa.binary()),
         "elected": pa.array([np.packbits(elected[e - len(p):e]).tobytes() for p, e in zip(parts, ends)], pa.binary()),
         "n_types": types})
@@ -72,10 +76,10 @@ def answer(asked: DataFrame, name: str) -> DataFrame:
 def totals_of(answers: Iterable[dict], part: int) -> tuple[np.ndarray, np.ndarray]:
     """Totals and elections of one block's sorted keys, put together from its answers."""
     rows = sorted((row for row in answers if row["part"] == part), key=lambda row: row["share"])
-    totals = [np.frombuffer(row["totals"], np.uint32) for row in rows]
+    totals = [np.frombuffer(row["totals"], f"u{row['width']}").astype(np.int64) for row in rows]
     elected = [np.unpackbits(np.frombuffer(row["elected"], np.uint8), count=len(t)) for row, t in zip(rows, totals)]
     if not rows:
-        return np.zeros(0, np.uint32), np.zeros(0, bool)
+        return np.zeros(0, np.int64), np.zeros(0, bool)
     return np.concatenate(totals), np.concatenate(elected).astype(bool)
 
 

@@ -8,11 +8,23 @@ import random
 from collections import Counter
 from math import log10
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from leadpulse.llm.language_model import score_texts
 from leadpulse.llm.sampled_pieces import Sampler, Vocabulary, decode, decode_texts, encode_texts
+from leadpulse.llm.tally import QUESTIONS, answer, questions, totals_of
+
+
+def test_totals_pass_32_bits(spark):
+    # Three blocks that each saw the first key three billion times, as made up here.
+    keys, counts = np.array([5, 9], np.uint64), np.array([3_000_000_000, 1])
+    rows = [row for block in "abc" for row in questions(block, 1, keys, counts, 1)]
+    answers = answer(spark.createDataFrame(rows, QUESTIONS), "large_totals").collect()
+    for block in "abc":
+        totals, _ = totals_of([row.asDict() for row in answers if row.block == block], 1)
+        assert totals.tolist() == [9_000_000_000, 3]
 
 
 def plain_scores(rows, order: int, strength: float, added: float) -> dict:
