@@ -7,7 +7,9 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from leadpulse.llm import repeated_text
 from leadpulse.llm.repeated_text import remove_repeats
 
 LENGTH = 12
@@ -51,6 +53,24 @@ def test_removes_exactly_the_repeated_strings(spark, block_bytes):
     assert rows[0].text is None and rows[2].text == "short"
 
 
+def keys_by_share(spark, monkeypatch, texts: list[str], length: int, name: str) -> list[int]:
+    """How many keys each share of a count gets, for texts that are cleaned rightly."""
+    asked, answer = {}, repeated_text.answer
+    monkeypatch.setattr(repeated_text, "answer", lambda frame, name: asked.setdefault(name, answer(frame, name)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in remove_repeats(docs, length, 1000, share_keys=400).collect()}
+    assert [tuple(rows[i].repeats) for i in range(len(texts))] == brute_force(texts, length)
+    keys = asked[name].groupBy("part", "share").agg(F.sum(F.length("totals") / F.col("width")).alias("n"))
+    return [row.n for row in keys.collect()]
+
+
+def test_first_digits_spread_over_all_shares(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh", k=1000)) for _ in range(20)]
+    sizes = keys_by_share(spark, monkeypatch, texts, LENGTH, "repeat_digits")
+    assert sum(sizes) > 5000 and max(sizes) < 600
+
+
 def test_keeps_other_columns_and_whole_characters(spark):
     docs = spark.createDataFrame(
         [(1, "x", "été " * 2 + "0123456789abcé", "a"), (None, None, "0123456789abcè", None), (3, "z", "", "b")],
