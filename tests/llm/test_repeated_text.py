@@ -71,6 +71,15 @@ def test_first_digits_spread_over_all_shares(spark, monkeypatch):
     assert sum(sizes) > 5000 and max(sizes) < 600
 
 
+def test_shares_follow_the_number_of_open_strings(spark, monkeypatch):
+    """Passages a bit shorter than a string, each time between other letters: all strings around them stay open."""
+    rng = random.Random(3)
+    passages = ["".join(rng.choices("abcdefgh", k=38)) for _ in range(10)]
+    texts = ["".join(letter + passage + letter for passage in passages) for letter in "ijklmnopqrstuvwxyz"]
+    sizes = keys_by_share(spark, monkeypatch, texts, 40, "repeat_strings")
+    assert sum(sizes) > 2000 and max(sizes) < 600
+
+
 def test_keeps_other_columns_and_whole_characters(spark):
     docs = spark.createDataFrame(
         [(1, "x", "été " * 2 + "0123456789abcé", "a"), (None, None, "0123456789abcè", None), (3, "z", "", "b")],
